@@ -186,3 +186,64 @@ def control_semicolon_round_trip(spark: SparkSession, tables_dir: str) -> DataFr
     target = job_folder(spark, "exports", "control_semicolon")
     write_delimited(_control(spark, tables_dir), target, ";")
     return read_semicolon(spark, target)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+
+LIST_SCHEMAS_SQL = """
+SELECT schema_name,
+       COUNT(DISTINCT table_name) AS tables,
+       COUNT(DISTINCT ctl_id) AS registrations,
+       COUNT(DISTINCT CASE WHEN bk = 'X' THEN table_name END) AS enabled
+FROM control GROUP BY schema_name
+"""
+
+DERIVE_TABLE_PATHS_SQL = """
+SELECT ctl_id, "table", replace("table", '/', '_') AS flat_name, batch_folder, target_folder,
+       'from/QUAL/' || "table" || '/' || batch_folder || '/' AS source_path,
+       'to/QUAL/' || "table" || '/' || target_folder || '/' AS target_path
+FROM (
+    SELECT ctl_id, schema_name || '/' || table_name AS "table", batch_folder,
+           CASE WHEN strategy = 'FL' THEN 'IL' ELSE batch_folder END AS target_folder
+    FROM (
+        SELECT DISTINCT *, CASE WHEN load_type = 'IL' THEN 'IL' ELSE '20240115_DL' END AS batch_folder FROM control
+    )
+)
+"""
+
+_PLAN_SELECT = """
+SELECT {run_date} AS run_date, stype AS schedule, CAST({order} AS INTEGER) AS schedule_order,
+       CAST(ROW_NUMBER() OVER (PARTITION BY stype ORDER BY schema_name, table_name, ctl_id) AS INTEGER) AS rank,
+       ctl_id, schema_name, table_name, strategy, {batch} AS batch
+FROM (SELECT DISTINCT * FROM control) WHERE bk = 'X' AND stype IN ({codes})
+"""
+
+PLAN_DELTA_LOAD_SQL = "SELECT * FROM (" + _PLAN_SELECT.format(
+    run_date="'20240115'",
+    order="CASE stype WHEN 'DL' THEN 1 WHEN '12' THEN 2 ELSE 3 END",
+    batch="CASE WHEN load_type = 'IL' THEN 'IL' ELSE '20240115' END",
+    codes="'DL', '12', '11'",
+) + ") WHERE rank <= 400"
+
+PLAN_MONTHLY_LOAD_SQL = "SELECT * FROM (" + _PLAN_SELECT.format(
+    run_date="CAST(NULL AS VARCHAR)", order="1", batch="'IL'", codes="'ML'"
+) + ") WHERE rank <= 400"
+
+PLAN_SCHEDULE_LOAD_SQL = "SELECT * FROM (" + _PLAN_SELECT.format(
+    run_date="'20240115'",
+    order="1",
+    batch="CASE WHEN load_type = 'IL' THEN 'IL' ELSE '20240115' END",
+    codes="'BT'",
+) + ") WHERE rank <= 400"
+
+FIRST_CONTROL_ROWS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY schema_name NULLS FIRST, table_name NULLS FIRST, ctl_id NULLS FIRST)
+            AS INTEGER) AS ord, *
+FROM (
+    SELECT DISTINCT * FROM control
+    ORDER BY schema_name NULLS FIRST, table_name NULLS FIRST, ctl_id NULLS FIRST
+    LIMIT 20
+)
+"""
+
+CONTROL_SEMICOLON_ROUND_TRIP_SQL = "SELECT * FROM control"

@@ -210,3 +210,80 @@ def approx_distinct_documents_per_table(spark: SparkSession, tables_dir: str, rs
     """Estimated distinct document numbers per lake table (HyperLogLog++, relative error ``rsd``)."""
     lake = read_table(spark, tables_dir, "lake_rows")
     return lake.groupBy("table_path").agg(F.approx_count_distinct("col3", rsd).cast("double").alias("documents_est"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+
+_LAKE_PATH = r"'^staging/([^/]+)/([^/]+)/([^/]+)/([^/]+)/(.+)$'"
+
+_BATCHES = f"""
+WITH located AS (
+    SELECT regexp_extract(path, {_LAKE_PATH}, 1) AS env,
+           regexp_extract(path, {_LAKE_PATH}, 2) AS schema_name,
+           regexp_extract(path, {_LAKE_PATH}, 3) AS table_name,
+           regexp_extract(path, {_LAKE_PATH}, 4) AS batch
+    FROM lake_files
+), per_folder AS (
+    SELECT schema_name, table_name, batch, COUNT(*) AS file_count
+    FROM located WHERE env = 'QUAL' GROUP BY ALL
+), batches AS (
+    SELECT t.schema_name, t.table_name, f.batch, COALESCE(f.file_count, 0) AS file_count,
+           f.batch IS NULL AS missing
+    FROM (SELECT DISTINCT schema_name, table_name FROM control) t
+    LEFT JOIN per_folder f ON t.schema_name = f.schema_name AND t.table_name = f.table_name
+)
+"""
+
+LIST_BATCHES_SQL = _BATCHES + "SELECT * FROM batches"
+
+LIST_DELTAS_SINCE_SQL = _BATCHES + """
+SELECT DISTINCT schema_name, table_name, substr(batch, 1, 8) AS delta_date FROM batches
+WHERE batch <> 'IL' AND regexp_matches(substr(batch, 1, 8), '^[0-9]{8}$') AND substr(batch, 1, 8) >= '20200101'
+"""
+
+LIST_PURGE_CANDIDATES_SQL = _BATCHES + """
+SELECT DISTINCT schema_name, table_name, batch FROM batches WHERE strpos(batch, '_IL') > 0
+"""
+
+LAKE_FOLDER_SIZES_SQL = f"""
+WITH located AS (
+    SELECT regexp_extract(path, {_LAKE_PATH}, 1) AS env,
+           regexp_extract(path, {_LAKE_PATH}, 2) || '/' || regexp_extract(path, {_LAKE_PATH}, 3) AS table_path,
+           regexp_extract(path, {_LAKE_PATH}, 4) AS batch,
+           path, size, modified
+    FROM lake_files WHERE regexp_matches(path, {_LAKE_PATH})
+)
+SELECT env, table_path, batch,
+       COUNT(*) FILTER (WHERE path LIKE '%.parquet') AS data_files,
+       CAST(COALESCE(SUM(size) FILTER (WHERE path LIKE '%.parquet'), 0) AS BIGINT) AS data_bytes,
+       COUNT(*) FILTER (WHERE path NOT LIKE '%.parquet') AS other_files,
+       MAX(modified) AS last_modified
+FROM located GROUP BY ALL
+"""
+
+COUNT_ROWS_PER_BATCH_SQL = """
+SELECT table_path, batch, COUNT(*) AS rows, COUNT(DISTINCT subfolder) AS subfolders FROM lake_rows GROUP BY ALL
+"""
+
+UNPACK_SERIALS_SQL = """
+SELECT table_path, batch, col3, CAST(p AS INTEGER) AS pos, serials[p + 1] AS serial
+FROM (SELECT table_path, batch, col3, serials, unnest(range(len(serials))) AS p FROM lake_rows
+      WHERE len(serials) > 0)
+"""
+
+SERIALS_AS_TEXT_SQL = """
+SELECT table_path, batch, col3,
+       array_to_string(list_filter(serials, lambda x: x IS NOT NULL), ',') AS serials_text
+FROM lake_rows WHERE serials IS NOT NULL
+"""
+
+ITEM_WORD_PAIRS_SQL = """
+SELECT word, 1 AS one FROM (SELECT unnest(regexp_split_to_array(item_text, '\\s+')) AS word FROM lake_rows)
+WHERE word <> ''
+"""
+
+ITEM_WORD_COUNTS_SQL = """
+SELECT word, COUNT(*) AS occurrences
+FROM (SELECT unnest(regexp_split_to_array(item_text, '\\s+')) AS word FROM lake_rows)
+WHERE word <> '' GROUP BY word
+"""

@@ -556,3 +556,36 @@ def ingest_by_descriptor_policy(spark: SparkSession, tables_dir: str) -> DataFra
         job_folder(spark, "landing_policy", "staging"),
         job_folder(spark, "landing_policy", "quarantine"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+
+PARSE_BATCH_NAMES_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT server, batch_name, string_split(regexp_replace(batch_name, '-+$', ''), '-') AS t
+    FROM landing_lines
+)
+SELECT server, batch_name, len(t) >= 5 AS valid, CAST(len(t) AS INTEGER) AS token_count,
+       CASE WHEN len(t) >= 5 THEN t[1] END AS batch_date,
+       CASE WHEN len(t) >= 5 THEN t[2] END AS batch_time,
+       CASE WHEN len(t) >= 5 THEN t[3] END AS load_type,
+       CASE WHEN len(t) >= 5 THEN t[4] END AS table_name,
+       CASE WHEN len(t) IN (5, 6) THEN t[5]
+            WHEN len(t) > 6 THEN array_to_string(t[5:len(t) - 1], '-') END AS description
+FROM pairs
+"""
+
+ROUTE_BATCHES_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT server, batch_name, string_split(regexp_replace(batch_name, '-+$', ''), '-') AS t
+    FROM landing_lines
+), valid AS (
+    SELECT server, batch_name, t[3] AS load_type, t[4] AS table_name,
+           CASE WHEN len(t) IN (5, 6) THEN t[5] ELSE array_to_string(t[5:len(t) - 1], '-') END AS description
+    FROM pairs WHERE len(t) >= 5
+)
+SELECT v.server, v.batch_name, e.server IS NOT NULL AS known, e.env,
+       v.server || '/TT/' || v.table_name || '/' || v.load_type || '/' AS staging_path,
+       v.server || '/TT/' || v.table_name || '/' || v.load_type || '/' || v.description AS landing_path
+FROM valid v LEFT JOIN server_envs e ON v.server = e.server
+"""

@@ -146,3 +146,37 @@ def train_and_export_purchases(spark: SparkSession, tables_dir: str) -> DataFram
     """Forest predictions of purchase amount for every request line, also exported as CSV."""
     target = job_folder(spark, "exports", "purchase_predictions")
     return train_and_export(_purchases(spark, tables_dir), _requests(spark, tables_dir), target)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+
+KEYED_SPLIT_PURCHASES_SQL = """
+SELECT User_ID, Product_ID, Purchase, bucket, CASE WHEN bucket < 70 THEN 'train' ELSE 'test' END AS part
+FROM (
+    SELECT User_ID, Product_ID, Purchase,
+           CAST(CAST('0x' || substr(md5(CAST(User_ID AS VARCHAR) || ':' || COALESCE(Product_ID, '')), 1, 8)
+                AS BIGINT) % 100 AS INTEGER) AS bucket
+    FROM purchases
+)
+"""
+
+INDEX_PRODUCT_IDS_SQL = """
+WITH freq AS (
+    SELECT Product_ID, COUNT(*) AS n FROM purchases WHERE Product_ID IS NOT NULL GROUP BY Product_ID
+), idx AS (
+    SELECT Product_ID, ROW_NUMBER() OVER (ORDER BY n DESC, Product_ID) - 1 AS i FROM freq
+)
+SELECT r.User_ID, r.Product_ID, CAST(COALESCE(idx.i, (SELECT COUNT(*) FROM freq)) AS DOUBLE) AS product_index
+FROM purchase_requests r LEFT JOIN idx ON r.Product_ID = idx.Product_ID
+"""
+
+EVALUATE_REGRESSION_SQL = """
+WITH scored AS (
+    SELECT Purchase, AVG(Purchase) OVER (PARTITION BY Product_Category_1) AS prediction FROM purchases
+)
+SELECT COUNT(*) AS n,
+       AVG((Purchase - prediction) * (Purchase - prediction)) AS mse,
+       SQRT(AVG((Purchase - prediction) * (Purchase - prediction))) AS rmse,
+       STDDEV_POP(Purchase) AS baseline_rmse
+FROM scored
+"""

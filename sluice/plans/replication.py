@@ -421,3 +421,43 @@ def backfill_delta_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         job_folder(spark, "replica", "backfill"),
     )
     return audit_frame(spark, records)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+
+_DATA = "col1, col2, col3, col4, value, col5, id_y, amount, qty, serials, item_text, changed_at"
+_L_DATA = ", ".join(f"l.{c}" for c in _DATA.split(", "))
+
+SCAN_LAKE_BATCH_SQL = "SELECT * FROM lake_rows WHERE batch = 'IL'"
+
+COPY_FULL_LOAD_SQL = f"SELECT table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_DATA} FROM lake_rows WHERE batch = 'IL'"
+
+COPY_FILTERED_COMPANY_SQL = COPY_FULL_LOAD_SQL + " AND col1 IN ('ABC')"
+
+COPY_FILTERED_PLANT_SQL = COPY_FULL_LOAD_SQL + " AND col2 IN ('0010', '0011', '0012')"
+
+COPY_JOIN_MASTER_SQL = f"""
+SELECT l.table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_L_DATA}
+FROM lake_rows l JOIN master_rows m ON l.col3 = m.col3
+WHERE l.batch = 'IL'
+"""
+
+COPY_SEMI_MASTER_VALUES_SQL = COPY_FULL_LOAD_SQL + (
+    " AND value IN (SELECT col4 FROM master_rows WHERE col4 IS NOT NULL)"
+)
+
+COPY_QUALIFIED_GROUPS_SQL = f"""
+SELECT l.table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_L_DATA}
+FROM lake_rows l
+JOIN (SELECT table_path, col5 FROM lake_rows
+      WHERE batch = 'IL' AND col4 = 'TYPE_A'
+        AND value IN (SELECT col4 FROM master_rows WHERE col4 IS NOT NULL)) q
+  ON l.table_path = q.table_path AND l.col5 = q.col5
+WHERE l.batch = 'IL'
+"""
+
+COPY_SIBLING_PARTNERS_SQL = f"""
+SELECT l.table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_L_DATA}
+FROM lake_rows l JOIN partners p ON p.batch = 'IL' AND p.id = l.id_y
+WHERE l.batch = 'IL'
+"""

@@ -214,3 +214,106 @@ def approx_purchase_quantiles_by_age(
         "Age",
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in QUARTILES]).alias("q"), F.col("qv").alias("value"))),
     ).select("Age", F.col("q").cast("double").alias("q"), F.col("value").cast("long").alias("value"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+
+PURCHASE_COLUMNS = (
+    "User_ID, Product_ID, Gender, Age, Occupation, City_Category, Stay_In_Current_City_Years, "
+    "Marital_Status, Product_Category_1, Product_Category_2, Product_Category_3, Purchase"
+)
+
+PURCHASES_PER_AGE_SQL = "SELECT Age, COUNT(*) AS rows FROM purchases GROUP BY Age"
+
+DISTINCT_PRODUCTS_SQL = "SELECT DISTINCT Product_ID FROM purchases"
+
+DISTINCT_COUNT_WITH_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+    f"CAST(COUNT(DISTINCT {column}) + MAX(CASE WHEN {column} IS NULL THEN 1 ELSE 0 END) AS BIGINT) "
+    f"AS distinct_values FROM {table}"
+    for table, columns in DISTINCT_COUNT_COLUMNS.items()
+    for column in columns
+)
+
+PRODUCTS_ONLY_IN_REQUESTS_SQL = "SELECT Product_ID FROM purchase_requests EXCEPT SELECT Product_ID FROM purchases"
+
+LARGE_PURCHASES_SQL = "SELECT * FROM purchases WHERE Purchase >= 10000"
+
+PURCHASES_EQUAL_AMOUNT_SQL = "SELECT * FROM purchases WHERE Purchase = 10000"
+
+PURCHASES_IN_TEXT_LIST_SQL = "SELECT * FROM purchases WHERE Purchase IN (10000, 2000)"
+
+PURCHASES_CATEGORY_NOT_EQUAL_SQL = (
+    "SELECT * FROM purchases WHERE Product_Category_2 IS NOT NULL AND Product_Category_2 <> 8"
+)
+
+PRODUCTS_LIKE_SQL = "SELECT * FROM purchases WHERE Product_ID LIKE '%00'"
+
+_REQUEST_COLUMNS = PURCHASE_COLUMNS.replace(", Purchase", "").split(", ")
+_ALL_PURCHASE_COLUMNS = PURCHASE_COLUMNS.split(", ")
+
+DROP_INCOMPLETE_PURCHASES_SQL = f"""
+SELECT 'purchases' AS table_name, COUNT(*) AS total,
+       COUNT(*) FILTER (WHERE {' AND '.join(c + ' IS NOT NULL' for c in _ALL_PURCHASE_COLUMNS)}) AS complete
+FROM purchases
+UNION ALL
+SELECT 'purchase_requests' AS table_name, COUNT(*) AS total,
+       COUNT(*) FILTER (WHERE {' AND '.join(c + ' IS NOT NULL' for c in _REQUEST_COLUMNS)}) AS complete
+FROM purchase_requests
+"""
+
+FILL_NUMERIC_NULLS_SQL = """
+SELECT COALESCE(User_ID, -1) AS User_ID, Product_ID, Gender, Age,
+       COALESCE(Occupation, -1) AS Occupation, City_Category, Stay_In_Current_City_Years,
+       COALESCE(Marital_Status, -1) AS Marital_Status,
+       COALESCE(Product_Category_1, -1) AS Product_Category_1,
+       COALESCE(Product_Category_2, -1) AS Product_Category_2,
+       COALESCE(Product_Category_3, -1) AS Product_Category_3,
+       COALESCE(Purchase, -1) AS Purchase
+FROM purchases
+"""
+
+READ_REQUESTS_DECLARED_SCHEMA_SQL = "SELECT * FROM purchase_requests"
+
+REMAP_UNSEEN_PRODUCTS_SQL = """
+SELECT r.*,
+       CASE WHEN EXISTS (SELECT 1 FROM purchases p WHERE p.Product_ID IS NOT DISTINCT FROM r.Product_ID)
+            THEN r.Product_ID ELSE '-1' END AS NEW_Product_ID
+FROM purchase_requests r
+"""
+
+UNSEEN_PRODUCT_REPORT_SQL = """
+WITH unseen AS (
+    SELECT Product_ID FROM purchase_requests
+    EXCEPT
+    SELECT Product_ID FROM purchases
+)
+SELECT
+    (SELECT COUNT(*) FROM (SELECT DISTINCT Product_ID FROM purchases)) AS train_products,
+    (SELECT COUNT(*) FROM (SELECT DISTINCT Product_ID FROM purchase_requests)) AS request_products,
+    (SELECT COUNT(*) FROM unseen) AS unseen_before,
+    (SELECT COUNT(*) FROM purchase_requests r
+      WHERE EXISTS (SELECT 1 FROM unseen u WHERE u.Product_ID IS NOT DISTINCT FROM r.Product_ID)) AS unseen_lines,
+    CAST(CASE WHEN (SELECT COUNT(*) FROM unseen) > 0
+               AND NOT EXISTS (SELECT 1 FROM purchases WHERE Product_ID = '-1') THEN 1 ELSE 0 END AS BIGINT)
+        AS unseen_after
+"""
+
+DESCRIBE_PURCHASES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{stat}' AS statistic, CAST({expr.format(c=c)} AS DOUBLE) AS value FROM purchases"
+    for c in NUMERIC_COLUMNS
+    for stat, expr in (
+        ("count", "COUNT({c})"),
+        ("mean", "AVG({c})"),
+        ("stddev", "STDDEV_SAMP({c})"),
+        ("min", "MIN({c})"),
+        ("max", "MAX({c})"),
+    )
+)
+
+EXPORT_PURCHASES_CSV_SQL = """
+SELECT CAST(User_ID AS INTEGER) AS User_ID, Product_ID, Gender, Age, Occupation, City_Category,
+       Stay_In_Current_City_Years, Marital_Status, Product_Category_1, Product_Category_2,
+       Product_Category_3, CAST(Purchase AS INTEGER) AS Purchase
+FROM purchases
+"""
