@@ -1,4 +1,4 @@
-"""Checks and conversions of raw text values, as the landing loads apply them.
+r"""Checks and conversions of raw text values, as the landing loads apply them.
 
 A value parses as:
 
@@ -8,7 +8,8 @@ A value parses as:
 * ``date``: an existing calendar date written ``yyyyMMdd``;
 * ``string``: anything.
 
-Empty text is a missing value, never a parse failure.
+Empty text is a missing value, never a parse failure.  Patterns end in ``\z``
+(end of input): Java's ``$`` would also accept a trailing line break.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{8}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{8}\z"
 
 
 def parse_value(text: Column, type_name: str) -> Column:

@@ -25,13 +25,14 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.batch_names import parse_batch_name
 from sluice.functions.descriptors import descriptor_fields, profile_type
 from sluice.functions.values import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN
-from sluice.session import job_folder, read_table
+from sluice.session import job_folder, materialize, read_table, run_concurrently
 from sluice.sinks.parquet import write_partitions
 
 BATCH_KEYS = ["server", "batch_name"]
@@ -144,17 +145,17 @@ def file_report(prepared: DataFrame, batches: DataFrame, descriptors: DataFrame)
     """Header and width check of every landing file against its table's descriptor.
 
     Widths are first counted per (file, width), which pre-aggregates the lines
-    before the shuffle; the second aggregate sees only a handful of rows per file.
+    before the shuffle with fixed-width buffers (hash aggregation, no sort); the
+    second aggregate sees only a handful of rows per file.  Headers come from a
+    plain filter on line 1 rather than a string aggregate.
     """
-    per_width = prepared.groupBy(*FILE_KEYS, "width").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("header"),
-        F.count_if("is_data").alias("n"),
-    )
-    files = per_width.groupBy(*FILE_KEYS).agg(
-        F.max("header").alias("header"),
+    per_width = prepared.groupBy(*FILE_KEYS, "width").agg(F.count_if("is_data").alias("n"))
+    widths = per_width.groupBy(*FILE_KEYS).agg(
         F.sum("n").alias("data_lines"),
         F.collect_list(F.struct("width", "n")).alias("widths"),
     )
+    headers = prepared.filter(F.col("line_no") == 1).select(*FILE_KEYS, F.col("text").alias("header"))
+    files = widths.join(headers, FILE_KEYS, "left")
     header_fields = F.size(F.split("header", "\t", -1))
     files = files.select(
         *FILE_KEYS,
@@ -314,13 +315,13 @@ def write_described(checked: DataFrame, descriptors: DataFrame, profile: str, st
         .select("table_name", "d_names", types_col)
         .collect()
     )
-    written = []
+    jobs = []
     for row in tables:
         frame = _typed_frame(checked.filter(F.col("table_name") == row["table_name"]), row["d_names"], row[types_col])
         target = f"{staging_root}/{row['table_name']}"
-        write_partitions(frame, target, ["server", "load_type", "batch_name"])
-        written.append(target)
-    return written
+        jobs.append((frame, target))
+    run_concurrently([lambda f=f, t=t: write_partitions(f, t, ["server", "load_type", "batch_name"]) for f, t in jobs])
+    return [t for _, t in jobs]
 
 
 # ---------------------------------------------------------------- inference
@@ -370,10 +371,19 @@ def write_inferred(prepared: DataFrame, loaded_files: DataFrame, schemas: DataFr
     groups: dict[tuple, list[str]] = defaultdict(list)
     for r in rows:
         groups[(r["table_name"], tuple(r["names"]), tuple(r["types"]))].append(r["batch_name"])
-    data = prepared.filter("is_data").join(loaded_files, FILE_KEYS, "left_semi")
+    data = prepared.filter("is_data").join(loaded_files, FILE_KEYS, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    by_table: dict[str, list] = defaultdict(list)
     for (table, names, types), batch_names in sorted(groups.items(), key=lambda kv: str(kv[0])):
         frame = _typed_frame(data.filter(F.col("batch_name").isin(batch_names)), list(names), list(types))
-        write_partitions(frame, f"{staging_root}/{table}", ["server", "load_type", "batch_name"])
+        by_table[table].append(frame)
+
+    def write_table(table: str, frames: list) -> None:
+        # Groups of one table share a folder, so they are written one after another.
+        for frame in frames:
+            write_partitions(frame, f"{staging_root}/{table}", ["server", "load_type", "batch_name"])
+
+    run_concurrently([lambda t=t, fs=fs: write_table(t, fs) for t, fs in by_table.items()])
+    data.unpersist()
 
 
 # ---------------------------------------------------------------- whole loads
@@ -381,7 +391,11 @@ def write_inferred(prepared: DataFrame, loaded_files: DataFrame, schemas: DataFr
 
 @dataclass
 class LandingInputs:
-    """The landing lines prepared once, with batches, descriptors and the file report."""
+    """The landing lines prepared once, with batches, descriptors and the file report.
+
+    Batches, descriptors and the file report hold one row per batch, table or
+    file; they are persisted once because every later step reads them.
+    """
 
     prepared: DataFrame
     batches: DataFrame
@@ -391,9 +405,9 @@ class LandingInputs:
     @classmethod
     def build(cls, lines: DataFrame, descriptors: DataFrame) -> "LandingInputs":
         prepared = prepare_lines(lines)
-        batches = parse_batches(lines)
-        table_desc = table_descriptors(descriptors)
-        files = file_report(prepared, batches, table_desc)
+        batches = materialize(parse_batches(lines))
+        table_desc = materialize(table_descriptors(descriptors))
+        files = materialize(file_report(prepared, batches, table_desc))
         return cls(prepared, batches, table_desc, files)
 
 
@@ -411,26 +425,32 @@ def _described_batches(inputs: LandingInputs) -> DataFrame:
 
 def load_described(inputs: LandingInputs, profile: str, staging_root: str) -> DataFrame:
     """Load every described batch under ``profile`` and report rows and rejected lines per batch."""
-    checked = checked_lines(inputs.prepared, inputs.files, inputs.descriptors, profile, skip_mismatched=False)
+    checked = checked_lines(
+        inputs.prepared, inputs.files, inputs.descriptors, profile, skip_mismatched=False
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     write_described(checked, inputs.descriptors, profile, staging_root)
     counts = checked.groupBy("batch_name").agg(
         F.count("*").alias("rows"), F.count_if("rejected").alias("rejected")
     )
     types_col = "d_text_types" if profile == "text" else "d_typed_types"
     batches = _described_batches(inputs)
-    return batches.join(counts, "batch_name", "left").select(
+    report = batches.join(counts, "batch_name", "left").select(
         *BATCH_KEYS,
         "table_name",
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
         schema_ddl(F.col("d_names"), F.col(types_col)).alias("schema_ddl"),
     )
+    report = materialize(report)
+    checked.unpersist()
+    return report
 
 
 def load_inferred(inputs: LandingInputs, staging_root: str) -> DataFrame:
     """Load every valid batch with inferred types and report rows and schema per batch."""
     loaded = inputs.files.filter(F.col("table_name").isNotNull() & (F.col("status") != "hidden")).select(*FILE_KEYS)
-    schemas = infer_batch_schemas(inputs.prepared, inputs.files, loaded)
+    loaded = materialize(loaded)
+    schemas = materialize(infer_batch_schemas(inputs.prepared, inputs.files, loaded))
     write_inferred(inputs.prepared, loaded, schemas, staging_root)
     counts = inputs.files.join(loaded, FILE_KEYS, "left_semi").groupBy(*BATCH_KEYS).agg(
         F.sum("data_lines").alias("rows")
@@ -457,10 +477,13 @@ def ingest_by_policy(
     described = loadable.filter(F.col("status") == "ok").select(*FILE_KEYS)
     inferred_files = loadable.filter(F.col("status") == "no_descriptor").select(*FILE_KEYS)
 
-    checked = checked_lines(inputs.prepared, inputs.files, inputs.descriptors, "text", skip_mismatched=True)
+    checked = checked_lines(
+        inputs.prepared, inputs.files, inputs.descriptors, "text", skip_mismatched=True
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     write_described(checked, inputs.descriptors, "text", staging_root)
     write_partitions(quarantine_rows(checked), quarantine_root, ["batch_name"])
-    schemas = infer_batch_schemas(inputs.prepared, inputs.files, inferred_files)
+    inferred_files = materialize(inferred_files)
+    schemas = materialize(infer_batch_schemas(inputs.prepared, inputs.files, inferred_files))
     write_inferred(inputs.prepared, inferred_files, schemas, staging_root)
 
     rejected = checked.groupBy("batch_name").agg(F.count_if("rejected").alias("rejected"))
@@ -476,7 +499,7 @@ def ingest_by_policy(
     described_tables = inputs.descriptors.select(F.col("d_table").alias("table_name"), F.lit(True).alias("described"))
     report = report.join(described_tables, "table_name", "left")
     policy = F.when(F.col("described"), "descriptor").otherwise("inferred")
-    return report.select(
+    result = report.select(
         *BATCH_KEYS,
         "table_name",
         "env",
@@ -488,6 +511,9 @@ def ingest_by_policy(
         F.when(F.col("described"), F.coalesce("rejected", F.lit(0))).otherwise(0).cast("long").alias("rejected"),
         F.when(F.col("files_loaded") == 0, "failed").otherwise("ok").alias("status"),
     )
+    result = materialize(result)
+    checked.unpersist()
+    return result
 
 
 # ---------------------------------------------------------------- jobs over a tables folder

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.sluice.output.root"
@@ -47,7 +50,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, spilling to disk) and compute it once, for reuse by later steps.
+
+    Lost blocks are recomputed from lineage, so results stay right when
+    executors go away; use :func:`cut_lineage` when the lineage itself must go.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and drop its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def run_concurrently(jobs: Sequence[Callable[[], object]], max_workers: int = MAX_CONCURRENT_JOBS) -> list:
+    """Run independent Spark actions from a small thread pool and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so many
+    small writes (one per table) share the cluster instead of queueing.  The
+    first failure is raised after all jobs have finished.
+    """
+    if not jobs:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
