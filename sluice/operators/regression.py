@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import RFormula, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,21 +84,20 @@ def formula_features(train: DataFrame, df: DataFrame, formula_text: str = PURCHA
 
 @dataclass
 class LinearFit:
-    """A fitted elastic-net model with its features and training summary numbers."""
+    """A fitted elastic-net model: intercept and one coefficient per feature."""
 
-    model: LinearRegressionModel
-    features: list[str]
+    intercept: float
+    weights: dict[str, float]
 
     def coefficients(self) -> dict[str, float]:
-        out = {"intercept": float(self.model.intercept)}
-        out.update({f: float(w) for f, w in zip(self.features, self.model.coefficients.toArray())})
-        return out
+        return {"intercept": self.intercept, **self.weights}
 
-
-def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add a ``features`` vector of ``features`` cast to double."""
-    cast = df.select("*", *[F.col(c).cast("double").alias(f"_x_{c}") for c in features])
-    return VectorAssembler(inputCols=[f"_x_{c}" for c in features], outputCol="features").transform(cast)
+    def prediction(self) -> Column:
+        """The model as a column expression, b + Σ wj·xj, evaluated inside whole-stage codegen."""
+        expr = F.lit(self.intercept)
+        for name, w in self.weights.items():
+            expr = expr + F.lit(w) * F.col(name).cast("double")
+        return expr
 
 
 def fit_linear(
@@ -107,20 +106,30 @@ def fit_linear(
     label: str = "Purchase",
     reg: float = 0.3,
     l1_ratio: float = 0.8,
-    max_iter: int = 200,
+    max_iter: int = 1000,
 ) -> LinearFit:
     """Fit elastic-net regression minimising, with population deviations σ,
 
     (1/2n)·Σ(y − b − Σ wj·xj)² + reg·σy·Σj[l1_ratio·|wj·σj/σy| + (1−l1_ratio)/2·(wj·σj/σy)²].
 
-    Spark scales the penalty by the label's *sample* deviation, which is the
-    population one times sqrt(n/(n−1)); the regularisation is scaled by
-    sqrt((n−1)/n) so that the minimiser is exactly the one above.  The solver
-    (OWL-QN) runs to convergence rather than stopping after a fixed few steps.
+    Spark's LinearRegression standardises features and scales the penalty by
+    the label's *sample* deviation, the population one times sqrt(n/(n−1)); the
+    regularisation is scaled by sqrt((n−1)/n) so the minimiser is exactly the
+    one above.  Features are centred first (their means come from one
+    aggregate), which keeps the problem well conditioned when a feature's mean
+    dwarfs its spread, as identifiers do; the intercept is shifted back after.
+    The solver runs to convergence rather than stopping after a fixed few steps.
     """
-    data = assemble(train, features).select("features", F.col(label).cast("double").alias("label"))
-    data = data.persist()
-    n = data.count()
+    means = train.agg(
+        F.count(F.lit(1)).alias("_n"), *[F.avg(F.col(c).cast("double")).alias(c) for c in features]
+    ).first()
+    n = means["_n"]
+    centred = train.select(
+        *[(F.col(c).cast("double") - F.lit(means[c])).alias(f"_x_{c}") for c in features],
+        F.col(label).cast("double").alias("label"),
+    )
+    data = VectorAssembler(inputCols=[f"_x_{c}" for c in features], outputCol="features").transform(centred)
+    data = data.select("features", "label").persist()
     scale = math.sqrt((n - 1) / n) if n > 1 else 1.0
     lr = LinearRegression(
         featuresCol="features",
@@ -128,19 +137,20 @@ def fit_linear(
         regParam=reg * scale,
         elasticNetParam=l1_ratio,
         maxIter=max_iter,
-        tol=1e-12,
+        tol=1e-15,
         standardization=True,
         fitIntercept=True,
     )
     model = lr.fit(data)
     data.unpersist()
-    return LinearFit(model, list(features))
+    weights = {c: float(w) for c, w in zip(features, model.coefficients.toArray())}
+    intercept = float(model.intercept) - sum(weights[c] * means[c] for c in features)
+    return LinearFit(intercept, weights)
 
 
 def predict_linear(fit: LinearFit, df: DataFrame) -> DataFrame:
     """``df`` with the linear model's ``prediction``."""
-    scored = fit.model.transform(assemble(df, fit.features))
-    return scored.drop("features", *[f"_x_{c}" for c in fit.features])
+    return df.withColumn("prediction", fit.prediction())
 
 
 # ---------------------------------------------------------------- forest

@@ -1,11 +1,10 @@
-"""Delimited text writers.  Outer blanks, quotes and separators inside values survive a round trip."""
+"""Delimited text writers.  Outer blanks, quotes, separators and line breaks inside values survive a round trip;
+null is an empty field and the empty string a quoted ``""``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sluice.sources.delimited import NULL_MARK
-
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Overwrite ``path`` with header-first delimited text files, one per partition, with no index column."""
@@ -13,7 +12,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
         df.write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
-        .option("nullValue", NULL_MARK)
+        .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
         .option("quoteAll", False)

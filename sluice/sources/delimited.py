@@ -2,26 +2,29 @@
 
 Reads keep blanks and case as written.  A declared schema binds columns by
 position, whatever the header says, and every declared field is nullable.
-Null and empty text stay apart: writers mark null with ``NULL_MARK`` and
-readers map only that mark back to null, so an empty string survives.
+Null and empty text stay apart, as in common CSV practice: null is an empty
+unquoted field and an empty string is a quoted ``""``.  Spark's reader would
+turn both into null, so quoted empty fields are read as ``EMPTY_MARK`` and
+mapped back to the empty string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-# The text written for a null value.  NUL never occurs in the text columns
-# handled here, so it cannot be confused with data.
-NULL_MARK = "\u0000"
+# What a quoted empty field reads as before it becomes the empty string again.
+# NUL never occurs in the text columns handled here.
+EMPTY_MARK = "\u0000"
 
 
 def _reader(spark: SparkSession, sep: str, header: bool):
     return (
         spark.read.option("header", header)
         .option("sep", sep)
-        .option("nullValue", NULL_MARK)
-        .option("emptyValue", "")
+        .option("nullValue", "")
+        .option("emptyValue", EMPTY_MARK)
         .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -41,7 +44,17 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool
         StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType) else f.dataType, True)
         for f in inferred.schema.fields
     ]
-    return _reader(spark, sep, header).schema(StructType(fields)).csv(path)
+    return _restore_empty(_reader(spark, sep, header).schema(StructType(fields)).csv(path))
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    cols = [
+        F.when(F.col(f"`{f.name}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, StringType)
+        else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
 
 
 def read_delimited_schema(
@@ -53,7 +66,7 @@ def read_delimited_schema(
     reader = _reader(spark, sep, header).schema(nullable)
     if date_format:
         reader = reader.option("dateFormat", date_format)
-    return reader.csv(path)
+    return _restore_empty(reader.csv(path))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
