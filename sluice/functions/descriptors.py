@@ -39,3 +39,16 @@ def profile_type(type_code: Column, profile: str) -> Column:
     for code, spark_type in mapping.items():
         expr = F.when(type_code == F.lit(code), F.lit(spark_type)).otherwise(expr)
     return expr
+
+
+def descriptor_struct(fields: list[tuple[str, str | None]], profile: str) -> "StructType":
+    """A nullable StructType from a descriptor's (name, type code) pairs under ``profile``.
+
+    Used to read landing files with a declared schema bound by position; the
+    field list is a table's descriptor, a few dozen entries at most.
+    """
+    from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
+
+    types = {"int": IntegerType(), "double": DoubleType(), "date": DateType(), "string": StringType()}
+    mapping = PROFILES[profile]
+    return StructType([StructField(name, types[mapping.get(code, "string")], True) for name, code in fields])

@@ -75,8 +75,10 @@ def copy_all_tables(
 ) -> DataFrame:
     """Copy batch ``run_batch`` of every table by ``strategy`` in one job, replacing ``target_root``.
 
-    Output lands in ``<target_root>/table_path=<t>/target_folder=<f>/``; the
-    rows written are read back with ``table_path``, ``source_batch`` and
+    Output lands in ``<target_root>/table_path=<t>/target_folder=<f>/``; a
+    rebalance on those columns keeps files few per table while adaptive
+    execution splits a table holding a large share of the rows.  The rows
+    written are read back with ``table_path``, ``source_batch`` and
     ``target_folder`` in front of the data columns.
     """
     spark = lake.sparkSession
@@ -90,7 +92,8 @@ def copy_all_tables(
     data_cols = data_columns(lake)
     out = rows.select(*data_cols, "table_path", F.lit(target).alias("target_folder"))
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", "table_path", "target_folder")
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", DEFAULT_MAX_ROWS)
         .partitionBy("table_path", "target_folder")
         .parquet(target_root)

@@ -35,10 +35,14 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes reruns idempotent per partition while
-    leaving partitions of other runs in place.
+    leaving partitions of other runs in place.  A ``rebalance`` on the
+    partition columns lets adaptive execution gather each partition's rows
+    into few files and split oversized (skewed) partitions, instead of every
+    task writing a small file into every partition.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)

@@ -1,0 +1,67 @@
+"""File readers: Parquet folders, lake batch folders, JSON, text lines and rows given in memory."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+INITIAL_LOAD = "IL"
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet folder; filters and column selections are pushed into the scan."""
+    return spark.read.parquet(path)
+
+
+def batch_folder_name(run_batch: str) -> str:
+    """Folder of run batch ``run_batch``: 'IL' for 'IL', else '<date>_DL'."""
+    return INITIAL_LOAD if run_batch == INITIAL_LOAD else f"{run_batch}_DL"
+
+
+def read_batch_folder(spark: SparkSession, table_dir: str, run_batch: str, nested: bool = True) -> DataFrame:
+    """All run subfolders of one batch folder of a lake table: ``<table_dir>/<folder>/*/``.
+
+    Source zones hold one level of run subfolders under each batch folder;
+    targets written by the copies hold files directly (``nested=False``).
+    """
+    folder = f"{table_dir.rstrip('/')}/{batch_folder_name(run_batch)}"
+    return spark.read.parquet(f"{folder}/*/" if nested else folder)
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """JSON records, one per line; a one-line top-level array gives one row per element."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.json(path)
+
+
+def json_records(df: DataFrame, column: str, element_schema: StructType | str, keep: Iterable[str] = ()) -> DataFrame:
+    """One row per element of the JSON array text in ``column``, with its position from 1.
+
+    Text after the array's closing bracket is ignored; text that is not a
+    JSON array gives no rows.
+    """
+    if isinstance(element_schema, str):
+        parsed = F.from_json(F.col(column), f"array<{element_schema}>")
+    else:
+        parsed = F.from_json(F.col(column), ArrayType(element_schema))
+    exploded = df.select(*keep, F.posexplode(parsed).alias("_pos", "_rec"))
+    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"), "_rec.*")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of the text files under ``path`` (column ``value``)."""
+    return spark.read.text(path)
+
+
+def frame_from_rows(spark: SparkSession, rows: Iterable, schema: StructType | str) -> DataFrame:
+    """A DataFrame from rows held in memory (small reference data, tests); no rows give an empty frame."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def path_part(path: Column, pattern: str, group: int) -> Column:
+    """One capture group of ``pattern`` in ``path``; null when the path has another shape."""
+    part = F.regexp_extract(path, pattern, group)
+    return F.when(part != "", part)
