@@ -16,7 +16,7 @@ MIN_TOKENS = 5
 
 def batch_name_tokens(name: Column) -> Column:
     """Tokens of a batch name, after removing trailing hyphens."""
-    return F.split(F.regexp_replace(name, "-+$", ""), "-", -1)
+    return F.split(F.regexp_replace(name, r"-+\z", ""), "-", -1)
 
 
 def parse_batch_name(name: Column) -> Column:

@@ -106,9 +106,12 @@ def table_descriptors(descriptors: DataFrame) -> DataFrame:
     """The current descriptor of each table as arrays of names, codes and profile types.
 
     When a table has several different descriptor texts the latest
-    ``updated_at`` wins; verbatim repeats collapse.
+    ``updated_at`` wins (then the greatest text, so the choice is
+    deterministic); verbatim repeats collapse.
     """
-    latest = descriptors.groupBy("table_name").agg(F.max_by("descriptor", "updated_at").alias("descriptor"))
+    latest = descriptors.groupBy("table_name").agg(
+        F.max(F.struct("updated_at", "descriptor"))["descriptor"].alias("descriptor")
+    )
     fields = latest.select("table_name", descriptor_fields(F.col("descriptor")).alias("f")).filter(
         F.col("f").isNotNull()
     )
@@ -131,7 +134,7 @@ def is_hidden(file_name: Column) -> Column:
 
 def prepare_lines(lines: DataFrame) -> DataFrame:
     """Lines with one trailing CR removed, split on tabs, flagged as header or data."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", "\r\\z", "")
     prepared = lines.select(*FILE_KEYS, "line_no", text.alias("text"))
     return prepared.select(
         "*",
@@ -293,7 +296,7 @@ def _typed_frame(lines: DataFrame, names: list[str], types: list[str]) -> DataFr
     cols = [
         _typed_value(F.col("fields"), i, t).alias(n) for i, (n, t) in enumerate(zip(_unique_names(names), types))
     ]
-    load_type = F.try_element_at(F.split(F.regexp_replace("batch_name", "-+$", ""), "-", -1), F.lit(3))
+    load_type = F.try_element_at(F.split(F.regexp_replace("batch_name", r"-+\z", ""), "-", -1), F.lit(3))
     return lines.select(*cols, "server", load_type.alias("load_type"), "batch_name")
 
 

@@ -26,7 +26,7 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract(path, LAYOUT, 1).alias("server"),
         F.regexp_extract(path, LAYOUT, 2).alias("batch_name"),
         F.regexp_extract(path, LAYOUT, 3).alias("file_name"),
-        F.split(F.regexp_replace("content", "\n$", ""), "\n", -1).alias("lines"),
+        F.split(F.regexp_replace("content", "\n\\z", ""), "\n", -1).alias("lines"),
     )
     return lines.select(
         "server", "batch_name", "file_name", F.posexplode("lines").alias("pos", "line")
