@@ -375,17 +375,13 @@ def write_inferred(prepared: DataFrame, loaded_files: DataFrame, schemas: DataFr
     for r in rows:
         groups[(r["table_name"], tuple(r["names"]), tuple(r["types"]))].append(r["batch_name"])
     data = prepared.filter("is_data").join(loaded_files, FILE_KEYS, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    by_table: dict[str, list] = defaultdict(list)
+    jobs = []
     for (table, names, types), batch_names in sorted(groups.items(), key=lambda kv: str(kv[0])):
         frame = _typed_frame(data.filter(F.col("batch_name").isin(batch_names)), list(names), list(types))
-        by_table[table].append(frame)
-
-    def write_table(table: str, frames: list) -> None:
-        # Groups of one table share a folder, so they are written one after another.
-        for frame in frames:
-            write_partitions(frame, f"{staging_root}/{table}", ["server", "load_type", "batch_name"])
-
-    run_concurrently([lambda t=t, fs=fs: write_table(t, fs) for t, fs in by_table.items()])
+        jobs.append((frame, f"{staging_root}/{table}"))
+    # Groups write disjoint batch partitions; dynamic overwrite commits each job
+    # through its own staging folder, so groups of one table may run together.
+    run_concurrently([lambda f=f, t=t: write_partitions(f, t, ["server", "load_type", "batch_name"]) for f, t in jobs])
     data.unpersist()
 
 

@@ -197,9 +197,9 @@ def _availability(lake: DataFrame, partners: DataFrame, planned: list):
     return _available(lake, partners, pairs, sorted({f for _, f in pairs}))
 
 
-def _execute_run(lake, master, partners, run_id, planned, availability, lake_root, region, state, max_workers):
+def _classify(run_id, planned, availability, now):
+    """Audit records of planned rows that write nothing, and the copies to run per target folder."""
     table_counts, partner_counts = availability
-    now = dt.datetime.now().replace(microsecond=0)
     records: dict[int, tuple] = {}
     tasks: dict[str, list] = defaultdict(list)
     for r in sorted(planned, key=lambda row: row["ctl_id"]):
@@ -224,11 +224,16 @@ def _execute_run(lake, master, partners, run_id, planned, availability, lake_roo
                 run_id, r, "missing", f"no partner rows in {folder}", None, target, folder, now
             )
             continue
-        tasks[f"{r['table']}/{target}"].append((r, folder, target))
+        tasks[f"{r['table']}/{target}"].append((run_id, r, folder, target, now))
+    return records, tasks
+
+
+def _run_copies(lake, master, partners, tasks, lake_root, region, state, max_workers) -> list[tuple]:
+    """Run the copies: in the given order within each target folder, different targets side by side."""
 
     def run_target(items: list) -> list[tuple]:
         out = []
-        for r, folder, target in items:
+        for run_id, r, folder, target, now in items:
             try:
                 rows = _copy_one(lake, master, partners, r, folder, target, lake_root, region, state)
                 out.append(_audit_row(run_id, r, "ok", None, rows, target, folder, now))
@@ -236,11 +241,19 @@ def _execute_run(lake, master, partners, run_id, planned, availability, lake_roo
                 out.append(_audit_row(run_id, r, "failed", str(exc).splitlines()[0][:500], None, target, folder, now))
         return out
 
+    results: list[tuple] = []
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         futures = [pool.submit(run_target, items) for _, items in sorted(tasks.items())]
         for fut in futures:
-            for rec in fut.result():
-                records[rec[1]] = rec
+            results += fut.result()
+    return results
+
+
+def _execute_run(lake, master, partners, run_id, planned, availability, lake_root, region, state, max_workers):
+    now = dt.datetime.now().replace(microsecond=0)
+    records, tasks = _classify(run_id, planned, availability, now)
+    for rec in _run_copies(lake, master, partners, tasks, lake_root, region, state, max_workers):
+        records[rec[1]] = rec
     return [records[k] for k in sorted(records)]
 
 
@@ -293,13 +306,17 @@ def days(first: str, last: str) -> list[str]:
 def backfill(
     control: DataFrame, lake: DataFrame, master: DataFrame, partners: DataFrame,
     first: str, last: str, lake_root: str, region: cs.Region = cs.DEFAULT_REGION,
+    max_workers: int = MAX_CONCURRENT_COPIES,
 ) -> list[tuple]:
     """Replay the daily delta replication for every day from ``first`` to ``last``, in date order.
 
-    Each day is one run with ``run_id`` = the date; targets are overwritten, so
-    a folder written on several days holds the last day's rows.  The plans of
-    all days come from one job and source availability from one aggregate;
-    the copies then run day after day.
+    Each day is one run with ``run_id`` = the date and its own audit records;
+    targets are overwritten, so a folder written on several days ends with the
+    last day's rows.  Runs read only the source tables, never each other's
+    targets, so date order matters per target folder alone: each target's
+    writes happen in (day, registration) order, while different targets
+    proceed side by side.  The plans of all days come from one job and source
+    availability from one aggregate.
     """
     dates = days(first, last)
     state = ReplicationState()
@@ -308,13 +325,17 @@ def backfill(
     by_day: dict[str, list] = defaultdict(list)
     for r in planned:
         by_day[r["run_date"]].append(r)
-    records: list[tuple] = []
+    records: dict[tuple, tuple] = {}
+    tasks: dict[str, list] = defaultdict(list)
     for day in dates:
-        records += _execute_run(
-            lake, master, partners, day, by_day.get(day, []), availability, lake_root, region, state,
-            MAX_CONCURRENT_COPIES,
-        )
-    return records
+        now = dt.datetime.now().replace(microsecond=0)
+        day_records, day_tasks = _classify(day, by_day.get(day, []), availability, now)
+        records.update({(day, k): v for k, v in day_records.items()})
+        for target, items in day_tasks.items():
+            tasks[target] += items
+    for rec in _run_copies(lake, master, partners, tasks, lake_root, region, state, max_workers):
+        records[(rec[0], rec[1])] = rec
+    return [records[k] for k in sorted(records)]
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
