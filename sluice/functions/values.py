@@ -40,12 +40,3 @@ def parse_fails(text: Column, type_name: str) -> Column:
     if type_name == "string":
         return F.lit(False)
     return F.coalesce((text != "") & parse_value(text, type_name).isNull(), F.lit(False))
-
-
-def inferred_type_flags(text: Column) -> list[Column]:
-    """Per-value flags used to infer a column type: is it int, bigint, double."""
-    return [
-        parse_value(text, "int").isNotNull(),
-        parse_value(text, "bigint").isNotNull(),
-        parse_value(text, "double").isNotNull(),
-    ]

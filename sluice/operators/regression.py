@@ -187,14 +187,3 @@ def score(model: PipelineModel, df: DataFrame, label_name: str = "Purchase") ->
         filled = filled.withColumn(label_name, F.lit(0.0))
     scored = model.transform(filled).drop("features", "label")
     return scored.drop(label_name) if added_label else scored
-
-
-# ---------------------------------------------------------------- evaluation
-
-
-def regression_errors(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
-    """One row: n, mean squared error and its root."""
-    err = F.col(label).cast("double") - F.col(prediction)
-    return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse")).withColumn(
-        "rmse", F.sqrt("mse")
-    )

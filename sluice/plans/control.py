@@ -90,11 +90,6 @@ def plan_run(control: DataFrame, mode: str, run_date: str | None, cap: int = PLA
     return plan_schedule(control, mode, run_date, cap)
 
 
-def batch_folder(batch: Column) -> Column:
-    """Folder of a run batch: 'IL' for 'IL', else the date followed by '_DL'."""
-    return F.when(batch == INITIAL_LOAD, F.lit(INITIAL_LOAD)).otherwise(F.concat(batch, F.lit("_DL")))
-
-
 def table_paths(control: DataFrame, env: str, run_batch: str) -> DataFrame:
     """Source and target lake paths, batch folder and flat name of each control row for a run."""
     env_upper = env.upper()
