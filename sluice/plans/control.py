@@ -183,7 +183,7 @@ def control_semicolon_round_trip(spark: SparkSession, tables_dir: str) -> DataFr
     return read_semicolon(spark, target)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+# ---------------------------------------------------------------- result SQL (DuckDB, views named as tables)
 
 LIST_SCHEMAS_SQL = """
 SELECT schema_name,

@@ -212,7 +212,7 @@ def approx_distinct_documents_per_table(spark: SparkSession, tables_dir: str, rs
     return lake.groupBy("table_path").agg(F.approx_count_distinct("col3", rsd).cast("double").alias("documents_est"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+# ---------------------------------------------------------------- result SQL (DuckDB, views named as tables)
 
 _LAKE_PATH = r"'^staging/([^/]+)/([^/]+)/([^/]+)/([^/]+)/(.+)$'"
 

@@ -583,7 +583,7 @@ def ingest_by_descriptor_policy(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+# ---------------------------------------------------------------- result SQL (DuckDB, views named as tables)
 
 PARSE_BATCH_NAMES_SQL = """
 WITH pairs AS (

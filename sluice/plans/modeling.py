@@ -148,7 +148,7 @@ def train_and_export_purchases(spark: SparkSession, tables_dir: str) -> DataFram
     return train_and_export(_purchases(spark, tables_dir), _requests(spark, tables_dir), target)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+# ---------------------------------------------------------------- result SQL (DuckDB, views named as tables)
 
 KEYED_SPLIT_PURCHASES_SQL = """
 SELECT User_ID, Product_ID, Purchase, bucket, CASE WHEN bucket < 70 THEN 'train' ELSE 'test' END AS part

@@ -447,7 +447,7 @@ def backfill_delta_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_frame(spark, records)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+# ---------------------------------------------------------------- result SQL (DuckDB, views named as tables)
 
 _DATA = "col1, col2, col3, col4, value, col5, id_y, amount, qty, serials, item_text, changed_at"
 _L_DATA = ", ".join(f"l.{c}" for c in _DATA.split(", "))

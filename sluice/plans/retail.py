@@ -216,7 +216,7 @@ def approx_purchase_quantiles_by_age(
     ).select("Age", F.col("q").cast("double").alias("q"), F.col("value").cast("long").alias("value"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+# ---------------------------------------------------------------- result SQL (DuckDB, views named as tables)
 
 PURCHASE_COLUMNS = (
     "User_ID, Product_ID, Gender, Age, Occupation, City_Category, Stay_In_Current_City_Years, "

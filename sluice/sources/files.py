@@ -57,5 +57,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def frame_from_rows(spark: SparkSession, rows: Iterable, schema: StructType | str) -> DataFrame:
-    """A DataFrame from rows held in memory (small reference data, tests); no rows give an empty frame."""
+    """A DataFrame from rows held in memory (small lookup tables, tests); no rows give an empty frame."""
     return spark.createDataFrame(list(rows), schema)

@@ -1,4 +1,4 @@
-"""Regression jobs against exact numerical references and their stated laws."""
+"""Regression jobs against exact numerical solutions and their stated laws."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what DuckDB computes from that SQL."""
+"""Every query with result SQL returns exactly what DuckDB computes from that SQL."""
 
 from __future__ import annotations
 
@@ -59,6 +59,6 @@ CASES = [
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, query, sql, table_set):
+def test_query_matches_result_sql(spark, query, sql, table_set):
     folder = tables_dir(table_set)
     assert_same_rows(query(spark, folder), folder, sql)
