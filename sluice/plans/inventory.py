@@ -131,6 +131,38 @@ def word_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("word").agg(F.sum("one").cast("long").alias("occurrences"))
 
 
+def late_deltas(lake: DataFrame) -> DataFrame:
+    """Per delta folder (``yyyyMMdd_DL``): records, records changed before the batch day, and the worst lag.
+
+    A delta load picks records by their change time; records changed before
+    the batch day arrived late and show how far back a delta must look.
+    """
+    day = F.try_to_timestamp(F.substring("batch", 1, 8), F.lit("yyyyMMdd")).cast("date")
+    deltas = lake.filter(F.col("batch").rlike(r"^[0-9]{8}_DL\z")).select(
+        "table_path", "batch", day.alias("batch_day"), F.to_date("changed_at").alias("changed_day")
+    )
+    late = F.col("changed_day") < F.col("batch_day")
+    return deltas.groupBy("table_path", "batch").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max(F.when(late, F.datediff("batch_day", "changed_day"))).alias("max_lag_days"),
+    )
+
+
+def repeated_records(lake: DataFrame) -> DataFrame:
+    """Per (table, batch folder): records, distinct records and how many are exact repeats.
+
+    Distinct records are counted per folder after a shuffle on all columns;
+    the counts are then summed per folder, so no folder is gathered whole.
+    """
+    per_record = lake.groupBy(*lake.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_record.groupBy("table_path", "batch").agg(
+        F.sum("_copies").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 
@@ -206,6 +238,16 @@ def item_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_counts(word_pairs(read_table(spark, tables_dir, "lake_rows")))
 
 
+def late_delta_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per delta folder that changed before their batch day, and the worst lag in days."""
+    return late_deltas(read_table(spark, tables_dir, "lake_rows"))
+
+
+def repeated_lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly repeated records per table and batch folder."""
+    return repeated_records(read_table(spark, tables_dir, "lake_rows"))
+
+
 def approx_distinct_documents_per_table(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct document numbers per lake table (HyperLogLog++, relative error ``rsd``)."""
     lake = read_table(spark, tables_dir, "lake_rows")
@@ -287,3 +329,24 @@ SELECT word, COUNT(*) AS occurrences
 FROM (SELECT unnest(regexp_split_to_array(item_text, '\\s+')) AS word FROM lake_rows)
 WHERE word <> '' GROUP BY word
 """
+
+LATE_DELTA_RECORDS_SQL = """
+SELECT table_path, batch, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE CAST(changed_at AS DATE) < strptime(substr(batch, 1, 8), '%Y%m%d')::DATE) AS late_rows,
+       CAST(MAX(CASE WHEN CAST(changed_at AS DATE) < strptime(substr(batch, 1, 8), '%Y%m%d')::DATE
+                THEN date_diff('day', CAST(changed_at AS DATE), strptime(substr(batch, 1, 8), '%Y%m%d')::DATE) END)
+            AS INTEGER) AS max_lag_days
+FROM lake_rows WHERE regexp_matches(batch, '^[0-9]{8}_DL$')
+GROUP BY ALL
+"""
+
+REPEATED_LAKE_RECORDS_SQL = """
+SELECT table_path, batch, CAST(SUM(copies) AS BIGINT) AS rows, COUNT(*) AS distinct_rows,
+       CAST(SUM(copies - 1) AS BIGINT) AS repeated_rows
+FROM (
+    SELECT table_path, batch, COUNT(*) AS copies FROM lake_rows
+    GROUP BY table_path, batch, subfolder, col1, col2, col3, col4, value, col5, id_y, amount, qty, serials,
+             item_text, changed_at
+)
+GROUP BY table_path, batch
+"""

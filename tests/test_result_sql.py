@@ -34,6 +34,8 @@ CASES = [
     (inventory.serials_as_text, inventory.SERIALS_AS_TEXT_SQL),
     (inventory.item_word_pairs, inventory.ITEM_WORD_PAIRS_SQL),
     (inventory.item_word_counts, inventory.ITEM_WORD_COUNTS_SQL),
+    (inventory.late_delta_records, inventory.LATE_DELTA_RECORDS_SQL),
+    (inventory.repeated_lake_records, inventory.REPEATED_LAKE_RECORDS_SQL),
     (retail.describe_purchases, retail.DESCRIBE_PURCHASES_SQL),
     (retail.purchases_per_age, retail.PURCHASES_PER_AGE_SQL),
     (retail.max_purchase_per_age, retail.MAX_PURCHASE_PER_AGE_SQL.format(view="purchases")),
