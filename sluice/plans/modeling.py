@@ -113,6 +113,7 @@ def holdout(purchases: DataFrame, seed: int = 42) -> tuple[DataFrame, dict]:
     ).first()
     metrics = {"rmse": metrics_row["rmse"], "train_mean_rmse": metrics_row["mean_rmse"]}
     log.info("holdout metrics: %s", metrics)
+    split.unpersist()
     return scored, metrics
 
 

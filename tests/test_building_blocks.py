@@ -229,3 +229,34 @@ def test_text_literals_compare_by_value(spark):
         2000, 10000
     ]
     assert filter_in_text_list(df, "Purchase", ["abc"]).count() == 0
+
+
+def test_lake_rows_as_text_matches_plain_formatting(spark):
+    from decimal import Decimal
+
+    from sluice.plans.inventory import lake_rows_as_text
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("odd")
+    raw = spark.read.parquet(f"{folder}/lake_rows.parquet").collect()
+
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return str(v).lower()
+        if isinstance(v, float):
+            r = repr(v)
+            if "e" in r:
+                r = format(Decimal(r), "f")
+            return r if "." in r else r + ".0"
+        if isinstance(v, list):
+            return "[" + ", ".join("null" if x is None else str(x) for x in v) + "]"
+        if isinstance(v, dt.datetime):
+            base = v.strftime("%Y-%m-%d %H:%M:%S")
+            return base + ("." + f"{v.microsecond:06d}".rstrip("0") if v.microsecond else "")
+        return str(v)
+
+    expected = sorted((tuple(text(v) for v in row) for row in raw), key=repr)
+    got = sorted((tuple(row) for row in lake_rows_as_text(spark, folder).collect()), key=repr)
+    assert got == expected
