@@ -10,22 +10,24 @@ Two ways to copy:
 * ``copy_all_tables`` applies one strategy to every table of a batch in a
   single distributed job, written partitioned by table and target folder;
 * ``replicate`` runs one control-driven replication: it plans from the control
-  table, then copies each planned table by its own strategy with one read and
-  one write, concurrently across tables, isolating failures per table, and
-  returns one audit record per planned table.
+  table, stages the planned source folders with one scan, then copies each
+  planned table by its own strategy with one read (of its staged partition)
+  and one write, concurrently across tables, isolating failures per table,
+  and returns one audit record per planned table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.operators import copy_strategies as cs
 from sluice.plans.control import plan_delta, plan_run
@@ -123,6 +125,60 @@ class ReplicationState:
     lock: threading.Lock = field(default_factory=threading.Lock)
 
 
+@dataclass
+class StagedSources:
+    """The source folders a run copies, extracted once into a table partitioned by table and folder.
+
+    One scan of the record table (a semi join with the planned folders) feeds
+    every copy of a run; each copy then reads only its own partition folder,
+    named by the hex of the table and folder names so the path is known
+    without listing the others.  The staged table lives in the shared folder,
+    so copies survive executor loss without redoing the extraction, and it is
+    removed when the run ends.
+    """
+
+    spark: SparkSession
+    root: str
+    data_schema: StructType
+    counts: dict
+
+    @staticmethod
+    def _key(text: str) -> str:
+        return text.encode("utf-8").hex().upper()
+
+    @classmethod
+    def stage(cls, lake: DataFrame, pairs: list[tuple[str, str]], root: str) -> "StagedSources":
+        spark = lake.sparkSession
+        data_schema = StructType([f for f in lake.schema.fields if f.name not in ("table_path", "batch")])
+        if not pairs:
+            return cls(spark, root, data_schema, {})
+        wanted = spark.createDataFrame(pairs, "table_path string, batch string")
+        selected = lake.join(wanted, ["table_path", "batch"], "left_semi").select(
+            *[f.name for f in data_schema.fields], F.hex("table_path").alias("t"), F.hex("batch").alias("b")
+        )
+        selected.hint("rebalance", "t", "b").write.mode("overwrite").partitionBy("t", "b").parquet(root)
+        staged = spark.read.schema(StructType(data_schema.fields + [
+            StructField("t", StringType()), StructField("b", StringType())
+        ])).parquet(root)
+        by_key = {(r["t"], r["b"]): r["count"] for r in staged.groupBy("t", "b").count().collect()}
+        counts = {(t, b): by_key.get((cls._key(t), cls._key(b)), 0) for t, b in pairs}
+        return cls(spark, root, data_schema, counts)
+
+    def rows(self, table: str, folder: str) -> DataFrame:
+        """The staged records of one table's batch folder, read from that partition folder alone."""
+        path = f"{self.root}/t={self._key(table)}/b={self._key(folder)}"
+        data = self.spark.read.schema(self.data_schema).parquet(path)
+        return data.withColumn("table_path", F.lit(table)).withColumn("batch", F.lit(folder))
+
+    def remove(self) -> None:
+        """Delete the staged table, which this run made."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)
+
+
 def _audit_row(run_id, plan_row, result, reason, rows, target_folder, source_folder, now):
     return (
         run_id,
@@ -139,19 +195,12 @@ def _audit_row(run_id, plan_row, result, reason, rows, target_folder, source_fol
     )
 
 
-def _available(lake: DataFrame, partners: DataFrame, pairs: list[tuple[str, str]], folders: list[str]):
-    """Row counts per planned (table, folder) and partner rows per folder, in two small aggregates."""
-    spark = lake.sparkSession
-    if not pairs:
-        return {}, {}
-    wanted = spark.createDataFrame(pairs, "table_path string, batch string")
-    counts = lake.join(wanted, ["table_path", "batch"], "left_semi").groupBy("table_path", "batch").count()
-    table_counts = {(r["table_path"], r["batch"]): r["count"] for r in counts.collect()}
-    partner_counts = {
-        r["batch"]: r["count"]
-        for r in partners.filter(F.col("batch").isin(folders)).groupBy("batch").count().collect()
-    }
-    return table_counts, partner_counts
+def _partner_counts(partners: DataFrame, folders: list[str]) -> dict:
+    """Partner rows per batch folder, for the folders a run reads."""
+    if not folders:
+        return {}
+    rows = partners.filter(F.col("batch").isin(folders)).groupBy("batch").count().collect()
+    return {r["batch"]: r["count"] for r in rows}
 
 
 def _planned_rows(plan: DataFrame) -> list:
@@ -183,18 +232,26 @@ def replicate(
     targets are written concurrently.
     """
     planned = _planned_rows(plan_run(control, mode, run_date))
-    availability = _availability(lake, partners, planned)
-    return _execute_run(
-        lake, master, partners, run_id, planned, availability, lake_root, region, state or ReplicationState(),
-        max_workers,
+    sources, availability = _stage(lake, partners, planned, lake_root)
+    try:
+        return _execute_run(
+            sources, master, partners, run_id, planned, availability, lake_root, region,
+            state or ReplicationState(), max_workers,
+        )
+    finally:
+        sources.remove()
+
+
+def _planned_pairs(planned: list) -> list[tuple[str, str]]:
+    return sorted(
+        {(r["table"], folder_of(r["batch"])) for r in planned if r["table"] is not None and r["batch"] is not None}
     )
 
 
-def _availability(lake: DataFrame, partners: DataFrame, planned: list):
-    pairs = sorted(
-        {(r["table"], folder_of(r["batch"])) for r in planned if r["table"] is not None and r["batch"] is not None}
-    )
-    return _available(lake, partners, pairs, sorted({f for _, f in pairs}))
+def _stage(lake: DataFrame, partners: DataFrame, planned: list, lake_root: str):
+    pairs = _planned_pairs(planned)
+    sources = StagedSources.stage(lake, pairs, f"{lake_root}/_staging/{uuid.uuid4().hex}")
+    return sources, (sources.counts, _partner_counts(partners, sorted({f for _, f in pairs})))
 
 
 def _classify(run_id, planned, availability, now):
@@ -228,14 +285,14 @@ def _classify(run_id, planned, availability, now):
     return records, tasks
 
 
-def _run_copies(lake, master, partners, tasks, lake_root, region, state, max_workers) -> list[tuple]:
+def _run_copies(sources, master, partners, tasks, lake_root, region, state, max_workers) -> list[tuple]:
     """Run the copies: in the given order within each target folder, different targets side by side."""
 
     def run_target(items: list) -> list[tuple]:
         out = []
         for run_id, r, folder, target, now in items:
             try:
-                rows = _copy_one(lake, master, partners, r, folder, target, lake_root, region, state)
+                rows = _copy_one(sources, master, partners, r, folder, target, lake_root, region, state)
                 out.append(_audit_row(run_id, r, "ok", None, rows, target, folder, now))
             except Exception as exc:  # one table's failure must not stop the run
                 out.append(_audit_row(run_id, r, "failed", str(exc).splitlines()[0][:500], None, target, folder, now))
@@ -249,15 +306,15 @@ def _run_copies(lake, master, partners, tasks, lake_root, region, state, max_wor
     return results
 
 
-def _execute_run(lake, master, partners, run_id, planned, availability, lake_root, region, state, max_workers):
+def _execute_run(sources, master, partners, run_id, planned, availability, lake_root, region, state, max_workers):
     now = dt.datetime.now().replace(microsecond=0)
     records, tasks = _classify(run_id, planned, availability, now)
-    for rec in _run_copies(lake, master, partners, tasks, lake_root, region, state, max_workers):
+    for rec in _run_copies(sources, master, partners, tasks, lake_root, region, state, max_workers):
         records[rec[1]] = rec
     return [records[k] for k in sorted(records)]
 
 
-def _copy_one(lake, master, partners, plan_row, folder, target, lake_root, region, state) -> int:
+def _copy_one(sources, master, partners, plan_row, folder, target, lake_root, region, state) -> int:
     table = plan_row["table"]
     strategy = plan_row["strategy"]
     path = f"{lake_root}/{table}/{target}"
@@ -266,8 +323,9 @@ def _copy_one(lake, master, partners, plan_row, folder, target, lake_root, regio
         previous = state.written.get(path)
     if previous is not None and previous[0] == key:
         return previous[1]
-    source = lake.filter((F.col("table_path") == table) & (F.col("batch") == folder))
-    rows = cs.copy_rows(strategy, source, master, partners, folder, region).select(*data_columns(lake))
+    source = sources.rows(table, folder)
+    data_cols = [f.name for f in sources.data_schema.fields if f.name not in LOCATION_COLUMNS]
+    rows = cs.copy_rows(strategy, source, master, partners, folder, region).select(*data_cols)
     observation = Observation(f"copy_{abs(hash((path, plan_row['ctl_id'])))}")
     observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("overwrite").option("maxRecordsPerFile", DEFAULT_MAX_ROWS).parquet(path)
@@ -315,13 +373,13 @@ def backfill(
     last day's rows.  Runs read only the source tables, never each other's
     targets, so date order matters per target folder alone: each target's
     writes happen in (day, registration) order, while different targets
-    proceed side by side.  The plans of all days come from one job and source
-    availability from one aggregate.
+    proceed side by side.  The plans of all days come from one job, and the
+    source folders of all days are staged by one scan.
     """
     dates = days(first, last)
     state = ReplicationState()
     planned = _planned_rows(plan_delta(control, dates))
-    availability = _availability(lake, partners, planned)
+    sources, availability = _stage(lake, partners, planned, lake_root)
     by_day: dict[str, list] = defaultdict(list)
     for r in planned:
         by_day[r["run_date"]].append(r)
@@ -333,8 +391,11 @@ def backfill(
         records.update({(day, k): v for k, v in day_records.items()})
         for target, items in day_tasks.items():
             tasks[target] += items
-    for rec in _run_copies(lake, master, partners, tasks, lake_root, region, state, max_workers):
-        records[(rec[0], rec[1])] = rec
+    try:
+        for rec in _run_copies(sources, master, partners, tasks, lake_root, region, state, max_workers):
+            records[(rec[0], rec[1])] = rec
+    finally:
+        sources.remove()
     return [records[k] for k in sorted(records)]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ def test_replication_audit(spark, tables, tmp_path):
         assert written.columns == rp.data_columns(lake)
     summary = rp.audit_summary(audit).first()
     assert summary["processed"] == summary["ok"] + summary["missing"] + summary["skipped"] + summary["failed"]
+    staging = os.path.join(root, "_staging")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
     again = rp.replicate(control, lake, master, partners, "r2", "DL", "20240115", root)
     assert [(r[1], r[7], r[9]) for r in again] == [(r[1], r[7], r[9]) for r in records]
     for r in ok:
