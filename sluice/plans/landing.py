@@ -305,8 +305,8 @@ def schema_ddl(names: Column, types: Column) -> Column:
     return F.array_join(F.zip_with(names, types, lambda n, t: F.concat(n, F.lit(" "), t)), ", ")
 
 
-def write_described(checked: DataFrame, descriptors: DataFrame, profile: str, staging_root: str) -> list[str]:
-    """Write every described batch as Parquet typed by its descriptor: one job per table.
+def described_write_jobs(checked: DataFrame, descriptors: DataFrame, profile: str, staging_root: str) -> list:
+    """One write per described table, typed by its descriptor, ready to run.
 
     Batches land in ``<staging_root>/<table>/server=../load_type=../batch_name=..``;
     dynamic partition overwrite replaces exactly the batches written.
@@ -318,13 +318,19 @@ def write_described(checked: DataFrame, descriptors: DataFrame, profile: str, st
         .select("table_name", "d_names", types_col)
         .collect()
     )
-    jobs = []
-    for row in tables:
-        frame = _typed_frame(checked.filter(F.col("table_name") == row["table_name"]), row["d_names"], row[types_col])
-        target = f"{staging_root}/{row['table_name']}"
-        jobs.append((frame, target))
-    run_concurrently([lambda f=f, t=t: write_partitions(f, t, ["server", "load_type", "batch_name"]) for f, t in jobs])
-    return [t for _, t in jobs]
+
+    def job(table: str, names: list, types: list):
+        frame = _typed_frame(checked.filter(F.col("table_name") == table), names, types)
+        write_partitions(frame, f"{staging_root}/{table}", ["server", "load_type", "batch_name"])
+
+    return [
+        lambda r=row: job(r["table_name"], r["d_names"], r[types_col]) for row in tables
+    ]
+
+
+def write_described(checked: DataFrame, descriptors: DataFrame, profile: str, staging_root: str) -> None:
+    """Write every described batch as Parquet typed by its descriptor, tables side by side."""
+    run_concurrently(described_write_jobs(checked, descriptors, profile, staging_root))
 
 
 # ---------------------------------------------------------------- inference
@@ -366,8 +372,13 @@ def infer_batch_schemas(prepared: DataFrame, files: DataFrame, loaded_files: Dat
     )
 
 
-def write_inferred(prepared: DataFrame, loaded_files: DataFrame, schemas: DataFrame, staging_root: str) -> None:
-    """Write batches loaded by inference: one job per distinct (table, schema)."""
+def inferred_write_jobs(
+    prepared: DataFrame, loaded_files: DataFrame, schemas: DataFrame, staging_root: str
+) -> tuple[list, DataFrame]:
+    """One write per distinct (table, schema) of the batches loaded by inference, ready to run.
+
+    Returns the jobs and the persisted data lines they read, to release afterwards.
+    """
     rows = schemas.select(
         *BATCH_KEYS, "names", "types", parse_batch_name(F.col("batch_name"))["table_name"].alias("table_name")
     ).collect()
@@ -375,13 +386,25 @@ def write_inferred(prepared: DataFrame, loaded_files: DataFrame, schemas: DataFr
     for r in rows:
         groups[(r["table_name"], tuple(r["names"]), tuple(r["types"]))].append(r["batch_name"])
     data = prepared.filter("is_data").join(loaded_files, FILE_KEYS, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    jobs = []
-    for (table, names, types), batch_names in sorted(groups.items(), key=lambda kv: str(kv[0])):
+
+    def job(table: str, names: tuple, types: tuple, batch_names: list):
         frame = _typed_frame(data.filter(F.col("batch_name").isin(batch_names)), list(names), list(types))
-        jobs.append((frame, f"{staging_root}/{table}"))
+        write_partitions(frame, f"{staging_root}/{table}", ["server", "load_type", "batch_name"])
+
     # Groups write disjoint batch partitions; dynamic overwrite commits each job
     # through its own staging folder, so groups of one table may run together.
-    run_concurrently([lambda f=f, t=t: write_partitions(f, t, ["server", "load_type", "batch_name"]) for f, t in jobs])
+    # Each job builds its own DataFrame, so plan analysis also runs side by side.
+    jobs = [
+        lambda k=key, b=batch_names: job(k[0], k[1], k[2], b)
+        for key, batch_names in sorted(groups.items(), key=lambda kv: str(kv[0]))
+    ]
+    return jobs, data
+
+
+def write_inferred(prepared: DataFrame, loaded_files: DataFrame, schemas: DataFrame, staging_root: str) -> None:
+    """Write batches loaded by inference: one job per distinct (table, schema), side by side."""
+    jobs, data = inferred_write_jobs(prepared, loaded_files, schemas, staging_root)
+    run_concurrently(jobs)
     data.unpersist()
 
 
@@ -479,11 +502,15 @@ def ingest_by_policy(
     checked = checked_lines(
         inputs.prepared, inputs.files, inputs.descriptors, "text", skip_mismatched=True
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    write_described(checked, inputs.descriptors, "text", staging_root)
-    write_partitions(quarantine_rows(checked), quarantine_root, ["batch_name"])
     inferred_files = materialize(inferred_files)
     schemas = materialize(infer_batch_schemas(inputs.prepared, inputs.files, inferred_files))
-    write_inferred(inputs.prepared, inferred_files, schemas, staging_root)
+    inferred_jobs, inferred_data = inferred_write_jobs(inputs.prepared, inferred_files, schemas, staging_root)
+    run_concurrently(
+        described_write_jobs(checked, inputs.descriptors, "text", staging_root)
+        + [lambda: write_partitions(quarantine_rows(checked), quarantine_root, ["batch_name"])]
+        + inferred_jobs
+    )
+    inferred_data.unpersist()
 
     rejected = checked.groupBy("batch_name").agg(F.count_if("rejected").alias("rejected"))
     per_batch = files.groupBy(*BATCH_KEYS, "table_name").agg(
