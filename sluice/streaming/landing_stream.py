@@ -4,9 +4,10 @@ Landing lines arrive as Parquet files in a folder, each file holding whole
 landing files' lines (``server, batch_name, file_name, line_no, line``).  Each
 micro-batch
 
-1. stores its lines under ``received/batch_name=../epoch=../`` with dynamic
-   partition overwrite, so a micro-batch replayed after a failure rewrites the
-   same partitions instead of appending them again;
+1. stores its lines under ``received/key=<hex of batch_name>/epoch=../`` with
+   dynamic partition overwrite, so a micro-batch replayed after a failure
+   rewrites the same partitions instead of appending them again, and a batch's
+   lines are read back from its own folder without listing the others;
 2. re-lands only the batches it touched, from all their lines received so far,
    exactly as the batch ingestion does (staging Parquet and quarantine per
    batch, both overwritten per batch);
@@ -28,18 +29,24 @@ from sluice.sinks.parquet import write_partitions
 LINE_SCHEMA = "server string, batch_name string, file_name string, line_no bigint, line string"
 
 
+def batch_key(batch_name: str) -> str:
+    """Folder key of a batch: the hex of its name, safe in any path."""
+    return batch_name.encode("utf-8").hex().upper()
+
+
 def _process(
     spark: SparkSession, lines: DataFrame, epoch_id: int, descriptors: DataFrame, server_envs: DataFrame, root: str
 ) -> None:
     received = f"{root}/received"
-    tagged = lines.withColumn("epoch", F.lit(epoch_id).cast("long"))
-    write_partitions(tagged, received, ["batch_name", "epoch"])
+    tagged = lines.withColumn("key", F.hex("batch_name")).withColumn("epoch", F.lit(epoch_id).cast("long"))
+    write_partitions(tagged, received, ["key", "epoch"])
     touched = [r["batch_name"] for r in lines.select("batch_name").distinct().collect()]
     if not touched:
         return
-    so_far = spark.read.schema(LINE_SCHEMA + ", epoch bigint").parquet(received).filter(
-        F.col("batch_name").isin(touched)
-    ).drop("epoch")
+    folders = [f"{received}/key={batch_key(b)}" for b in touched]
+    so_far = spark.read.schema(LINE_SCHEMA).option("basePath", received).parquet(*folders).select(
+        *[c.split(" ")[0] for c in LINE_SCHEMA.split(", ")]
+    )
     inputs = LandingInputs.build(so_far, descriptors)
     report = ingest_by_policy(inputs, server_envs, f"{root}/staging", f"{root}/quarantine")
     write_partitions(report.withColumn("_batch", F.col("batch_name")), f"{root}/report", ["_batch"])

@@ -36,7 +36,7 @@ def test_landing_stream_matches_batch_after_restart(spark, tmp_path):
     )
     assert normalised(streamed.select(batch.columns).collect()) == normalised(batch.collect())
     assert normalised(again.select(batch.columns).collect()) == normalised(batch.collect())
-    received = spark.read.parquet(f"{out}/received").drop("epoch")
+    received = spark.read.parquet(f"{out}/received").drop("epoch", "key")
     assert received.count() == lines.count()
     assert received.exceptAll(lines.select(received.columns)).count() == 0
 
