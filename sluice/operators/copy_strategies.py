@@ -42,10 +42,21 @@ class Region:
 DEFAULT_REGION = Region()
 
 
-def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
-    """Each row repeated ``count_col`` times, then that column dropped."""
-    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col(count_col).cast("int")))).drop(
-        "_copy", count_col
+REPEAT_CHUNK = 4096
+
+
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row repeated ``count_col`` times (a count of at least 1), then that column dropped.
+
+    Copies are generated in two levels, chunks of at most ``chunk`` copies, so
+    a key matched millions of times never builds an array of that length.
+    """
+    n = F.col(count_col).cast("long")
+    last_chunk = F.greatest(F.ceil(n / chunk).cast("long") - 1, F.lit(0).cast("long"))
+    chunked = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
+    return chunked.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).drop(
+        "_chunk", "_copy", count_col
     )
 
 

@@ -260,3 +260,10 @@ def test_lake_rows_as_text_matches_plain_formatting(spark):
     expected = sorted((tuple(text(v) for v in row) for row in raw), key=repr)
     got = sorted((tuple(row) for row in lake_rows_as_text(spark, folder).collect()), key=repr)
     assert got == expected
+
+
+def test_repeat_rows_in_chunks(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 5), ("c", 10)], "k string, n long")
+    out = cs.repeat_rows(df, "n", chunk=3)
+    assert out.columns == ["k"]
+    assert sorted(r["k"] for r in out.collect()) == ["a"] + ["b"] * 5 + ["c"] * 10
