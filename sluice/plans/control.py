@@ -144,7 +144,9 @@ def _control(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "control")
 
 
-def derive_table_paths(spark: SparkSession, tables_dir: str, env: str = DEFAULT_ENV, run_batch: str = DEFAULT_RUN_DATE) -> DataFrame:
+def derive_table_paths(
+    spark: SparkSession, tables_dir: str, env: str = DEFAULT_ENV, run_batch: str = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Lake paths of every control row for a run in ``env`` of batch ``run_batch``."""
     return table_paths(_control(spark, tables_dir), env, run_batch)
 

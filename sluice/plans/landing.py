@@ -546,7 +546,9 @@ def ingest_by_policy(
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> LandingInputs:
-    return LandingInputs.build(read_table(spark, tables_dir, "landing_lines"), read_table(spark, tables_dir, "descriptors"))
+    return LandingInputs.build(
+        read_table(spark, tables_dir, "landing_lines"), read_table(spark, tables_dir, "descriptors")
+    )
 
 
 def parse_batch_names(spark: SparkSession, tables_dir: str) -> DataFrame:

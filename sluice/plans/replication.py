@@ -269,7 +269,9 @@ def _classify(run_id, planned, availability, now):
             continue
         target = cs.target_folder(strategy, folder) if folder else None
         if r["table"] is None or folder is None:
-            records[r["ctl_id"]] = _audit_row(run_id, r, "failed", "table or batch undefined", None, target, folder, now)
+            records[r["ctl_id"]] = _audit_row(
+                run_id, r, "failed", "table or batch undefined", None, target, folder, now
+            )
             continue
         if table_counts.get((r["table"], folder), 0) == 0:
             records[r["ctl_id"]] = _audit_row(
@@ -515,7 +517,9 @@ _L_DATA = ", ".join(f"l.{c}" for c in _DATA.split(", "))
 
 SCAN_LAKE_BATCH_SQL = "SELECT * FROM lake_rows WHERE batch = 'IL'"
 
-COPY_FULL_LOAD_SQL = f"SELECT table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_DATA} FROM lake_rows WHERE batch = 'IL'"
+COPY_FULL_LOAD_SQL = (
+    f"SELECT table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_DATA} FROM lake_rows WHERE batch = 'IL'"
+)
 
 COPY_FILTERED_COMPANY_SQL = COPY_FULL_LOAD_SQL + " AND col1 IN ('ABC')"
 

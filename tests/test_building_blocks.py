@@ -84,7 +84,9 @@ def test_descriptor_text(spark):
 )
 def test_value_parsing(spark, text, type_name, value, fails):
     df = spark.createDataFrame([(text,)], "v string")
-    row = df.select(parse_value(F.col("v"), type_name).alias("x"), parse_fails(F.col("v"), type_name).alias("f")).first()
+    row = df.select(
+        parse_value(F.col("v"), type_name).alias("x"), parse_fails(F.col("v"), type_name).alias("f")
+    ).first()
     assert row["x"] == value
     assert row["f"] is fails
 

@@ -27,7 +27,8 @@ def test_distinct_documents_per_table(spark, table_set):
     exact = dict(duckdb.sql(
         f"SELECT table_path, COUNT(DISTINCT col3) FROM read_parquet('{folder}/lake_rows.parquet') GROUP BY 1"
     ).fetchall())
-    got = {r["table_path"]: r["documents_est"] for r in inventory.approx_distinct_documents_per_table(spark, folder).collect()}
+    estimates = inventory.approx_distinct_documents_per_table(spark, folder).collect()
+    got = {r["table_path"]: r["documents_est"] for r in estimates}
     assert got.keys() == exact.keys()
     for table, n in exact.items():
         assert abs(got[table] - n) <= 0.05 * n
