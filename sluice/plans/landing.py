@@ -144,13 +144,17 @@ def prepare_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("width", F.size("fields"))
 
 
-def file_report(prepared: DataFrame, batches: DataFrame, descriptors: DataFrame) -> DataFrame:
+def file_report(
+    prepared: DataFrame, batches: DataFrame, descriptors: DataFrame, listed: DataFrame | None = None
+) -> DataFrame:
     """Header and width check of every landing file against its table's descriptor.
 
     Widths are first counted per (file, width), which pre-aggregates the lines
     before the shuffle with fixed-width buffers (hash aggregation, no sort); the
     second aggregate sees only a handful of rows per file.  Headers come from a
-    plain filter on line 1 rather than a string aggregate.
+    plain filter on line 1 rather than a string aggregate.  ``listed`` (a
+    listing of the landing files) adds files that have no lines, such as
+    hidden files a file scan never reads, with no header and no data lines.
     """
     per_width = prepared.groupBy(*FILE_KEYS, "width").agg(F.count_if("is_data").alias("n"))
     widths = per_width.groupBy(*FILE_KEYS).agg(
@@ -172,7 +176,18 @@ def file_report(prepared: DataFrame, batches: DataFrame, descriptors: DataFrame)
         F.lit(0).cast("long"),
         lambda acc, w: acc + w["n"],
     )
-    files = files.withColumn("bad_width", (F.col("data_lines") - same_width).cast("long"))
+    files = files.withColumn("bad_width", (F.col("data_lines") - same_width).cast("long")).drop("widths")
+    if listed is not None:
+        unread = listed.select(*FILE_KEYS).distinct().join(files.select(*FILE_KEYS), FILE_KEYS, "left_anti")
+        files = files.unionByName(
+            unread.select(
+                *FILE_KEYS,
+                F.lit(None).cast("string").alias("header"),
+                F.lit(None).cast("int").alias("header_fields"),
+                F.lit(0).cast("long").alias("data_lines"),
+                F.lit(0).cast("long").alias("bad_width"),
+            )
+        )
     named = files.join(batches.select(*BATCH_KEYS, "valid", "table_name"), BATCH_KEYS, "left")
     with_desc = named.join(
         descriptors.select("d_table", "d_names"), F.col("table_name") == F.col("d_table"), "left"
@@ -425,11 +440,15 @@ class LandingInputs:
     files: DataFrame
 
     @classmethod
-    def build(cls, lines: DataFrame, descriptors: DataFrame) -> "LandingInputs":
+    def build(cls, lines: DataFrame, descriptors: DataFrame, listed: DataFrame | None = None) -> "LandingInputs":
+        """Prepare ``lines``; ``listed`` optionally lists the landing files, hidden ones included."""
         prepared = prepare_lines(lines)
-        batches = materialize(parse_batches(lines))
+        names = lines.select(*BATCH_KEYS)
+        if listed is not None:
+            names = names.unionByName(listed.select(*BATCH_KEYS))
+        batches = materialize(parse_batches(names))
         table_desc = materialize(table_descriptors(descriptors))
-        files = materialize(file_report(prepared, batches, table_desc))
+        files = materialize(file_report(prepared, batches, table_desc, listed))
         return cls(prepared, batches, table_desc, files)
 
 

@@ -93,3 +93,30 @@ def test_sql_over_views(spark):
     out = sql_over(spark, "SELECT k, MAX(v) AS m FROM t GROUP BY k", t=frame)
     assert normalised(out.collect()) == normalised([("a", 5), (None, 1)])
     assert out.filter(F.col("k").isNull()).count() == 1
+
+
+def test_listing_counts_hidden_files(spark, tmp_path):
+    from sluice.sources.landing import list_landing_files
+
+    root = tmp_path / "landing"
+    # Made-up landing files: one batch with a visible and a hidden file, one with a hidden file only.
+    _write(str(root / "QVA_100" / "20240105-080436-DL-GLLINE-p1" / "data_000.tsv"), "DOCNO\tPRICE\n0001\t1.5\n")
+    _write(str(root / "QVA_100" / "20240105-080436-DL-GLLINE-p1" / "_data_001.tsv"), "DOCNO\tPRICE\n9\t9\n")
+    _write(str(root / "QVA_100" / "20240106-080436-DL-GLLINE-p2" / ".data_000.tsv"), "DOCNO\tPRICE\n9\t9\n")
+    listed = list_landing_files(spark, str(root))
+    assert sorted(r["file_name"] for r in listed.collect()) == [".data_000.tsv", "_data_001.tsv", "data_000.tsv"]
+    lines = read_landing_files(spark, str(root))
+    descriptors = spark.createDataFrame(
+        [("GLLINE", '[{"N":"DOCNO","T":"N"},{"N":"PRICE","T":"P"}]', None)],
+        "table_name string, descriptor string, updated_at timestamp",
+    )
+    envs = spark.createDataFrame([("QVA_100", "qual", "landing")], "server string, env string, zone string")
+    inputs = landing.LandingInputs.build(lines, descriptors, listed)
+    report = landing.ingest_by_policy(inputs, envs, str(tmp_path / "staging"), str(tmp_path / "quarantine"))
+    got = sorted((r["batch_name"], r["files_loaded"], r["hidden_files"], r["rows"], r["status"]) for r in report.collect())
+    assert got == [
+        ("20240105-080436-DL-GLLINE-p1", 1, 1, 1, "ok"),
+        ("20240106-080436-DL-GLLINE-p2", 0, 1, 0, "failed"),
+    ]
+    staged = spark.read.parquet(str(tmp_path / "staging" / "GLLINE"))
+    assert [(r["DOCNO"], r["PRICE"]) for r in staged.collect()] == [("0001", 1.5)]
