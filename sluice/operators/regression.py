@@ -54,6 +54,26 @@ def keyed_split(df: DataFrame, key: Column, train_share: int = TRAIN_SHARE) -> D
     )
 
 
+def split_train_test(
+    df: DataFrame, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42, key: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Disjoint train and test parts covering every row.
+
+    With ``key`` the split is the keyed one (stable under repartitioning, the
+    train share rounded to whole percent buckets); without it, a seeded
+    ``randomSplit``, which is only reproducible for the same partitioning.
+    """
+    if key is not None:
+        share = round(100 * weights[0] / (weights[0] + weights[1]))
+        split = keyed_split(df, key, share)
+        return (
+            split.filter(F.col("part") == "train").drop("bucket", "part"),
+            split.filter(F.col("part") == "test").drop("bucket", "part"),
+        )
+    train, test = df.randomSplit(list(weights), seed)
+    return train, test
+
+
 # ---------------------------------------------------------------- formula features
 
 

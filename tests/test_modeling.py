@@ -155,3 +155,14 @@ def test_train_and_export_scores_every_request(spark, tmp_path):
     assert sorted(r[0] for r in exported.select("Product_ID").distinct().collect() if r[0] is not None) == sorted(
         r[0] for r in requests.select("Product_ID").distinct().collect() if r[0] is not None
     )
+
+
+@pytest.mark.parametrize("keyed", [True, False])
+def test_split_parts_are_disjoint_and_complete(spark, keyed):
+    df = spark.range(0, 5000).withColumn("k", F.col("id").cast("string"))
+    train, test = rg.split_train_test(df, (0.7, 0.3), 7, F.col("k") if keyed else None)
+    ids_train = {r["id"] for r in train.collect()}
+    ids_test = {r["id"] for r in test.collect()}
+    assert not ids_train & ids_test
+    assert len(ids_train) + len(ids_test) == 5000
+    assert 0.65 < len(ids_train) / 5000 < 0.75
