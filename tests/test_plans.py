@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import copy_strategies as cs
-from sluice.plans import control, inventory, modeling, replication, retail
+from sluice.plans import control, inventory, landing, modeling, replication, retail
 from tests.conftest import tables_dir
 
 LAZY_QUERIES = [
+    landing.parse_batch_names, landing.route_batches, landing.parse_descriptors, landing.landing_header_check,
+    landing.quarantine_landing_rows, inventory.late_delta_records, inventory.repeated_lake_records,
     control.plan_delta_load, control.list_schemas, control.first_control_rows, control.derive_table_paths,
     replication.scan_lake_batch, inventory.list_batches, inventory.lake_folder_sizes, inventory.item_word_counts,
     inventory.unpack_serials, inventory.lake_rows_as_text, retail.products_only_in_requests,
