@@ -36,6 +36,17 @@ def test_landing_stream_matches_batch_after_restart(spark, tmp_path):
     )
     assert normalised(streamed.select(batch.columns).collect()) == normalised(batch.collect())
     assert normalised(again.select(batch.columns).collect()) == normalised(batch.collect())
+    # Each batch is its own typed table (inferred batches of one table may differ), so compare per batch.
+    for r in batch.filter("status = 'ok'").collect():
+        load_type = r["batch_name"].rstrip("-").split("-")[2]
+        folder = f"{r['table_name']}/server={r['server']}/load_type={load_type}/batch_name={r['batch_name']}"
+        streamed_rows = spark.read.parquet(f"{out}/staging/{folder}")
+        batch_rows = spark.read.parquet(str(tmp_path / "b_staging" / folder))
+        assert streamed_rows.schema == batch_rows.schema
+        assert normalised(streamed_rows.collect()) == normalised(batch_rows.collect())
+    streamed_q = spark.read.parquet(f"{out}/quarantine")
+    batch_q = spark.read.parquet(str(tmp_path / "b_quarantine"))
+    assert normalised(streamed_q.select(batch_q.columns).collect()) == normalised(batch_q.collect())
     received = spark.read.parquet(f"{out}/received").drop("epoch", "key")
     assert received.count() == lines.count()
     assert received.exceptAll(lines.select(received.columns)).count() == 0
