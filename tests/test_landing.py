@@ -233,3 +233,46 @@ def test_policy_rerun_overwrites(spark):
     ours = [r["batch_name"] for r in first if r["table_name"] == "MATDOC" and r["status"] == "ok"]
     loaded = sum(r["rows"] for r in first if r["batch_name"] in ours)
     assert staged.filter(staged["batch_name"].isin(ours)).count() == loaded
+
+
+def _text_value(v, t):
+    if v is None or v == "":
+        return None
+    if not parses(v, t):
+        return None
+    if t == "int":
+        return int(v)
+    if t == "double":
+        return float(v)
+    return v
+
+
+def test_policy_staged_values(spark, landing_case, tmp_path):
+    folder, lines, descs = landing_case
+    desc = descriptors(descs)
+    report = header_report(lines, descs)
+    inputs = landing.LandingInputs.build(
+        spark.read.parquet(f"{folder}/landing_lines.parquet"), spark.read.parquet(f"{folder}/descriptors.parquet")
+    )
+    out = landing.ingest_by_policy(
+        inputs, spark.read.parquet(f"{folder}/server_envs.parquet"), str(tmp_path / "st"), str(tmp_path / "q")
+    ).filter("status = 'ok' AND policy = 'descriptor'").collect()
+    expected = defaultdict(list)
+    for (server, batch, name), content in files_of(lines).items():
+        status = report[(batch, name)][7]
+        if status != "ok":
+            continue
+        table = report[(batch, name)][3]
+        types = [TEXT.get(code, "string") for _, code in desc[table]]
+        for no, text in content.items():
+            if no == 1 or text == "":
+                continue
+            fields = text.split("\t")
+            fields = (fields + [None] * len(types))[: len(types)]
+            expected[batch].append(tuple(_text_value(v, t) for v, t in zip(fields, types)))
+    assert out
+    for r in out:
+        load_type = r["batch_name"].rstrip("-").split("-")[2]
+        path = tmp_path / "st" / r["table_name"] / f"server={r['server']}" / f"load_type={load_type}"
+        staged = spark.read.parquet(str(path / f"batch_name={r['batch_name']}"))
+        assert normalised(staged.collect()) == normalised(expected[r["batch_name"]])
