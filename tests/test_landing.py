@@ -276,3 +276,38 @@ def test_policy_staged_values(spark, landing_case, tmp_path):
         path = tmp_path / "st" / r["table_name"] / f"server={r['server']}" / f"load_type={load_type}"
         staged = spark.read.parquet(str(path / f"batch_name={r['batch_name']}"))
         assert normalised(staged.collect()) == normalised(expected[r["batch_name"]])
+
+
+def test_inferred_staged_values(spark, landing_case, tmp_path):
+    folder, lines, descs = landing_case
+    inputs = landing.LandingInputs.build(
+        spark.read.parquet(f"{folder}/landing_lines.parquet"), spark.read.parquet(f"{folder}/descriptors.parquet")
+    )
+    report = landing.load_inferred(inputs, str(tmp_path / "st")).collect()
+    per_batch = defaultdict(list)
+    for (server, batch, name), content in files_of(lines).items():
+        if parse_name(batch)[0] and not name.startswith(("_", ".")):
+            per_batch[batch].append((name, content))
+    checked = 0
+    for r in report:
+        types = [pair.rsplit(" ", 1)[1] for pair in r["schema_ddl"].split(", ")]
+        files = sorted(per_batch[r["batch_name"]])
+        data = [t.split("\t") for _, c in files for no, t in c.items() if no > 1 and t != ""]
+        expected = []
+        for fields in data:
+            fields = (fields + [None] * len(types))[: len(types)]
+            expected.append(tuple(
+                None if v in (None, "") else (int(v) if t in ("int", "bigint") else float(v) if t == "double" else v)
+                for v, t in zip(fields, types)
+            ))
+        table = r["batch_name"].rstrip("-").split("-")[3]
+        load_type = r["batch_name"].rstrip("-").split("-")[2]
+        path = tmp_path / "st" / table / f"server={r['server']}" / f"load_type={load_type}"
+        path = path / f"batch_name={r['batch_name']}"
+        if not expected:
+            continue
+        staged = spark.read.parquet(str(path))
+        assert [f.dataType.simpleString() for f in staged.schema.fields] == types
+        assert normalised(staged.collect()) == normalised(expected)
+        checked += 1
+    assert checked > 0
