@@ -201,6 +201,25 @@ def approx_distinct_products_per_age(spark: SparkSession, tables_dir: str, rsd:
     )
 
 
+SEGMENT_KEYS = ("Age", "Gender", "City_Category")
+
+
+def purchase_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per age band, gender and city category: lines, distinct buyers, mean, min and max purchase.
+
+    One aggregate with map-side partial results; a segment holding a large
+    share of the lines only makes its partial aggregates bigger, never a
+    single task's input.
+    """
+    return _purchases(spark, tables_dir).groupBy(*SEGMENT_KEYS).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("User_ID").alias("buyers"),
+        F.avg("Purchase").alias("mean_purchase"),
+        F.min("Purchase").alias("min_purchase"),
+        F.max("Purchase").alias("max_purchase"),
+    )
+
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -317,3 +336,9 @@ SELECT CAST(User_ID AS INTEGER) AS User_ID, Product_ID, Gender, Age, Occupation,
        Product_Category_3, CAST(Purchase AS INTEGER) AS Purchase
 FROM purchases
 """
+
+PURCHASE_SEGMENT_SUMMARY_SQL = """
+SELECT Age, Gender, City_Category, COUNT(*) AS lines, COUNT(DISTINCT User_ID) AS buyers,
+       AVG(Purchase) AS mean_purchase, MIN(Purchase) AS min_purchase, MAX(Purchase) AS max_purchase
+FROM purchases GROUP BY Age, Gender, City_Category
+"""

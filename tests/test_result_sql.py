@@ -53,6 +53,7 @@ CASES = [
     (retail.read_requests_declared_schema, retail.READ_REQUESTS_DECLARED_SCHEMA_SQL),
     (retail.remap_unseen_products, retail.REMAP_UNSEEN_PRODUCTS_SQL),
     (retail.unseen_product_report, retail.UNSEEN_PRODUCT_REPORT_SQL),
+    (retail.purchase_segment_summary, retail.PURCHASE_SEGMENT_SUMMARY_SQL),
     (modeling.index_product_ids, modeling.INDEX_PRODUCT_IDS_SQL),
     (modeling.keyed_split_purchases, modeling.KEYED_SPLIT_PURCHASES_SQL),
     (modeling.evaluate_regression, modeling.EVALUATE_REGRESSION_SQL),
