@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.llm import byte_pairs, html_text, packing, simhash, url_rules
+from sluice.llm import byte_pairs, cover_tree, html_text, line_dedup, metric_search, packing, quality, simhash, toxicity, url_rules
 from sluice.llm.url_rules import UrlRule
 from sluice.session import read_table
 
@@ -52,3 +52,28 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def remove_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the boilerplate lines that many sites share."""
+    return line_dedup.remove_boilerplate(read_table(spark, tables_dir, "documents"))
+
+
+def search_top_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors of highest inner product for every fiftieth vector."""
+    return metric_search.top_inner_products(read_table(spark, tables_dir, "embeddings"))
+
+
+def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors."""
+    return cover_tree.vector_duplicates(read_table(spark, tables_dir, "embeddings"))
