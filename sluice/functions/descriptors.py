@@ -29,7 +29,7 @@ def descriptor_fields(descriptor: Column) -> Column:
     Spark's JSON reader stops after the first complete value, so a stray
     suffix such as ``}]`` after the array is ignored.
     """
-    return F.from_json(descriptor, DESCRIPTOR_SCHEMA)
+    return F.when(descriptor.rlike(r"^\s*\["), F.from_json(descriptor, DESCRIPTOR_SCHEMA))
 
 
 def profile_type(type_code: Column, profile: str) -> Column:

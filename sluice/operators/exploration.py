@@ -77,7 +77,7 @@ def distinct_values(df: DataFrame, *cols: str) -> DataFrame:
 def distinct_count_with_null(df: DataFrame, column: str) -> Column:
     """Aggregate: distinct values of ``column``, counting null as one value when present."""
     c = F.col(column)
-    return F.count_distinct(c) + F.max(c.isNull()).cast("long")
+    return F.count_distinct(c) + F.coalesce(F.max(c.isNull()).cast("long"), F.lit(0))
 
 
 def values_missing_from(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
@@ -90,8 +90,9 @@ def values_missing_from(left: DataFrame, right: DataFrame, column: str) -> DataF
 
 
 def integer_literals(values: Iterable[str]) -> list[int]:
-    """The values of the text literals that are decimal integers; the rest match nothing."""
-    return [int(v) for v in values if v is not None and _INTEGER_LITERAL.match(v)]
+    """The values of the text literals that are decimal integers of up to 64 bits; the rest match nothing."""
+    numbers = (int(v) for v in values if v is not None and _INTEGER_LITERAL.match(v))
+    return [number for number in numbers if -(2**63) <= number < 2**63]
 
 
 def filter_in_text_list(df: DataFrame, column: str, literals: Iterable[str]) -> DataFrame:

@@ -86,12 +86,15 @@ def double_text(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, in plain notation with at least one fractional digit.
 
     Spark's text form is already the shortest round-trip one; only its
-    exponent form ('1.2E7') is rewritten, exactly, through a decimal.
+    exponent form ('1.2E7') is written out, by moving the decimal point.
     """
     text = x.cast("string")
-    as_decimal = text.try_cast("decimal(38,12)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(as_decimal, "0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    sign, first, rest, exponent = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", group) for group in (1, 2, 3, 4))
+    digits, shift = F.concat(first, F.regexp_replace(rest, "^0$", "")), exponent.try_cast("int")
+    whole, fraction = F.rpad(digits, shift + 1, "0"), digits.substr(shift + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    return F.when(shift >= 0, large).when(shift < 0, small).otherwise(text)
 
 
 def as_text(lake: DataFrame) -> DataFrame:
@@ -248,7 +251,7 @@ def repeated_lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_records(read_table(spark, tables_dir, "lake_rows"))
 
 
-def approx_distinct_documents_per_table(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_documents_per_table(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct document numbers per lake table (HyperLogLog++, relative error ``rsd``)."""
     lake = read_table(spark, tables_dir, "lake_rows")
     return lake.groupBy("table_path").agg(F.approx_count_distinct("col3", rsd).cast("double").alias("documents_est"))

@@ -19,24 +19,24 @@ Two ways to copy:
 from __future__ import annotations
 
 import datetime as dt
-import threading
 import uuid
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.operators import copy_strategies as cs
-from sluice.plans.control import plan_delta, plan_run
-from sluice.session import job_folder, read_table
+from sluice.plans.control import PLAN_CAP, plan_delta, plan_run
+from sluice.session import job_folder, read_table, run_concurrently
 from sluice.sinks.parquet import DEFAULT_MAX_ROWS
 
 INITIAL_LOAD = "IL"
 DEFAULT_BATCH = "IL"
-MAX_CONCURRENT_COPIES = 8
+MAX_CONCURRENT_COPIES = 16
 
 AUDIT_SCHEMA = (
     "test_id string, ctl_id bigint, element string, schedule string, strategy string, source_batch string, "
@@ -75,54 +75,42 @@ def copy_all_tables(
     region: cs.Region = cs.DEFAULT_REGION,
     rows_fn=None,
 ) -> DataFrame:
-    """Copy batch ``run_batch`` of every table by ``strategy`` in one job, replacing ``target_root``.
-
-    Output lands in ``<target_root>/table_path=<t>/target_folder=<f>/``; a
-    rebalance on those columns keeps files few per table while adaptive
-    execution splits a table holding a large share of the rows.  The rows
-    written are read back with ``table_path``, ``source_batch`` and
-    ``target_folder`` in front of the data columns.
+    """Copy batch ``run_batch`` of every table by ``strategy`` in one job.
+
+    Each table with source rows gets ``<target_root>/<table_path>/<folder>/``
+    replaced, even if none of its rows are copied; other tables are left
+    alone.  The rows of all tables are computed by one job into a staged table
+    partitioned by table, which the per-table writes read from.  Returns the
+    copied rows with ``table_path``, ``source_batch`` and ``target_folder`` in
+    front of the data columns.
     """
-    spark = lake.sparkSession
     folder = folder_of(run_batch)
     source = batch_rows(lake, folder)
-    if rows_fn is not None:
-        rows = rows_fn(source)
-    else:
-        rows = cs.copy_rows(strategy, source, master, partners, folder, region)
+    rows = rows_fn(source) if rows_fn is not None else cs.copy_rows(strategy, source, master, partners, folder, region)
     target = cs.target_folder(strategy, folder)
     data_cols = data_columns(lake)
-    out = rows.select(*data_cols, "table_path", F.lit(target).alias("target_folder"))
-    (
-        out.hint("rebalance", "table_path", "target_folder")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", DEFAULT_MAX_ROWS)
-        .partitionBy("table_path", "target_folder")
-        .parquet(target_root)
-    )
-    schema = StructType(out.schema.fields)
-    written = spark.read.schema(schema).parquet(target_root)
-    return written.select(
-        "table_path", F.lit(folder).alias("source_batch"), "target_folder", *data_cols
-    )
+    tables = [r.table_path for r in source.select("table_path").distinct().collect()]
+    staged = StagedSources.write(rows.select(*data_cols, "table_path", F.lit(folder).alias("batch")), f"{target_root}/_staging/{uuid.uuid4().hex}")
 
+    def replace(table: str):
+        copied = staged.rows(table, folder) if staged.holds(table, folder) else lake.limit(0)
+        copied.select(*data_cols).write.mode("overwrite").option("maxRecordsPerFile", DEFAULT_MAX_ROWS).parquet(
+            f"{target_root}/{table}/{target}"
+        )
 
-# ---------------------------------------------------------------- control-driven runs
-
+    try:
+        run_concurrently([partial(replace, table) for table in tables])
+    finally:
+        staged.remove()
+    return rows.select(
+        "table_path",
+        F.lit(folder).alias("source_batch"),
+        F.concat("table_path", F.lit(f"/{target}/")).alias("target_folder"),
+        *data_cols,
+    )
 
-@dataclass
-class ReplicationState:
-    """What a sequence of runs has written, so an identical rewrite of a target can be skipped.
-
-    ``written[target] = (content key, rows)`` records the last write of each
-    target folder.  When a later run would write the very same content (same
-    table, strategy and source folder over the same inputs), overwriting would
-    leave the folder unchanged, so the write is skipped and its row count
-    reused.
-    """
 
-    written: dict = field(default_factory=dict)
-    lock: threading.Lock = field(default_factory=threading.Lock)
+# ---------------------------------------------------------------- control-driven runs
 
 
 @dataclass
@@ -148,22 +136,37 @@ class StagedSources:
 
     @classmethod
     def stage(cls, lake: DataFrame, pairs: list[tuple[str, str]], root: str) -> "StagedSources":
-        spark = lake.sparkSession
-        data_schema = StructType([f for f in lake.schema.fields if f.name not in ("table_path", "batch")])
         if not pairs:
-            return cls(spark, root, data_schema, {})
-        wanted = spark.createDataFrame(pairs, "table_path string, batch string")
-        selected = lake.join(wanted, ["table_path", "batch"], "left_semi").select(
-            *[f.name for f in data_schema.fields], F.hex("table_path").alias("t"), F.hex("batch").alias("b")
+            return cls(lake.sparkSession, root, StructType(), {})
+        wanted = lake.sparkSession.createDataFrame(pairs, "table_path string, batch string")
+        planned = lake.filter(
+            F.col("batch").isin(sorted({batch for _, batch in pairs}))
+            & F.col("table_path").isin(sorted({table for table, _ in pairs}))
         )
-        selected.hint("rebalance", "t", "b").write.mode("overwrite").partitionBy("t", "b").parquet(root)
-        staged = spark.read.schema(StructType(data_schema.fields + [
-            StructField("t", StringType()), StructField("b", StringType())
-        ])).parquet(root)
-        by_key = {(r["t"], r["b"]): r["count"] for r in staged.groupBy("t", "b").count().collect()}
-        counts = {(t, b): by_key.get((cls._key(t), cls._key(b)), 0) for t, b in pairs}
+        # The plan's cap bounds the pairs, so they can go to every task.
+        return cls.write(planned.join(F.broadcast(wanted), ["table_path", "batch"], "left_semi"), root)
+
+    @classmethod
+    def write(cls, rows: DataFrame, root: str) -> "StagedSources":
+        """Write records, which name their ``table_path`` and ``batch``, into partition folders under ``root``."""
+        spark = rows.sparkSession
+        data_schema = StructType([f for f in rows.schema.fields if f.name not in ("table_path", "batch")])
+        keyed = rows.select(*data_schema.names, F.hex("table_path").alias("t"), F.hex("batch").alias("b"))
+        keyed.hint("rebalance", "t", "b").write.mode("overwrite").partitionBy("t", "b").parquet(root)
+        staged = spark.read.schema(
+            StructType(data_schema.fields + [StructField("t", StringType()), StructField("b", StringType())])
+        ).parquet(root)
+        counts = {(r["t"], r["b"]): r["count"] for r in staged.groupBy("t", "b").count().collect()}
         return cls(spark, root, data_schema, counts)
 
+    def count(self, table: str, folder: str) -> int:
+        """Staged records of one table's batch folder."""
+        return self.counts.get((self._key(table), self._key(folder)), 0)
+
+    def holds(self, table: str, folder: str) -> bool:
+        """Whether any record of the table's batch folder is staged."""
+        return self.count(table, folder) > 0
+
     def rows(self, table: str, folder: str) -> DataFrame:
         """The staged records of one table's batch folder, read from that partition folder alone."""
         path = f"{self.root}/t={self._key(table)}/b={self._key(folder)}"
@@ -218,7 +221,7 @@ def replicate(
     run_date: str | None,
     lake_root: str,
     region: cs.Region = cs.DEFAULT_REGION,
-    state: ReplicationState | None = None,
+    cap: int = PLAN_CAP,
     max_workers: int = MAX_CONCURRENT_COPIES,
 ) -> list[tuple]:
     """Run one replication and return its audit records (one per planned table) as tuples.
@@ -231,12 +234,11 @@ def replicate(
     twice are written in registration order, the last one winning; different
     targets are written concurrently.
     """
-    planned = _planned_rows(plan_run(control, mode, run_date))
+    planned = _planned_rows(plan_run(control, mode, run_date, cap))
     sources, availability = _stage(lake, partners, planned, lake_root)
     try:
         return _execute_run(
-            sources, master, partners, run_id, planned, availability, lake_root, region,
-            state or ReplicationState(), max_workers,
+            sources, master, partners, run_id, planned, availability, lake_root, region, max_workers
         )
     finally:
         sources.remove()
@@ -251,12 +253,12 @@ def _planned_pairs(planned: list) -> list[tuple[str, str]]:
 def _stage(lake: DataFrame, partners: DataFrame, planned: list, lake_root: str):
     pairs = _planned_pairs(planned)
     sources = StagedSources.stage(lake, pairs, f"{lake_root}/_staging/{uuid.uuid4().hex}")
-    return sources, (sources.counts, _partner_counts(partners, sorted({f for _, f in pairs})))
+    return sources, (sources, _partner_counts(partners, sorted({f for _, f in pairs})))
 
 
 def _classify(run_id, planned, availability, now):
     """Audit records of planned rows that write nothing, and the copies to run per target folder."""
-    table_counts, partner_counts = availability
+    staged, partner_counts = availability
     records: dict[int, tuple] = {}
     tasks: dict[str, list] = defaultdict(list)
     for r in sorted(planned, key=lambda row: row["ctl_id"]):
@@ -267,13 +269,13 @@ def _classify(run_id, planned, availability, now):
                 run_id, r, "skipped", f"unknown strategy {strategy!r}", None, None, folder, now
             )
             continue
-        target = cs.target_folder(strategy, folder) if folder else None
+        target = f"{r['table']}/{cs.target_folder(strategy, folder)}/" if folder and r["table"] is not None else None
         if r["table"] is None or folder is None:
             records[r["ctl_id"]] = _audit_row(
                 run_id, r, "failed", "table or batch undefined", None, target, folder, now
             )
             continue
-        if table_counts.get((r["table"], folder), 0) == 0:
+        if not staged.holds(r["table"], folder):
             records[r["ctl_id"]] = _audit_row(
                 run_id, r, "missing", f"no rows in {r['table']}/{folder}", None, target, folder, now
             )
@@ -283,21 +285,21 @@ def _classify(run_id, planned, availability, now):
                 run_id, r, "missing", f"no partner rows in {folder}", None, target, folder, now
             )
             continue
-        tasks[f"{r['table']}/{target}"].append((run_id, r, folder, target, now))
+        tasks[target].append((run_id, r, folder, target, now))
     return records, tasks
 
 
-def _run_copies(sources, master, partners, tasks, lake_root, region, state, max_workers) -> list[tuple]:
+def _run_copies(sources, master, partners, tasks, lake_root, region, max_workers) -> list[tuple]:
     """Run the copies: in the given order within each target folder, different targets side by side."""
 
     def run_target(items: list) -> list[tuple]:
         out = []
         for run_id, r, folder, target, now in items:
             try:
-                rows = _copy_one(sources, master, partners, r, folder, target, lake_root, region, state)
+                rows = _copy_one(sources, master, partners, r, folder, target, lake_root, region)
                 out.append(_audit_row(run_id, r, "ok", None, rows, target, folder, now))
             except Exception as exc:  # one table's failure must not stop the run
-                out.append(_audit_row(run_id, r, "failed", str(exc).splitlines()[0][:500], None, target, folder, now))
+                out.append(_audit_row(run_id, r, "failed", str(exc), None, target, folder, now))
         return out
 
     results: list[tuple] = []
@@ -308,33 +310,22 @@ def _run_copies(sources, master, partners, tasks, lake_root, region, state, max_
     return results
 
 
-def _execute_run(sources, master, partners, run_id, planned, availability, lake_root, region, state, max_workers):
+def _execute_run(sources, master, partners, run_id, planned, availability, lake_root, region, max_workers):
     now = dt.datetime.now().replace(microsecond=0)
     records, tasks = _classify(run_id, planned, availability, now)
-    for rec in _run_copies(sources, master, partners, tasks, lake_root, region, state, max_workers):
+    for rec in _run_copies(sources, master, partners, tasks, lake_root, region, max_workers):
         records[rec[1]] = rec
     return [records[k] for k in sorted(records)]
 
 
-def _copy_one(sources, master, partners, plan_row, folder, target, lake_root, region, state) -> int:
-    table = plan_row["table"]
-    strategy = plan_row["strategy"]
-    path = f"{lake_root}/{table}/{target}"
-    key = (table, strategy, folder)
-    with state.lock:
-        previous = state.written.get(path)
-    if previous is not None and previous[0] == key:
-        return previous[1]
-    source = sources.rows(table, folder)
+def _copy_one(sources, master, partners, plan_row, folder, target, lake_root, region) -> int:
+    source = sources.rows(plan_row["table"], folder)
     data_cols = [f.name for f in sources.data_schema.fields if f.name not in LOCATION_COLUMNS]
-    rows = cs.copy_rows(strategy, source, master, partners, folder, region).select(*data_cols)
-    observation = Observation(f"copy_{abs(hash((path, plan_row['ctl_id'])))}")
+    rows = cs.copy_rows(plan_row["strategy"], source, master, partners, folder, region).select(*data_cols)
+    observation = Observation(f"copy_{uuid.uuid4().hex}")
     observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").option("maxRecordsPerFile", DEFAULT_MAX_ROWS).parquet(path)
-    written = int(observation.get["rows"])
-    with state.lock:
-        state.written[path] = (key, written)
-    return written
+    observed.write.mode("overwrite").option("maxRecordsPerFile", DEFAULT_MAX_ROWS).parquet(f"{lake_root}/{target}")
+    return int(observation.get["rows"])
 
 
 def audit_frame(spark: SparkSession, records: list[tuple]) -> DataFrame:
@@ -342,9 +333,10 @@ def audit_frame(spark: SparkSession, records: list[tuple]) -> DataFrame:
     return spark.createDataFrame(records, AUDIT_SCHEMA)
 
 
-def audit_summary(audit: DataFrame) -> DataFrame:
-    """Per run: processed, ok, missing, skipped and failed tables, and rows written by ok tables."""
-    return audit.groupBy("test_id").agg(
+def audit_summary(audit: DataFrame, run_id: str) -> DataFrame:
+    """One row for a run, even if it planned nothing: tables by result, and rows written by ok tables."""
+    return audit.filter(F.col("test_id") == run_id).agg(
+        F.lit(run_id).alias("test_id"),
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("result") == "ok").alias("ok"),
         F.count_if(F.col("result") == "missing").alias("missing"),
@@ -366,39 +358,31 @@ def days(first: str, last: str) -> list[str]:
 def backfill(
     control: DataFrame, lake: DataFrame, master: DataFrame, partners: DataFrame,
     first: str, last: str, lake_root: str, region: cs.Region = cs.DEFAULT_REGION,
-    max_workers: int = MAX_CONCURRENT_COPIES,
+    max_workers: int = MAX_CONCURRENT_COPIES, cap: int = PLAN_CAP,
 ) -> list[tuple]:
     """Replay the daily delta replication for every day from ``first`` to ``last``, in date order.
 
     Each day is one run with ``run_id`` = the date and its own audit records;
     targets are overwritten, so a folder written on several days ends with the
-    last day's rows.  Runs read only the source tables, never each other's
-    targets, so date order matters per target folder alone: each target's
-    writes happen in (day, registration) order, while different targets
-    proceed side by side.  The plans of all days come from one job, and the
+    last day's rows.  A day's copies run side by side, and the next day begins
+    when all have ended.  The plans of all days come from one job, and the
     source folders of all days are staged by one scan.
     """
     dates = days(first, last)
-    state = ReplicationState()
-    planned = _planned_rows(plan_delta(control, dates))
+    planned = _planned_rows(plan_delta(control, dates, cap))
     sources, availability = _stage(lake, partners, planned, lake_root)
     by_day: dict[str, list] = defaultdict(list)
     for r in planned:
         by_day[r["run_date"]].append(r)
-    records: dict[tuple, tuple] = {}
-    tasks: dict[str, list] = defaultdict(list)
-    for day in dates:
-        now = dt.datetime.now().replace(microsecond=0)
-        day_records, day_tasks = _classify(day, by_day.get(day, []), availability, now)
-        records.update({(day, k): v for k, v in day_records.items()})
-        for target, items in day_tasks.items():
-            tasks[target] += items
+    records: list[tuple] = []
     try:
-        for rec in _run_copies(sources, master, partners, tasks, lake_root, region, state, max_workers):
-            records[(rec[0], rec[1])] = rec
+        for day in dates:
+            records += _execute_run(
+                sources, master, partners, day, by_day[day], availability, lake_root, region, max_workers
+            )
     finally:
         sources.remove()
-    return [records[k] for k in sorted(records)]
+    return records
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -423,7 +407,7 @@ def _copy_job(spark, tables_dir, strategy, name, run_batch, rows_fn=None):
     lake = _lake(spark, tables_dir)
     master = read_table(spark, tables_dir, "master_rows")
     partners = read_table(spark, tables_dir, "partners")
-    target = job_folder(spark, "copies", name, run_batch)
+    target = job_folder(spark, "copies", name)
     return copy_all_tables(lake, strategy, run_batch, target, master, partners, rows_fn=rows_fn)
 
 
@@ -493,7 +477,7 @@ def audit_replication_run(
     run_date: str = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Summary of one replication run: tables processed, ok, missing, skipped, failed; rows written."""
-    return audit_summary(_replicate_job(spark, tables_dir, run_id, mode, run_date, "audited"))
+    return audit_summary(_replicate_job(spark, tables_dir, run_id, mode, run_date, "audited"), run_id)
 
 
 def backfill_delta_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -518,7 +502,8 @@ _L_DATA = ", ".join(f"l.{c}" for c in _DATA.split(", "))
 SCAN_LAKE_BATCH_SQL = "SELECT * FROM lake_rows WHERE batch = 'IL'"
 
 COPY_FULL_LOAD_SQL = (
-    f"SELECT table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_DATA} FROM lake_rows WHERE batch = 'IL'"
+    f"SELECT table_path, 'IL' AS source_batch, table_path || '/IL/' AS target_folder, {_DATA} "
+    "FROM lake_rows WHERE batch = 'IL'"
 )
 
 COPY_FILTERED_COMPANY_SQL = COPY_FULL_LOAD_SQL + " AND col1 IN ('ABC')"
@@ -526,7 +511,7 @@ COPY_FILTERED_COMPANY_SQL = COPY_FULL_LOAD_SQL + " AND col1 IN ('ABC')"
 COPY_FILTERED_PLANT_SQL = COPY_FULL_LOAD_SQL + " AND col2 IN ('0010', '0011', '0012')"
 
 COPY_JOIN_MASTER_SQL = f"""
-SELECT l.table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_L_DATA}
+SELECT l.table_path, 'IL' AS source_batch, l.table_path || '/IL/' AS target_folder, {_L_DATA}
 FROM lake_rows l JOIN master_rows m ON l.col3 = m.col3
 WHERE l.batch = 'IL'
 """
@@ -536,7 +521,7 @@ COPY_SEMI_MASTER_VALUES_SQL = COPY_FULL_LOAD_SQL + (
 )
 
 COPY_QUALIFIED_GROUPS_SQL = f"""
-SELECT l.table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_L_DATA}
+SELECT l.table_path, 'IL' AS source_batch, l.table_path || '/IL/' AS target_folder, {_L_DATA}
 FROM lake_rows l
 JOIN (SELECT table_path, col5 FROM lake_rows
       WHERE batch = 'IL' AND col4 = 'TYPE_A'
@@ -546,7 +531,7 @@ WHERE l.batch = 'IL'
 """
 
 COPY_SIBLING_PARTNERS_SQL = f"""
-SELECT l.table_path, 'IL' AS source_batch, 'IL' AS target_folder, {_L_DATA}
+SELECT l.table_path, 'IL' AS source_batch, l.table_path || '/IL/' AS target_folder, {_L_DATA}
 FROM lake_rows l JOIN partners p ON p.batch = 'IL' AND p.id = l.id_y
 WHERE l.batch = 'IL'
 """

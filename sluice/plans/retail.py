@@ -122,8 +122,9 @@ def purchases_category_not_equal(spark: SparkSession, tables_dir: str, value: in
 
 
 def products_like(spark: SparkSession, tables_dir: str, pattern: str = "%00") -> DataFrame:
-    """Purchase lines whose product identifier matches a SQL LIKE pattern."""
-    return _purchases(spark, tables_dir).filter(F.col("Product_ID").like(pattern))
+    """Purchase lines whose product identifier matches a SQL LIKE pattern, in which only % and _ are special."""
+    unused = next(sign for sign in map(chr, range(1, len(pattern) + 2)) if sign not in pattern)
+    return _purchases(spark, tables_dir).filter(F.like("Product_ID", F.lit(pattern), F.lit(unused)))
 
 
 def drop_incomplete_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +195,7 @@ def unseen_product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_products_per_age(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_products_per_age(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct products per age band (HyperLogLog++, relative error ``rsd``)."""
     return _purchases(spark, tables_dir).groupBy("Age").agg(
         F.approx_count_distinct("Product_ID", rsd).cast("double").alias("products_est")
