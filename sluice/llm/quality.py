@@ -18,7 +18,7 @@ from sluice.llm.labelled import Holdout, keep_predicted, score_documents, traini
 HOLDOUT = Holdout(3, 1)
 PASSAGE_WORDS = 64
 #: Bytes of text described at once.
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_000_000
 ENCODED, GATED, STEPS, RATE = 16, 8, 150, 0.03
 #: Labelled rows of each class in the training sample.
 TRAINING_ROWS = 1000
