@@ -128,7 +128,7 @@ LABELLED_BLOCKS = (
     (2, 1.0, 0, 0.0, 3, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 40, 0.0, 0, 0, 0), (12, 0.9, 3, 1.0, 10, 0.8, 0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (6, 0.5, 2, 1.0, 5, 0.6, 0, 0, 0), (3, 0.0, 4, 0.0, 2, 0.0, 0, 0, 0),
     (25, 0.7, 60, 0.0, 20, 0.8, 0, 0, 0), (5, 0.8, 50, 0.0, 45, 0.0, 0, 0, 0), (7, 0.0, 5, 1.0, 0, 0.0, 0, 0, 0),
-)
+)
 
 
 class DecisionTree:

@@ -139,7 +139,7 @@ class AttentionModel:
         return {
             "encode": rows.T @ to_encoded, "shift": to_encoded.sum(axis=0), "tanh": encoded.T @ to_seen, "gate": encoded.T @ to_gate,
             "attend": (seen * gate).T @ to_pull, "decide": document.T @ error, "bias": error.sum(keepdims=True),
-        }
+        }
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> AttentionModel:

@@ -22,7 +22,7 @@ from sluice.llm.queries import URL_RULES, tokenizer_file
 ODD_TEXTS = [
     None, "", " ", "\n", "one", "one two", "Two  spaces and\ttabs \n\n done ", "don't we've IT'S 's", "x" * 5000, "ab " * 3000,
     "é ́ ñ 𝒳😀😀 漢字 Ω İI ı ΑΣ.", "\x1c\x1d a\x1fb \x85 q\xa0z", "12 ٣٤ ²³ 1,000.50", "<|endoftext|> is text", "!!??.. 'a,' (b)", "one", "one",
-]
+]
 SCHEMA = "doc_id long, text string, source string, score string, fingerprint int"
 
 
