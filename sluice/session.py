@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,7 +21,8 @@ def shared_root(spark: SparkSession) -> str:
 
     ``spark.sluice.output.root`` wins when set.  Otherwise the cluster's
     ``spark.checkpoint.dir`` is used (it must be a shared file system on a
-    cluster), and as a last resort the SQL warehouse folder.
+    cluster).  Only a session in a single process may fall back to the SQL
+    warehouse folder; elsewhere every executor would write to its own disk.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if not root:
@@ -30,6 +30,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {OUTPUT_ROOT_CONF} or spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -39,34 +42,17 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "sluice", *parts])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one under the shared root if unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    folder = configured or job_folder(spark, "checkpoints", uuid.uuid4().hex)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Persist ``df`` (memory, spilling to disk) and compute it once, for reuse by later steps.
 
     Lost blocks are recomputed from lineage, so results stay right when
-    executors go away; use :func:`cut_lineage` when the lineage itself must go.
+    executors go away.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 MAX_CONCURRENT_JOBS = 8
 
 
