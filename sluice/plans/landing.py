@@ -296,14 +296,20 @@ def _typed_value(fields: Column, index: int, type_name: str) -> Column:
     raise ValueError(f"unknown column type {type_name!r}")
 
 
+PARTITION_COLUMNS = ("server", "load_type", "batch_name")
+
+
 def _unique_names(names: list[str | None]) -> list[str]:
-    seen: dict[str, int] = {}
-    out = []
+    """Column names for a table: repeats, without regard to case, and names of partition columns get a number."""
+    taken, out = set(PARTITION_COLUMNS), []
     for i, name in enumerate(names):
-        base = name if name else f"_c{i}"
-        k = seen.get(base, 0)
-        seen[base] = k + 1
-        out.append(base if k == 0 else f"{base}_{k + 1}")
+        base = unique = name if name else f"_c{i}"
+        k = 1
+        while unique.lower() in taken:
+            k += 1
+            unique = f"{base}_{k}"
+        taken.add(unique.lower())
+        out.append(unique)
     return out
 
 
@@ -336,18 +342,13 @@ def described_write_jobs(checked: DataFrame, descriptors: DataFrame, profile: st
 
     def job(table: str, names: list, types: list):
         frame = _typed_frame(checked.filter(F.col("table_name") == table), names, types)
-        write_partitions(frame, f"{staging_root}/{table}", ["server", "load_type", "batch_name"])
+        write_partitions(frame, f"{staging_root}/{table}", list(PARTITION_COLUMNS))
 
     return [
         lambda r=row: job(r["table_name"], r["d_names"], r[types_col]) for row in tables
     ]
 
 
-def write_described(checked: DataFrame, descriptors: DataFrame, profile: str, staging_root: str) -> None:
-    """Write every described batch as Parquet typed by its descriptor, tables side by side."""
-    run_concurrently(described_write_jobs(checked, descriptors, profile, staging_root))
-
-
 # ---------------------------------------------------------------- inference
 
 
@@ -404,7 +405,7 @@ def inferred_write_jobs(
 
     def job(table: str, names: tuple, types: tuple, batch_names: list):
         frame = _typed_frame(data.filter(F.col("batch_name").isin(batch_names)), list(names), list(types))
-        write_partitions(frame, f"{staging_root}/{table}", ["server", "load_type", "batch_name"])
+        write_partitions(frame, f"{staging_root}/{table}", list(PARTITION_COLUMNS))
 
     # Groups write disjoint batch partitions; dynamic overwrite commits each job
     # through its own staging folder, so groups of one table may run together.
@@ -465,11 +466,17 @@ def _described_batches(inputs: LandingInputs) -> DataFrame:
 
 
 def load_described(inputs: LandingInputs, profile: str, staging_root: str) -> DataFrame:
-    """Load every described batch under ``profile`` and report rows and rejected lines per batch."""
+    """Load every described batch under ``profile`` and report rows and rejected lines per batch.
+
+    Rejected lines also go, with their reasons, to ``<staging_root>_rejected``.
+    """
     checked = checked_lines(
         inputs.prepared, inputs.files, inputs.descriptors, profile, skip_mismatched=False
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    write_described(checked, inputs.descriptors, profile, staging_root)
+    run_concurrently(
+        described_write_jobs(checked, inputs.descriptors, profile, staging_root)
+        + [lambda: write_partitions(quarantine_rows(checked), f"{staging_root}_rejected", ["batch_name"])]
+    )
     counts = checked.groupBy("batch_name").agg(
         F.count("*").alias("rows"), F.count_if("rejected").alias("rejected")
     )

@@ -311,3 +311,30 @@ def test_inferred_staged_values(spark, landing_case, tmp_path):
         assert normalised(staged.collect()) == normalised(expected)
         checked += 1
     assert checked > 0
+
+
+def test_names_that_clash_load_beside_each_other(spark, tmp_path):
+    # Made-up landing lines: one header names a partition column, one repeats a name in other case.
+    headers = {"CLASH": "SERVER\tAmount\tAMOUNT", "PLAIN": "A\tB\tC"}
+    lines = [
+        ("srv", f"20240101-000000-IL-{table}-x", "f", number, line)
+        for table, header in headers.items()
+        for number, line in enumerate((header, "a\t1\t2"), 1)
+    ]
+    frame = spark.createDataFrame(lines, "server string, batch_name string, file_name string, line_no long, line string")
+    none = spark.createDataFrame([], "table_name string, descriptor string, updated_at timestamp")
+    report = landing.load_inferred(landing.LandingInputs.build(frame, none), str(tmp_path)).collect()
+    assert sorted((row.batch_name.split("-")[3], row.rows) for row in report) == [("CLASH", 1), ("PLAIN", 1)]
+    written = spark.read.parquet(str(tmp_path / "CLASH")).first().asDict()
+    assert (written["SERVER_2"], written["Amount"], written["AMOUNT_2"], written["server"]) == ("a", 1, 2, "srv")
+
+
+def test_profile_loads_keep_rejected_lines(spark, tmp_path):
+    # Made-up landing lines with a value that is no integer.
+    lines = [("srv", "20240101-000000-IL-T-x", "f", number, line) for number, line in enumerate(("A\tB", "1\tx", "no\ty"), 1)]
+    frame = spark.createDataFrame(lines, "server string, batch_name string, file_name string, line_no long, line string")
+    fields = json.dumps([{"N": "A", "L": "a", "T": "I"}, {"N": "B", "L": "b", "T": "C"}])
+    described = spark.createDataFrame([("T", fields, dt.datetime(2024, 1, 1))], "table_name string, descriptor string, updated_at timestamp")
+    report = landing.load_described(landing.LandingInputs.build(frame, described), "text", str(tmp_path / "staged")).collect()
+    assert [row.rejected for row in report] == [1]
+    assert [row.line_no for row in spark.read.parquet(str(tmp_path / "staged_rejected")).collect()] == [3]
