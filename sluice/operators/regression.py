@@ -195,6 +195,16 @@ def fit_forest(train: DataFrame, formula_text: str = PURCHASE_FORMULA, seed: int
     return forest_pipeline(formula_text, seed=seed).fit(fill_numeric(train, -1))
 
 
+def fit_formula_linear(
+    train: DataFrame, formula_text: str = PURCHASE_FORMULA, reg: float = 0.3, l1_ratio: float = 0.8, max_iter: int = 10
+) -> PipelineModel:
+    """Fit an elastic-net regression on the formula's features after numeric nulls become -1; unseen levels are kept."""
+    linear = LinearRegression(
+        featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=l1_ratio, maxIter=max_iter
+    )
+    return Pipeline(stages=[formula(formula_text, handle_invalid="keep"), linear]).fit(fill_numeric(train, -1))
+
+
 def score(model: PipelineModel, df: DataFrame, label_name: str = "Purchase") -> DataFrame:
     """``df`` (numeric nulls as -1) with the model's ``prediction``; lines are never dropped.
 

@@ -36,12 +36,13 @@ def _batch(run_date: Column) -> Column:
     return F.when(F.col("load_type") == INITIAL_LOAD, F.lit(INITIAL_LOAD)).otherwise(run_date)
 
 
-def _ranked(rows: DataFrame, cap: int) -> DataFrame:
+def _ranked(rows: DataFrame, cap: int | None) -> DataFrame:
     window = Window.partitionBy("run_date", "schedule").orderBy(*PLAN_ORDER)
-    return rows.withColumn("rank", F.row_number().over(window)).filter(F.col("rank") <= cap)
+    ranked = rows.withColumn("rank", F.row_number().over(window))
+    return ranked if cap is None else ranked.filter(F.col("rank") <= cap)
 
 
-def plan_delta(control: DataFrame, run_dates: Sequence[str], cap: int = PLAN_CAP) -> DataFrame:
+def plan_delta(control: DataFrame, run_dates: Sequence[str], cap: int | None = PLAN_CAP) -> DataFrame:
     """Tables a delta run copies for each run date: schedules DL, 12 and 11, ``cap`` each.
 
     The dates become an array column exploded per row (no join); the cap is a
@@ -57,7 +58,7 @@ def plan_delta(control: DataFrame, run_dates: Sequence[str], cap: int = PLAN_CAP
     )
 
 
-def plan_monthly(control: DataFrame, cap: int = PLAN_CAP) -> DataFrame:
+def plan_monthly(control: DataFrame, cap: int | None = PLAN_CAP) -> DataFrame:
     """Tables a monthly run copies: schedule ML, ``cap`` at most, always from the initial load."""
     rows = _enabled(control).filter(F.col("stype") == "ML").select(
         "*", F.lit(None).cast("string").alias("run_date"), F.lit("ML").alias("schedule")
@@ -69,7 +70,7 @@ def plan_monthly(control: DataFrame, cap: int = PLAN_CAP) -> DataFrame:
     )
 
 
-def plan_schedule(control: DataFrame, schedule: str, run_date: str, cap: int = PLAN_CAP) -> DataFrame:
+def plan_schedule(control: DataFrame, schedule: str, run_date: str, cap: int | None = PLAN_CAP) -> DataFrame:
     """Tables a run of any other schedule code copies for ``run_date``, ``cap`` at most."""
     rows = _enabled(control).filter(F.col("stype") == schedule).select(
         "*", F.lit(run_date).alias("run_date"), F.lit(schedule).alias("schedule")
@@ -81,8 +82,11 @@ def plan_schedule(control: DataFrame, schedule: str, run_date: str, cap: int = P
     )
 
 
-def plan_run(control: DataFrame, mode: str, run_date: str | None, cap: int = PLAN_CAP) -> DataFrame:
-    """The plan of one run: delta for 'DL', monthly for 'ML', else the schedule named by ``mode``."""
+def plan_run(control: DataFrame, mode: str, run_date: str | None, cap: int | None = PLAN_CAP) -> DataFrame:
+    """The plan of one run: delta for 'DL', monthly for 'ML', else the schedule named by ``mode``.
+
+    Without a cap (None) every selected table is planned.
+    """
     if mode == "DL":
         return plan_delta(control, [run_date], cap)
     if mode == "ML":
@@ -90,6 +94,25 @@ def plan_run(control: DataFrame, mode: str, run_date: str | None, cap: int = PLA
     return plan_schedule(control, mode, run_date, cap)
 
 
+def run_coverage(control: DataFrame, cap: int = PLAN_CAP) -> DataFrame:
+    """For every control row, whether its schedule's run copies it or the cap leaves it out.
+
+    ``selected`` is how many rows the schedule selects before the cap and
+    ``rank`` the row's place among them; both are null for rows that are not
+    enabled or have no schedule.
+    """
+    rows = control.distinct().withColumn("_selected", F.coalesce(F.col("bk") == "X", F.lit(False)) & F.col("stype").isNotNull())
+    schedule = Window.partitionBy("stype")
+    selected = rows.filter("_selected").select(
+        "ctl_id", "schema_name", "table_name", "stype",
+        F.count(F.lit(1)).over(schedule).alias("selected"),
+        F.row_number().over(schedule.orderBy(*PLAN_ORDER)).cast("int").alias("rank"),
+    ).withColumn("status", F.when(F.col("rank") <= cap, "planned").otherwise("left_out"))
+    unscheduled = F.when(F.col("bk") == "X", "unscheduled").otherwise("disabled").alias("status")
+    others = rows.filter("NOT _selected").select("ctl_id", "schema_name", "table_name", "stype", unscheduled)
+    return selected.unionByName(others, allowMissingColumns=True).withColumnRenamed("stype", "schedule")
+
+
 def table_paths(control: DataFrame, env: str, run_batch: str) -> DataFrame:
     """Source and target lake paths, batch folder and flat name of each control row for a run."""
     env_upper = env.upper()
@@ -168,6 +191,11 @@ def plan_schedule_load(
     return plan_schedule(_control(spark, tables_dir), schedule, run_date)
 
 
+def report_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each control row's schedule copies it, and how many rows that run selects before its cap."""
+    return run_coverage(_control(spark, tables_dir))
+
+
 def list_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake schemas named in the control table with their table counts."""
     return schema_summary(_control(spark, tables_dir))
@@ -233,6 +261,18 @@ PLAN_SCHEDULE_LOAD_SQL = "SELECT * FROM (" + _PLAN_SELECT.format(
     codes="'BT'",
 ) + ") WHERE rank <= 400"
 
+REPORT_RUN_COVERAGE_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM control), chosen AS (
+    SELECT ctl_id, count(*) OVER (PARTITION BY stype) AS selected,
+           CAST(row_number() OVER (PARTITION BY stype ORDER BY schema_name, table_name, ctl_id) AS INTEGER) AS rank
+    FROM rows WHERE bk = 'X' AND stype IS NOT NULL
+)
+SELECT r.ctl_id, r.schema_name, r.table_name, r.stype AS schedule, c.selected, c.rank,
+       CASE WHEN r.bk IS DISTINCT FROM 'X' THEN 'disabled' WHEN r.stype IS NULL THEN 'unscheduled'
+            WHEN c.rank <= 400 THEN 'planned' ELSE 'left_out' END AS status
+FROM rows r LEFT JOIN chosen c USING (ctl_id)
+"""
+
 FIRST_CONTROL_ROWS_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY schema_name NULLS FIRST, table_name NULLS FIRST, ctl_id NULLS FIRST)
             AS INTEGER) AS ord, *

@@ -45,6 +45,29 @@ def batch_folders(control: DataFrame, files: DataFrame, env: str) -> DataFrame:
     )
 
 
+def hidden_and_visible_files(listing: DataFrame) -> DataFrame:
+    """Hidden and visible files of every folder in a listing, with their bytes and the folder's last change.
+
+    A file is hidden when its name starts with '_' or '.', which Spark's file
+    scans skip.  A path ending in '/' lists the folder itself and counts as no file.
+    """
+    name = F.substring_index("path", "/", -1)
+    files = listing.select(
+        F.expr("left(path, length(path) - length(substring_index(path, '/', -1)))").alias("folder"),
+        (name.startswith("_") | name.startswith(".")).alias("hidden"),
+        ((name != "") & ~name.startswith("_") & ~name.startswith(".")).alias("visible"),
+        "size",
+        "modified",
+    )
+    return files.groupBy("folder").agg(
+        F.count_if("hidden").alias("hidden_files"),
+        F.count_if("visible").alias("visible_files"),
+        F.sum(F.when(F.col("hidden"), F.col("size")).otherwise(0)).alias("hidden_bytes"),
+        F.sum(F.when(F.col("visible"), F.col("size")).otherwise(0)).alias("visible_bytes"),
+        F.max("modified").alias("last_modified"),
+    )
+
+
 def deltas_since(batches: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     """Delta dates per table whose folder starts with eight digits on or after ``since``."""
     day = F.substring("batch", 1, 8)
@@ -173,6 +196,11 @@ def _batches(spark: SparkSession, tables_dir: str, env: str) -> DataFrame:
     return batch_folders(read_table(spark, tables_dir, "control"), read_table(spark, tables_dir, "lake_files"), env)
 
 
+def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hidden and visible files of every landing folder, since loads never see the hidden ones."""
+    return hidden_and_visible_files(read_table(spark, tables_dir, "landing_files"))
+
+
 def list_batches(spark: SparkSession, tables_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
     """Batch folders of each control table in ``env``; tables without any are flagged."""
     return _batches(spark, tables_dir, env)
@@ -279,6 +307,19 @@ WITH located AS (
 )
 """
 
+LANDING_FILE_INVENTORY_SQL = """
+WITH files AS (
+    SELECT regexp_extract(path, '^((?s:.*)/)?', 0) AS folder, size, modified, string_split(path, '/')[-1] AS name
+    FROM landing_files
+)
+SELECT folder, count(*) FILTER (name[1] IN ('_', '.')) AS hidden_files,
+       count(*) FILTER (name <> '' AND name[1] NOT IN ('_', '.')) AS visible_files,
+       CAST(coalesce(sum(size) FILTER (name[1] IN ('_', '.')), 0) AS BIGINT) AS hidden_bytes,
+       CAST(coalesce(sum(size) FILTER (name <> '' AND name[1] NOT IN ('_', '.')), 0) AS BIGINT) AS visible_bytes,
+       max(modified) AS last_modified
+FROM files GROUP BY folder
+"""
+
 LIST_BATCHES_SQL = _BATCHES + "SELECT * FROM batches"
 
 LIST_DELTAS_SINCE_SQL = _BATCHES + """

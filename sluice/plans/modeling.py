@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +24,39 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "purchase_requests")
 
 
-def index_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index products by purchase frequency (ties by text) and apply it to the requests.
+def index_by_frequency(values: DataFrame, requests: DataFrame, column: str, index: str, target: str) -> DataFrame:
+    """``requests`` with the place of ``column``'s value by frequency in ``values``, from 0, ties by text.
 
-    Unseen and null products get the number of fitted values.
+    Null values and those never seen get the number of distinct values.  The
+    sorted values are written to ``target``, numbered within each partition; a
+    value's place adds the sizes of the earlier partitions, so no task or
+    driver ever holds all values.
     """
-    indexer = StringIndexer(
-        inputCol="Product_ID", outputCol="product_index", handleInvalid="keep", stringOrderType="frequencyDesc"
+    spark = values.sparkSession
+    counts = values.filter(F.col(column).isNotNull()).groupBy(column).count()
+    # The upper bits of the generated id number the partition, the lower 33 the row in it.
+    row_id = F.monotonically_increasing_id()
+    counts.orderBy(F.desc("count"), column).select(
+        column, F.shiftright(row_id, 33).alias("part"), row_id.bitwiseAND(F.lit((1 << 33) - 1)).alias("row")
+    ).write.mode("overwrite").parquet(target)
+    ordered = spark.read.parquet(target)
+    starts, total = [], 0
+    for part in ordered.groupBy("part").count().orderBy("part").collect():
+        starts.append((part["part"], total))
+        total += part["count"]
+    places = ordered.join(spark.createDataFrame(starts, "part long, start long"), "part").select(
+        column, (F.col("start") + F.col("row")).cast("double").alias(index)
+    )
+    return requests.join(places, column, "left").withColumn(index, F.coalesce(index, F.lit(float(total))))
+
+
+def index_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index products by purchase frequency (ties by text) and apply it to the requests."""
+    indexed = index_by_frequency(
+        _purchases(spark, tables_dir), _requests(spark, tables_dir), "Product_ID", "product_index",
+        job_folder(spark, "models", "product_index"),
     )
-    model = indexer.fit(_purchases(spark, tables_dir).filter(F.col("Product_ID").isNotNull()))
-    return model.transform(_requests(spark, tables_dir)).select("User_ID", "Product_ID", "product_index")
+    return indexed.select("User_ID", "Product_ID", "product_index")
 
 
 def formula_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,19 +104,67 @@ def predict_linear_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MSE and RMSE of predicting each line by its first category's mean, and the overall-mean baseline.
 
-    Category means come from one small aggregate joined back to the lines.
+    A category's squared errors around its own mean are its count times its
+    population variance, so one aggregate with a total row holds all that is needed.
     """
-    purchases = _purchases(spark, tables_dir)
-    means = purchases.groupBy("Product_Category_1").agg(F.avg("Purchase").alias("prediction"))
-    scored = purchases.join(means, purchases["Product_Category_1"].eqNullSafe(means["Product_Category_1"]), "left")
-    err = F.col("Purchase").cast("double") - F.col("prediction")
-    return scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(err * err).alias("mse"),
-        F.stddev_pop(F.col("Purchase").cast("double")).alias("baseline_rmse"),
+    amount = F.col("Purchase").cast("double")
+    groups = _purchases(spark, tables_dir).rollup("Product_Category_1").agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("lines"), F.count(amount).alias("amounts"),
+        F.var_pop(amount).alias("variance"),
+    )
+    category, total = F.col("level") == 0, F.col("level") == 1
+    squares = F.sum(F.when(category, F.col("amounts") * F.col("variance")))
+    return groups.agg(
+        F.coalesce(F.sum(F.when(total, F.col("lines"))), F.lit(0)).alias("n"),
+        F.try_divide(squares, F.sum(F.when(total, F.col("amounts")))).alias("mse"),
+        F.sqrt(F.max(F.when(total, F.col("variance")))).alias("baseline_rmse"),
     ).select("n", "mse", F.sqrt("mse").alias("rmse"), "baseline_rmse")
 
 
+FOLDS = 5
+
+
+def compare_models(purchases: DataFrame, fitters: dict, folds: int = FOLDS) -> DataFrame:
+    """Cross-validate each model on keyed folds; one row per model and fold that has lines.
+
+    ``fitters`` maps a model's name to a function from training lines to a
+    fitted pipeline.  Repeated lines share a fold.  ``best`` marks the model with the lower error over
+    all lines together.  A fold whose other folds hold no line cannot be
+    predicted and has null errors.
+    """
+    split = purchases.withColumn("fold", rg.key_bucket(rg.purchase_key()) % folds).persist()
+    try:
+        sizes = {r["fold"]: (r["n"], r["total"]) for r in split.groupBy("fold").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("Purchase").cast("double")).alias("total")).collect()}
+        results = []
+        for fold, (n, total) in sorted(sizes.items()):
+            others = sum(size for size, _ in sizes.values()) - n
+            if not others:
+                results += [(name, fold, n, None, None) for name in fitters]
+                continue
+            mean = (sum(amount for _, amount in sizes.values()) - total) / others
+            train, test = (split.filter(part).drop("fold") for part in (F.col("fold") != fold, F.col("fold") == fold))
+            for name, fit in fitters.items():
+                errors = rg.score(fit(train), test).agg(
+                    F.avg((F.col("Purchase") - F.col("prediction")) ** 2).alias("model"),
+                    F.avg((F.col("Purchase") - F.lit(mean)) ** 2).alias("baseline"),
+                ).first()
+                results.append((name, fold, n, errors["model"] ** 0.5, errors["baseline"] ** 0.5))
+    finally:
+        split.unpersist()
+    squares = {name: sum(r[2] * r[3] ** 2 for r in results if r[0] == name and r[3] is not None) for name in fitters}
+    best = min(squares, key=squares.get)
+    return purchases.sparkSession.createDataFrame(
+        [(*r, r[0] == best) for r in results],
+        "model string, fold int, n bigint, rmse double, baseline_rmse double, best boolean",
+    )
+
+
+def compare_purchase_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated errors of the linear and the forest model of purchase amount, to choose between them."""
+    return compare_models(_purchases(spark, tables_dir), {"linear": rg.fit_formula_linear, "forest": rg.fit_forest})
+
+
 def holdout(purchases: DataFrame, seed: int = 42) -> tuple[DataFrame, dict]:
     """Fit the forest on the keyed train part and score the test part.
 

@@ -202,6 +202,44 @@ def approx_distinct_products_per_age(spark: SparkSession, tables_dir: str, rsd:
     )
 
 
+SHARED_BUYERS_PERCENT = 5
+
+
+def products_bought_together(purchases: DataFrame, percent: int = SHARED_BUYERS_PERCENT) -> DataFrame:
+    """Pairs of products that at least ``percent`` % of all buyers bought both of, with their lift over chance.
+
+    A pair cannot have more buyers than either product, so only products that
+    reach the share themselves are paired.  Their number is at most the
+    mean basket size times 100 / ``percent``, which bounds every buyer's
+    pairs however much they bought; pairs are counted before the shuffle.
+    """
+    baskets = purchases.select("User_ID", "Product_ID").distinct()
+    total = purchases.select(F.count_distinct("User_ID")).first()[0]
+    buyers = baskets.groupBy("Product_ID").agg(F.count(F.lit(1)).alias("buyers"))
+    frequent = buyers.filter(F.col("buyers") * 100 >= total * percent)
+    bought = baskets.join(frequent.select("Product_ID"), "Product_ID", "left_semi")
+    first = bought.select("User_ID", F.col("Product_ID").alias("product_a"))
+    second = bought.select("User_ID", F.col("Product_ID").alias("product_b"))
+    pairs = (
+        first.join(second, "User_ID").filter(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("buyers_both"))
+        .filter(F.col("buyers_both") * 100 >= total * percent)
+    )
+    named = pairs.join(frequent.toDF("product_a", "buyers_a"), "product_a").join(
+        frequent.toDF("product_b", "buyers_b"), "product_b"
+    )
+    expected = F.col("buyers_a").cast("double") * F.col("buyers_b")
+    return named.select(
+        "product_a", "product_b", "buyers_a", "buyers_b", "buyers_both",
+        (F.col("buyers_both").cast("double") * total / expected).alias("lift"),
+    )
+
+
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that many of the same customers buy, and how much more often than chance."""
+    return products_bought_together(_purchases(spark, tables_dir))
+
+
 SEGMENT_KEYS = ("Age", "Gender", "City_Category")
 
 
@@ -343,3 +381,18 @@ SELECT Age, Gender, City_Category, COUNT(*) AS lines, COUNT(DISTINCT User_ID) AS
        AVG(Purchase) AS mean_purchase, MIN(Purchase) AS min_purchase, MAX(Purchase) AS max_purchase
 FROM purchases GROUP BY Age, Gender, City_Category
 """
+
+PRODUCT_AFFINITY_SQL = """
+WITH baskets AS (SELECT DISTINCT User_ID, Product_ID FROM purchases),
+     total AS (SELECT count(DISTINCT User_ID) AS n FROM purchases),
+     buyers AS (SELECT Product_ID, count(*) AS b FROM baskets GROUP BY Product_ID),
+     frequent AS (SELECT baskets.* FROM baskets JOIN buyers USING (Product_ID), total WHERE 20 * b >= n),
+     pairs AS (
+         SELECT x.Product_ID AS product_a, y.Product_ID AS product_b, count(*) AS buyers_both
+         FROM frequent x JOIN frequent y ON x.User_ID = y.User_ID AND x.Product_ID < y.Product_ID GROUP BY ALL
+     )
+SELECT product_a, product_b, a.b AS buyers_a, b.b AS buyers_b, buyers_both,
+       CAST(buyers_both AS DOUBLE) * n / (CAST(a.b AS DOUBLE) * b.b) AS lift
+FROM pairs JOIN buyers a ON a.Product_ID = product_a JOIN buyers b ON b.Product_ID = product_b, total
+WHERE 20 * buyers_both >= n
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import control, inventory, landing, modeling, replication, retail
+from sluice.plans import control, inventory, lake_state, landing, modeling, replication, retail
 from tests.conftest import assert_same_rows, tables_dir
 
 CASES = [
@@ -56,6 +56,11 @@ CASES = [
     (retail.purchase_segment_summary, retail.PURCHASE_SEGMENT_SUMMARY_SQL),
     (modeling.index_product_ids, modeling.INDEX_PRODUCT_IDS_SQL),
     (modeling.keyed_split_purchases, modeling.KEYED_SPLIT_PURCHASES_SQL),
+    (retail.product_affinity, retail.PRODUCT_AFFINITY_SQL),
+    (control.report_run_coverage, control.REPORT_RUN_COVERAGE_SQL),
+    (inventory.landing_file_inventory, inventory.LANDING_FILE_INVENTORY_SQL),
+    (lake_state.merge_lake_deltas, lake_state.MERGE_LAKE_DELTAS_SQL),
+    (lake_state.enrich_records_with_partner, lake_state.ENRICH_RECORDS_WITH_PARTNER_SQL),
     (modeling.evaluate_regression, modeling.EVALUATE_REGRESSION_SQL),
 ]
 
