@@ -40,6 +40,8 @@ class Region:
 
 
 DEFAULT_REGION = Region()
+# Regions that an environment can be filled for.
+REGIONS = {"XXX": DEFAULT_REGION}
 
 
 REPEAT_CHUNK = 4096
@@ -60,6 +62,13 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
     )
 
 
+def _matching(source: DataFrame, counts: DataFrame, condition, multiply: bool) -> DataFrame:
+    """Source rows that meet ``condition``: once per match counted in ``_n``, or just once."""
+    if not multiply:
+        return source.join(counts, condition, "left_semi")
+    return repeat_rows(source.join(counts, condition, "inner"), "_n").select(*source.columns)
+
+
 def full(source: DataFrame) -> DataFrame:
     """Strategy FL: every source row."""
     return source
@@ -75,13 +84,12 @@ def plant_filter(source: DataFrame, region: Region = DEFAULT_REGION) -> DataFram
     return source.filter(F.col("col2").isin(list(region.plant_codes)))
 
 
-def join_master_documents(source: DataFrame, master: DataFrame) -> DataFrame:
-    """Strategy F3_JOIN: each row once per master row with the same ``col3``."""
+def join_master_documents(source: DataFrame, master: DataFrame, multiply: bool = True) -> DataFrame:
+    """Strategy F3_JOIN: each row once per master row with the same ``col3``, or at most once."""
     counts = master.filter(F.col("col3").isNotNull()).groupBy(F.col("col3").alias("_doc")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    joined = source.join(counts, source["col3"] == counts["_doc"], "inner").drop("_doc")
-    return repeat_rows(joined, "_n").select(*source.columns)
+    return _matching(source, counts, source["col3"] == counts["_doc"], multiply)
 
 
 def master_materials(master: DataFrame) -> DataFrame:
@@ -95,8 +103,8 @@ def semi_master_values(source: DataFrame, master: DataFrame) -> DataFrame:
     return source.join(materials, source["value"] == materials["_material"], "left_semi")
 
 
-def qualified_groups(source: DataFrame, master: DataFrame) -> DataFrame:
-    """Strategy F4_MX: every row of a group once per qualifying ``TYPE_A`` row of that group and table.
+def qualified_groups(source: DataFrame, master: DataFrame, multiply: bool = True) -> DataFrame:
+    """Strategy F4_MX: every row of a group once per qualifying ``TYPE_A`` row of that group and table, or at most once.
 
     Qualifying rows are counted per (table, group) before the join, so a
     group's rows meet one count instead of every qualifying row.
@@ -107,21 +115,18 @@ def qualified_groups(source: DataFrame, master: DataFrame) -> DataFrame:
     counts = qualifying.groupBy(F.col("table_path").alias("_tp"), F.col("col5").alias("_grp")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    joined = source.join(
-        counts, (source["table_path"] == counts["_tp"]) & (source["col5"] == counts["_grp"]), "inner"
-    ).drop("_tp", "_grp")
-    return repeat_rows(joined, "_n").select(*source.columns)
+    same_group = (source["table_path"] == counts["_tp"]) & (source["col5"] == counts["_grp"])
+    return _matching(source, counts, same_group, multiply)
 
 
-def sibling_partners(source: DataFrame, partners: DataFrame, folder: str) -> DataFrame:
-    """Strategy TABLE_X: each row once per partner row of batch ``folder`` with ``id == id_y``."""
+def sibling_partners(source: DataFrame, partners: DataFrame, folder: str, multiply: bool = True) -> DataFrame:
+    """Strategy TABLE_X: each row once per partner row of batch ``folder`` with ``id == id_y``, or at most once."""
     counts = (
         partners.filter((F.col("batch") == folder) & F.col("id").isNotNull())
         .groupBy(F.col("id").alias("_pid"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    joined = source.join(counts, source["id_y"] == counts["_pid"], "inner").drop("_pid")
-    return repeat_rows(joined, "_n").select(*source.columns)
+    return _matching(source, counts, source["id_y"] == counts["_pid"], multiply)
 
 
 def target_folder(strategy: str, folder: str) -> str:
@@ -131,9 +136,12 @@ def target_folder(strategy: str, folder: str) -> str:
 
 def copy_rows(
     strategy: str, source: DataFrame, master: DataFrame, partners: DataFrame, folder: str,
-    region: Region = DEFAULT_REGION,
+    region: Region = DEFAULT_REGION, multiply: bool = True,
 ) -> DataFrame:
-    """The rows strategy ``strategy`` writes for the ``source`` rows of batch folder ``folder``."""
+    """The rows strategy ``strategy`` writes for the ``source`` rows of batch folder ``folder``.
+
+    Without ``multiply`` the joins only filter: a source row is written at most once.
+    """
     if strategy == "FL":
         return full(source)
     if strategy == "F1":
@@ -141,9 +149,9 @@ def copy_rows(
     if strategy == "F2":
         return plant_filter(source, region)
     if strategy == "F3_JOIN":
-        return join_master_documents(source, master)
+        return join_master_documents(source, master, multiply)
     if strategy == "F4_MX":
-        return qualified_groups(source, master)
+        return qualified_groups(source, master, multiply)
     if strategy == "TABLE_X":
-        return sibling_partners(source, partners, folder)
+        return sibling_partners(source, partners, folder, multiply)
     raise ValueError(f"unknown copy strategy {strategy!r}")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 30_000_000
@@ -56,3 +58,48 @@ def rows_per_file(spark, path: str) -> DataFrame:
     """
     data = spark.read.parquet(path)
     return data.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count("*").alias("rows"))
+
+
+# ---------------------------------------------------------------- folders replaced as a set
+
+
+def folder_key(name: str) -> str:
+    """Key of a folder name in a path: its hex, safe whatever the name holds."""
+    return name.encode("utf-8").hex().upper()
+
+
+def _data_files(spark: SparkSession, folder: str) -> frozenset[str]:
+    """Names of the data files in ``folder``; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return frozenset()
+    return frozenset(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().endswith(".parquet"))
+
+
+def replace_folders(rows: DataFrame, column: str, names: Collection[str], root: str) -> None:
+    """Replace the folder of every name in ``names`` by its rows, in one partitioned write.
+
+    ``column`` holds each row's name; folders are ``<root>/folder=<key of the
+    name>``.  A name without rows ends with an empty folder, which a partitioned
+    write alone would leave as it was.  Folders of other names are untouched.
+    """
+    spark = rows.sparkSession
+    folders = [f"{root}/folder={folder_key(name)}" for name in names]
+    before = {folder: files for folder in folders if (files := _data_files(spark, folder))}
+    write_partitions(rows.withColumn("folder", F.hex(column)), root, ["folder"])
+    # New files have new names, so a folder with the same files got no rows.
+    empty = rows.limit(0)
+    for folder, files in before.items():
+        if _data_files(spark, folder) == files:
+            empty.write.mode("overwrite").parquet(folder)
+
+
+def rows_per_folder(spark: SparkSession, names: Collection[str], root: str) -> dict[str, int]:
+    """Rows that the folder of each name holds, counted from the written files."""
+    held = {folder_key(name): name for name in names if _data_files(spark, f"{root}/folder={folder_key(name)}")}
+    counts = dict.fromkeys(names, 0)
+    if held:
+        written = spark.read.schema("folder string").parquet(root).filter(F.col("folder").isin(list(held)))
+        counts |= {held[r["folder"]]: r["count"] for r in written.groupBy("folder").count().collect()}
+    return counts

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import control, inventory, lake_state, landing, modeling, replication, retail
+from sluice.plans import control, grouped_copies, inventory, lake_state, landing, modeling, replication, retail
 from tests.conftest import assert_same_rows, tables_dir
 
 CASES = [
@@ -61,6 +61,8 @@ CASES = [
     (inventory.landing_file_inventory, inventory.LANDING_FILE_INVENTORY_SQL),
     (lake_state.merge_lake_deltas, lake_state.MERGE_LAKE_DELTAS_SQL),
     (lake_state.enrich_records_with_partner, lake_state.ENRICH_RECORDS_WITH_PARTNER_SQL),
+    (grouped_copies.provision_environment, grouped_copies.PROVISION_ENVIRONMENT_SQL),
+    (grouped_copies.replicate_batch_by_control, grouped_copies.REPLICATE_BATCH_BY_CONTROL_SQL),
     (modeling.evaluate_regression, modeling.EVALUATE_REGRESSION_SQL),
 ]
 
