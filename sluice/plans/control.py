@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.session import job_folder, read_table
-from sluice.sinks.delimited import write_delimited
+from sluice.sinks.delimited import holds_line_breaks, write_delimited
 from sluice.sources.delimited import read_semicolon
 
 PLAN_CAP = 400
@@ -209,8 +209,9 @@ def first_control_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> Dat
 def control_semicolon_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the control table as semicolon text with a header and read it back with inferred types."""
     target = job_folder(spark, "exports", "control_semicolon")
-    write_delimited(_control(spark, tables_dir), target, ";")
-    return read_semicolon(spark, target)
+    control = _control(spark, tables_dir)
+    write_delimited(control, target, ";")
+    return read_semicolon(spark, target, multi_line=holds_line_breaks(control))
 
 
 # ---------------------------------------------------------------- result SQL (DuckDB, views named as tables)

@@ -15,25 +15,26 @@ from a folder of files, and
 
 Everything is one distributed pass per step: line checks run for all tables at
 once as column expressions (the table's descriptor arrives as an array column
-through a join), so report and quarantine need one job each.  Typed Parquet is
-written once per distinct schema, partitioned by ``server/load_type/batch_name``
-with dynamic partition overwrite, so a rerun replaces exactly its batches.
+through a join), so report and quarantine need one job each.  The lines to load
+are written once to a folder per batch; each batch's typed table is then made
+from its own folder alone and replaces the batch's table under its staging path.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.batch_names import parse_batch_name
 from sluice.functions.descriptors import descriptor_fields, profile_type
 from sluice.functions.values import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN
-from sluice.session import job_folder, materialize, read_table, run_concurrently
-from sluice.sinks.parquet import write_partitions
+from sluice.session import job_folder, read_table, run_concurrently
+from sluice.sinks.parquet import folder_key, replace_folders, run_folder
 
 BATCH_KEYS = ["server", "batch_name"]
 FILE_KEYS = ["server", "batch_name", "file_name"]
@@ -296,12 +297,9 @@ def _typed_value(fields: Column, index: int, type_name: str) -> Column:
     raise ValueError(f"unknown column type {type_name!r}")
 
 
-PARTITION_COLUMNS = ("server", "load_type", "batch_name")
-
-
-def _unique_names(names: list[str | None]) -> list[str]:
-    """Column names for a table: repeats, without regard to case, and names of partition columns get a number."""
-    taken, out = set(PARTITION_COLUMNS), []
+def _unique_names(names: Sequence[str | None]) -> list[str]:
+    """Column names for a table: repeats, without regard to case, get a number."""
+    taken, out = set(), []
     for i, name in enumerate(names):
         base = unique = name if name else f"_c{i}"
         k = 1
@@ -313,12 +311,9 @@ def _unique_names(names: list[str | None]) -> list[str]:
     return out
 
 
-def _typed_frame(lines: DataFrame, names: list[str], types: list[str]) -> DataFrame:
-    cols = [
-        _typed_value(F.col("fields"), i, t).alias(n) for i, (n, t) in enumerate(zip(_unique_names(names), types))
-    ]
-    load_type = F.try_element_at(F.split(F.regexp_replace("batch_name", r"-+\z", ""), "-", -1), F.lit(3))
-    return lines.select(*cols, "server", load_type.alias("load_type"), "batch_name")
+def _typed_columns(names: tuple, types: tuple) -> list[Column]:
+    """The table's columns, read by position from a line's ``fields``."""
+    return [_typed_value(F.col("fields"), i, t).alias(n) for i, (n, t) in enumerate(zip(_unique_names(names), types))]
 
 
 def schema_ddl(names: Column, types: Column) -> Column:
@@ -326,58 +321,77 @@ def schema_ddl(names: Column, types: Column) -> Column:
     return F.array_join(F.zip_with(names, types, lambda n, t: F.concat(n, F.lit(" "), t)), ", ")
 
 
-def described_write_jobs(checked: DataFrame, descriptors: DataFrame, profile: str, staging_root: str) -> list:
-    """One write per described table, typed by its descriptor, ready to run.
+def batch_folder(staging_root: str, server: str, table_name: str, load_type: str, batch_name: str) -> str:
+    """Folder of a batch's table: its staging path, then its name; characters unsafe in paths are escaped."""
+    parts = [server, STAGING_FOLDER, table_name, load_type, batch_name]
+    return "/".join([staging_root, *(quote(part, safe="") for part in parts)])
+
 
-    Batches land in ``<staging_root>/<table>/server=../load_type=../batch_name=..``;
-    dynamic partition overwrite replaces exactly the batches written.
+class StagedLines:
+    """The lines of a load, written once to shared storage with a folder per batch.
+
+    ``lines`` reads them all; :meth:`write_jobs` makes each batch's table from
+    the batch's own folder.
     """
-    types_col = "d_text_types" if profile == "text" else "d_typed_types"
-    tables = (
-        checked.select("table_name").distinct()
-        .join(descriptors, F.col("table_name") == F.col("d_table"))
-        .select("table_name", "d_names", types_col)
-        .collect()
-    )
 
-    def job(table: str, names: list, types: list):
-        frame = _typed_frame(checked.filter(F.col("table_name") == table), names, types)
-        write_partitions(frame, f"{staging_root}/{table}", list(PARTITION_COLUMNS))
+    def __init__(self, lines: DataFrame, folder: str):
+        self.folder, self.schema = folder, lines.schema
+        keyed = lines.withColumn("batch_key", F.hex(F.concat_ws("/", *BATCH_KEYS)))
+        keyed.hint("rebalance", "batch_key").write.partitionBy("batch_key").parquet(folder)
+        read = lines.sparkSession.read
+        self.lines = read.schema(f"{self.schema.toDDL()}, batch_key string").parquet(folder)
+
+    def write_jobs(self, schemas: list[Row], staging_root: str) -> list:
+        """One write per batch in ``schemas`` (server, batch_name, names, types), replacing its table even by no rows."""
+        spark = self.lines.sparkSession
+        filled = {r["batch_key"] for r in self.lines.select("batch_key").distinct().collect()}
+        # Most batches share their table's schema, whose columns are built once.
+        layouts = {(tuple(b["names"]), tuple(b["types"])) for b in schemas}
+        columns = {layout: _typed_columns(*layout) for layout in layouts}
+
+        def write(batch: Row) -> None:
+            key = folder_key(f"{batch['server']}/{batch['batch_name']}")
+            # A batch without data lines has no folder.
+            held = spark.read.schema(self.schema).parquet(f"{self.folder}/batch_key={key}") if key in filled else self.lines.limit(0)
+            typed = held.select(*columns[tuple(batch["names"]), tuple(batch["types"])])
+            _, _, load_type, table_name = batch["batch_name"].split("-")[:4]
+            typed.write.mode("overwrite").parquet(
+                batch_folder(staging_root, batch["server"], table_name, load_type, batch["batch_name"])
+            )
 
-    return [
-        lambda r=row: job(r["table_name"], r["d_names"], r[types_col]) for row in tables
-    ]
+        return [lambda b=batch: write(b) for batch in schemas]
 
 
 # ---------------------------------------------------------------- inference
 
 
-def infer_batch_schemas(prepared: DataFrame, files: DataFrame, loaded_files: DataFrame) -> DataFrame:
-    """Column names and inferred types of every batch loaded by inference.
+INFERRED_TYPES = ("int", "bigint", "double", "string")
+
+
+def infer_batch_schemas(data: DataFrame, files: DataFrame) -> DataFrame:
+    """Column names and inferred types of every batch with a file in ``files``, from its lines in ``data``.
 
-    Names come from the header of the batch's first loaded file (lowest
-    file_name).  A column is 'int' when every non-empty value is a 32-bit
-    integer, else 'bigint' for 64 bits, else 'double' for decimal numbers,
-    else 'string'; a column without values is 'string'.
+    Names come from the header of the batch's first file (lowest file_name).  A
+    column takes the narrowest type that holds every non-empty value: 32-bit
+    integer, 64-bit integer, decimal number, else text; a column without values
+    is text.
     """
-    first = (
-        loaded_files.join(files.select(*FILE_KEYS, "header"), FILE_KEYS)
-        .groupBy(*BATCH_KEYS)
-        .agg(F.min_by("header", "file_name").alias("header"))
-        .select(*BATCH_KEYS, F.split("header", "\t", -1).alias("names"))
-    )
-    values = prepared.filter("is_data").join(loaded_files, FILE_KEYS, "left_semi")
-    cells = values.select(*BATCH_KEYS, F.posexplode("fields").alias("pos", "v")).filter(F.col("v") != "")
-    flags = cells.groupBy(*BATCH_KEYS, "pos").agg(
-        F.bool_and(F.col("v").rlike(INTEGER_PATTERN) & F.col("v").try_cast("int").isNotNull()).alias("is_int"),
-        F.bool_and(F.col("v").rlike(INTEGER_PATTERN) & F.col("v").try_cast("bigint").isNotNull()).alias("is_long"),
-        F.bool_and(F.col("v").rlike(DECIMAL_PATTERN) & F.col("v").try_cast("double").isNotNull()).alias("is_double"),
-    )
-    inferred = F.when(F.col("is_int"), "int").when(F.col("is_long"), "bigint").when(F.col("is_double"), "double")
-    typed = flags.select(*BATCH_KEYS, "pos", inferred.alias("t"))
+    first = files.groupBy(*BATCH_KEYS).agg(F.min_by("header", "file_name").alias("header"))
+    first = first.select(*BATCH_KEYS, F.split("header", "\t", -1).alias("names"))
+    value = F.col("v")
+    # The place in INFERRED_TYPES of the narrowest type that holds the value.
+    rank = (
+        F.when(value.rlike(INTEGER_PATTERN) & value.try_cast("int").isNotNull(), 0)
+        .when(value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull(), 1)
+        .when(value.rlike(DECIMAL_PATTERN) & value.try_cast("double").isNotNull(), 2)
+        .otherwise(3)
+    )
+    cells = data.select(*BATCH_KEYS, F.posexplode("fields").alias("pos", "v")).filter(value != "")
+    typed = cells.groupBy(*BATCH_KEYS, "pos").agg(F.max(rank).alias("rank"))
     columns = first.select(*BATCH_KEYS, F.posexplode("names").alias("pos", "name"))
+    types = F.array(*[F.lit(t) for t in INFERRED_TYPES])
     per_col = columns.join(typed, [*BATCH_KEYS, "pos"], "left").select(
-        *BATCH_KEYS, "pos", "name", F.coalesce("t", F.lit("string")).alias("type")
+        *BATCH_KEYS, "pos", "name", F.get(types, F.coalesce("rank", F.lit(3))).alias("type")
     )
     return per_col.groupBy(*BATCH_KEYS).agg(
         F.sort_array(F.collect_list(F.struct("pos", "name", "type"))).alias("cols")
@@ -388,51 +402,14 @@ def infer_batch_schemas(prepared: DataFrame, files: DataFrame, loaded_files: Dat
     )
 
 
-def inferred_write_jobs(
-    prepared: DataFrame, loaded_files: DataFrame, schemas: DataFrame, staging_root: str
-) -> tuple[list, DataFrame]:
-    """One write per distinct (table, schema) of the batches loaded by inference, ready to run.
-
-    Returns the jobs and the persisted data lines they read, to release afterwards.
-    """
-    rows = schemas.select(
-        *BATCH_KEYS, "names", "types", parse_batch_name(F.col("batch_name"))["table_name"].alias("table_name")
-    ).collect()
-    groups: dict[tuple, list[str]] = defaultdict(list)
-    for r in rows:
-        groups[(r["table_name"], tuple(r["names"]), tuple(r["types"]))].append(r["batch_name"])
-    data = prepared.filter("is_data").join(loaded_files, FILE_KEYS, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-
-    def job(table: str, names: tuple, types: tuple, batch_names: list):
-        frame = _typed_frame(data.filter(F.col("batch_name").isin(batch_names)), list(names), list(types))
-        write_partitions(frame, f"{staging_root}/{table}", list(PARTITION_COLUMNS))
-
-    # Groups write disjoint batch partitions; dynamic overwrite commits each job
-    # through its own staging folder, so groups of one table may run together.
-    # Each job builds its own DataFrame, so plan analysis also runs side by side.
-    jobs = [
-        lambda k=key, b=batch_names: job(k[0], k[1], k[2], b)
-        for key, batch_names in sorted(groups.items(), key=lambda kv: str(kv[0]))
-    ]
-    return jobs, data
-
-
-def write_inferred(prepared: DataFrame, loaded_files: DataFrame, schemas: DataFrame, staging_root: str) -> None:
-    """Write batches loaded by inference: one job per distinct (table, schema), side by side."""
-    jobs, data = inferred_write_jobs(prepared, loaded_files, schemas, staging_root)
-    run_concurrently(jobs)
-    data.unpersist()
-
-
 # ---------------------------------------------------------------- whole loads
 
 
 @dataclass
 class LandingInputs:
-    """The landing lines prepared once, with batches, descriptors and the file report.
+    """The landing lines prepared, with batches, descriptors and the file report.
 
-    Batches, descriptors and the file report hold one row per batch, table or
-    file; they are persisted once because every later step reads them.
+    Batches, descriptors and the file report hold one row per batch, table or file.
     """
 
     prepared: DataFrame
@@ -447,68 +424,89 @@ class LandingInputs:
         names = lines.select(*BATCH_KEYS)
         if listed is not None:
             names = names.unionByName(listed.select(*BATCH_KEYS))
-        batches = materialize(parse_batches(names))
-        table_desc = materialize(table_descriptors(descriptors))
-        files = materialize(file_report(prepared, batches, table_desc, listed))
-        return cls(prepared, batches, table_desc, files)
+        batches = parse_batches(names)
+        table_desc = table_descriptors(descriptors)
+        return cls(prepared, batches, table_desc, file_report(prepared, batches, table_desc, listed))
 
+    @contextmanager
+    def kept(self) -> Iterator[None]:
+        """Keep the small tables in memory during a load, whose every step reads them."""
+        small = (self.batches, self.descriptors, self.files)
+        for table in small:
+            table.persist()
+        try:
+            yield
+        finally:
+            for table in small:
+                table.unpersist()
 
-def _described_batches(inputs: LandingInputs) -> DataFrame:
-    visible = inputs.files.filter(F.col("table_name").isNotNull() & (F.col("status") != "hidden"))
-    return visible.join(
-        inputs.descriptors.select("d_table", "d_names", "d_text_types", "d_typed_types"),
-        F.col("table_name") == F.col("d_table"),
-    ).groupBy(*BATCH_KEYS, "table_name").agg(
-        F.first("d_names").alias("d_names"),
-        F.first("d_text_types").alias("d_text_types"),
-        F.first("d_typed_types").alias("d_typed_types"),
+
+def _visible_files(inputs: LandingInputs) -> DataFrame:
+    return inputs.files.filter(F.col("table_name").isNotNull() & (F.col("status") != "hidden"))
+
+
+def _described_schemas(files: DataFrame, descriptors: DataFrame, types: str) -> DataFrame:
+    """Names and types, from the table's descriptor, of every batch with a file in ``files``."""
+    batches = files.select(*BATCH_KEYS, "table_name").distinct()
+    return batches.join(descriptors, F.col("table_name") == F.col("d_table")).select(
+        *BATCH_KEYS, "table_name", F.col("d_names").alias("names"), F.col(types).alias("types")
     )
 
 
+def _report(rows: DataFrame) -> DataFrame:
+    """A load's report, one row per batch, computed now: later runs may change what it was read from."""
+    return rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
+
+
 def load_described(inputs: LandingInputs, profile: str, staging_root: str) -> DataFrame:
     """Load every described batch under ``profile`` and report rows and rejected lines per batch.
 
     Rejected lines also go, with their reasons, to ``<staging_root>_rejected``.
     """
-    checked = checked_lines(
-        inputs.prepared, inputs.files, inputs.descriptors, profile, skip_mismatched=False
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    run_concurrently(
-        described_write_jobs(checked, inputs.descriptors, profile, staging_root)
-        + [lambda: write_partitions(quarantine_rows(checked), f"{staging_root}_rejected", ["batch_name"])]
-    )
-    counts = checked.groupBy("batch_name").agg(
-        F.count("*").alias("rows"), F.count_if("rejected").alias("rejected")
-    )
-    types_col = "d_text_types" if profile == "text" else "d_typed_types"
-    batches = _described_batches(inputs)
-    report = batches.join(counts, "batch_name", "left").select(
-        *BATCH_KEYS,
-        "table_name",
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-        schema_ddl(F.col("d_names"), F.col(types_col)).alias("schema_ddl"),
-    )
-    report = materialize(report)
-    checked.unpersist()
-    return report
+    with inputs.kept(), run_folder(inputs.prepared.sparkSession, f"{staging_root}_lines") as folder:
+        checked = checked_lines(inputs.prepared, inputs.files, inputs.descriptors, profile, skip_mismatched=False)
+        staged = StagedLines(checked.drop("d_names", "d_types"), folder)
+        schemas = _described_schemas(_visible_files(inputs), inputs.descriptors, f"d_{profile}_types")
+        batches = schemas.collect()
+        run_concurrently(
+            [lambda: _replace_quarantine(staged.lines, batches, f"{staging_root}_rejected")]
+            + staged.write_jobs(batches, staging_root)
+        )
+        counts = staged.lines.groupBy(*BATCH_KEYS).agg(
+            F.count("*").alias("rows"), F.count_if("rejected").alias("rejected")
+        )
+        return _report(schemas.join(counts, BATCH_KEYS, "left").select(
+            *BATCH_KEYS,
+            "table_name",
+            F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+            F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
+            schema_ddl(F.col("names"), F.col("types")).alias("schema_ddl"),
+        ))
+
+
+def _replace_quarantine(lines: DataFrame, batches: list[Row], quarantine_root: str) -> None:
+    """Replace the rejected lines kept of every batch loaded, also where none is rejected any more."""
+    replace_folders(quarantine_rows(lines), "batch_name", {b["batch_name"] for b in batches}, quarantine_root)
 
 
 def load_inferred(inputs: LandingInputs, staging_root: str) -> DataFrame:
     """Load every valid batch with inferred types and report rows and schema per batch."""
-    loaded = inputs.files.filter(F.col("table_name").isNotNull() & (F.col("status") != "hidden")).select(*FILE_KEYS)
-    loaded = materialize(loaded)
-    schemas = materialize(infer_batch_schemas(inputs.prepared, inputs.files, loaded))
-    write_inferred(inputs.prepared, loaded, schemas, staging_root)
-    counts = inputs.files.join(loaded, FILE_KEYS, "left_semi").groupBy(*BATCH_KEYS).agg(
-        F.sum("data_lines").alias("rows")
-    )
-    return counts.join(schemas, BATCH_KEYS, "left").select(
-        *BATCH_KEYS,
-        F.col("rows").cast("long").alias("rows"),
-        F.size("names").cast("int").alias("columns"),
-        schema_ddl(F.col("names"), F.col("types")).alias("schema_ddl"),
-    )
+    with inputs.kept(), run_folder(inputs.prepared.sparkSession, f"{staging_root}_lines") as folder:
+        files = _visible_files(inputs)
+        data = inputs.prepared.filter("is_data").join(files.select(*FILE_KEYS), FILE_KEYS, "left_semi")
+        staged = StagedLines(data.select(*BATCH_KEYS, "fields"), folder)
+        spark = inputs.prepared.sparkSession
+        inferred = infer_batch_schemas(staged.lines, files)
+        batches = inferred.collect()
+        run_concurrently(staged.write_jobs(batches, staging_root))
+        counts = files.groupBy(*BATCH_KEYS).agg(F.sum("data_lines").alias("rows"))
+        schemas = spark.createDataFrame(batches, inferred.schema)
+        return _report(counts.join(schemas, BATCH_KEYS, "left").select(
+            *BATCH_KEYS,
+            F.col("rows").cast("long").alias("rows"),
+            F.size("names").cast("int").alias("columns"),
+            schema_ddl(F.col("names"), F.col("types")).alias("schema_ddl"),
+        ))
 
 
 def ingest_by_policy(
@@ -520,52 +518,52 @@ def ingest_by_policy(
     quarantine table, and each batch gets one report row.  A batch with no
     loadable file is 'failed' and writes nothing, so its target is untouched.
     """
-    files = inputs.files.filter(F.col("table_name").isNotNull())
-    loadable = files.filter(~F.col("status").isin("hidden", "mismatch"))
-    described = loadable.filter(F.col("status") == "ok").select(*FILE_KEYS)
-    inferred_files = loadable.filter(F.col("status") == "no_descriptor").select(*FILE_KEYS)
-
-    checked = checked_lines(
-        inputs.prepared, inputs.files, inputs.descriptors, "text", skip_mismatched=True
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    inferred_files = materialize(inferred_files)
-    schemas = materialize(infer_batch_schemas(inputs.prepared, inputs.files, inferred_files))
-    inferred_jobs, inferred_data = inferred_write_jobs(inputs.prepared, inferred_files, schemas, staging_root)
-    run_concurrently(
-        described_write_jobs(checked, inputs.descriptors, "text", staging_root)
-        + [lambda: write_partitions(quarantine_rows(checked), quarantine_root, ["batch_name"])]
-        + inferred_jobs
-    )
-    inferred_data.unpersist()
+    with inputs.kept(), run_folder(inputs.prepared.sparkSession, f"{staging_root}_lines") as folder:
+        files = inputs.files.filter(F.col("table_name").isNotNull())
+        undescribed = files.filter(F.col("status") == "no_descriptor")
+        checked = checked_lines(inputs.prepared, inputs.files, inputs.descriptors, "text", skip_mismatched=True)
+        others = inputs.prepared.filter("is_data").join(undescribed.select(*FILE_KEYS), FILE_KEYS, "left_semi")
+        staged = StagedLines(
+            checked.drop("d_names", "d_types").unionByName(
+                others.select(*FILE_KEYS, "line_no", "text", "fields", F.lit(False).alias("rejected")),
+                allowMissingColumns=True,
+            ),
+            folder,
+        )
+        without_descriptor = staged.lines.join(undescribed.select(*BATCH_KEYS).distinct(), BATCH_KEYS, "left_semi")
+        described = _described_schemas(files.filter(F.col("status") == "ok"), inputs.descriptors, "d_text_types")
+        batches = described.drop("table_name").collect() + infer_batch_schemas(without_descriptor, undescribed).collect()
+        run_concurrently(
+            [lambda: _replace_quarantine(staged.lines, batches, quarantine_root)]
+            + staged.write_jobs(batches, staging_root)
+        )
+        rejected = staged.lines.groupBy(*BATCH_KEYS).agg(F.count_if("rejected").alias("rejected"))
+        return _report(_policy_report(inputs, files, rejected, server_envs))
 
-    rejected = checked.groupBy("batch_name").agg(F.count_if("rejected").alias("rejected"))
+
+def _policy_report(inputs: LandingInputs, files: DataFrame, rejected: DataFrame, server_envs: DataFrame) -> DataFrame:
+    skipped = F.col("status").isin("hidden", "mismatch")
     per_batch = files.groupBy(*BATCH_KEYS, "table_name").agg(
         F.count_if(F.col("status") == "hidden").cast("int").alias("hidden_files"),
         F.count_if(F.col("status") == "mismatch").cast("int").alias("mismatched_files"),
-        F.count_if(~F.col("status").isin("hidden", "mismatch")).cast("int").alias("files_loaded"),
-        F.sum(F.when(~F.col("status").isin("hidden", "mismatch"), F.col("data_lines"))).alias("rows"),
-        F.max(F.col("status") == "no_descriptor").alias("inferred"),
+        F.count_if(~skipped).cast("int").alias("files_loaded"),
+        F.sum(F.when(~skipped, F.col("data_lines"))).alias("rows"),
     )
     routes = route(inputs.batches, server_envs).select(*BATCH_KEYS, "env")
-    report = per_batch.join(routes, BATCH_KEYS, "left").join(rejected, "batch_name", "left")
-    described_tables = inputs.descriptors.select(F.col("d_table").alias("table_name"), F.lit(True).alias("described"))
-    report = report.join(described_tables, "table_name", "left")
-    policy = F.when(F.col("described"), "descriptor").otherwise("inferred")
-    result = report.select(
+    described = inputs.descriptors.select(F.col("d_table").alias("table_name"), F.lit(True).alias("described"))
+    report = per_batch.join(routes, BATCH_KEYS, "left").join(rejected, BATCH_KEYS, "left")
+    return report.join(described, "table_name", "left").select(
         *BATCH_KEYS,
         "table_name",
         "env",
-        policy.alias("policy"),
+        F.when(F.col("described"), "descriptor").otherwise("inferred").alias("policy"),
         "files_loaded",
         "hidden_files",
         "mismatched_files",
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.when(F.col("described"), F.coalesce("rejected", F.lit(0))).otherwise(0).cast("long").alias("rejected"),
+        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
         F.when(F.col("files_loaded") == 0, "failed").otherwise("ok").alias("status"),
     )
-    result = materialize(result)
-    checked.unpersist()
-    return result
 
 
 # ---------------------------------------------------------------- jobs over a tables folder

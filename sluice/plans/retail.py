@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import exploration as ex
 from sluice.session import job_folder, read_table
-from sluice.sinks.delimited import write_delimited
+from sluice.sinks.delimited import holds_line_breaks, write_delimited
 from sluice.sources.delimited import read_csv, read_delimited_schema
 
 NUMERIC_COLUMNS = [
@@ -142,8 +142,9 @@ def fill_numeric_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_purchases_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export purchases as header CSV (no index column) and read them back with inferred types."""
     target = job_folder(spark, "exports", "purchases_csv")
-    write_delimited(_purchases(spark, tables_dir), target, ",")
-    return read_csv(spark, target)
+    purchases = _purchases(spark, tables_dir)
+    write_delimited(purchases, target, ",")
+    return read_csv(spark, target, multi_line=holds_line_breaks(purchases))
 
 
 def read_requests_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +152,7 @@ def read_requests_declared_schema(spark: SparkSession, tables_dir: str) -> DataF
     requests = _requests(spark, tables_dir)
     target = job_folder(spark, "exports", "requests_csv")
     write_delimited(requests, target, ",")
-    return read_delimited_schema(spark, target, requests.schema, ",")
+    return read_delimited_schema(spark, target, requests.schema, ",", multi_line=holds_line_breaks(requests))
 
 
 def remap_unseen_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +70,26 @@ def folder_key(name: str) -> str:
     return name.encode("utf-8").hex().upper()
 
 
+def _located(spark: SparkSession, folder: str):
+    """The file system and path object of ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+@contextmanager
+def run_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` for one run's intermediate tables, removed when the run ends."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        fs, path = _located(spark, folder)
+        fs.delete(path, True)
+
+
 def _data_files(spark: SparkSession, folder: str) -> frozenset[str]:
     """Names of the data files in ``folder``; none if it does not exist."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = _located(spark, folder)
     if not fs.exists(path):
         return frozenset()
     return frozenset(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().endswith(".parquet"))

@@ -102,7 +102,7 @@ def test_delimited_round_trip_keeps_text(spark, tmp_path):
     df = spark.createDataFrame(rows, schema)
     path = str(tmp_path / "semi")
     write_delimited(df, path, ";")
-    back = read_delimited(spark, path, ";")
+    back = read_delimited(spark, path, ";", multi_line=True)
     assert [f.dataType.simpleString() for f in back.schema.fields] == [
         "bigint", "string", "string", "string", "string", "timestamp_ntz"
     ]

@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from sluice.plans import landing
+from sluice.session import job_folder
 from tests.conftest import normalised, tables_dir
 
 INT = re.compile(r"[+-]?[0-9]+")
@@ -225,14 +226,16 @@ def test_policy_rerun_overwrites(spark):
     first = landing.ingest_by_descriptor_policy(spark, folder).collect()
     second = landing.ingest_by_descriptor_policy(spark, folder).collect()
     assert normalised(first) == normalised(second)
-    from sluice.session import job_folder
+    root = job_folder(spark, "landing_policy", "staging")
+    ours = [r for r in first if r["table_name"] == "MATDOC" and r["status"] == "ok"]
+    assert ours
+    for r in ours:
+        assert spark.read.parquet(staged_folder(root, r["server"], r["batch_name"])).count() == r["rows"]
 
-    staged = spark.read.option("basePath", job_folder(spark, "landing_policy", "staging")).parquet(
-        job_folder(spark, "landing_policy", "staging") + "/MATDOC"
-    )
-    ours = [r["batch_name"] for r in first if r["table_name"] == "MATDOC" and r["status"] == "ok"]
-    loaded = sum(r["rows"] for r in first if r["batch_name"] in ours)
-    assert staged.filter(staged["batch_name"].isin(ours)).count() == loaded
+
+def staged_folder(root, server, batch_name):
+    _, _, load_type, table = batch_name.split("-")[:4]
+    return landing.batch_folder(str(root), server, table, load_type, batch_name)
 
 
 def _text_value(v, t):
@@ -272,9 +275,7 @@ def test_policy_staged_values(spark, landing_case, tmp_path):
             expected[batch].append(tuple(_text_value(v, t) for v, t in zip(fields, types)))
     assert out
     for r in out:
-        load_type = r["batch_name"].rstrip("-").split("-")[2]
-        path = tmp_path / "st" / r["table_name"] / f"server={r['server']}" / f"load_type={load_type}"
-        staged = spark.read.parquet(str(path / f"batch_name={r['batch_name']}"))
+        staged = spark.read.parquet(staged_folder(tmp_path / "st", r["server"], r["batch_name"]))
         assert normalised(staged.collect()) == normalised(expected[r["batch_name"]])
 
 
@@ -300,13 +301,7 @@ def test_inferred_staged_values(spark, landing_case, tmp_path):
                 None if v in (None, "") else (int(v) if t in ("int", "bigint") else float(v) if t == "double" else v)
                 for v, t in zip(fields, types)
             ))
-        table = r["batch_name"].rstrip("-").split("-")[3]
-        load_type = r["batch_name"].rstrip("-").split("-")[2]
-        path = tmp_path / "st" / table / f"server={r['server']}" / f"load_type={load_type}"
-        path = path / f"batch_name={r['batch_name']}"
-        if not expected:
-            continue
-        staged = spark.read.parquet(str(path))
+        staged = spark.read.parquet(staged_folder(tmp_path / "st", r["server"], r["batch_name"]))
         assert [f.dataType.simpleString() for f in staged.schema.fields] == types
         assert normalised(staged.collect()) == normalised(expected)
         checked += 1
@@ -314,7 +309,7 @@ def test_inferred_staged_values(spark, landing_case, tmp_path):
 
 
 def test_names_that_clash_load_beside_each_other(spark, tmp_path):
-    # Made-up landing lines: one header names a partition column, one repeats a name in other case.
+    # Made-up landing lines: one header names a column of the lines, and repeats a name in other case.
     headers = {"CLASH": "SERVER\tAmount\tAMOUNT", "PLAIN": "A\tB\tC"}
     lines = [
         ("srv", f"20240101-000000-IL-{table}-x", "f", number, line)
@@ -325,8 +320,8 @@ def test_names_that_clash_load_beside_each_other(spark, tmp_path):
     none = spark.createDataFrame([], "table_name string, descriptor string, updated_at timestamp")
     report = landing.load_inferred(landing.LandingInputs.build(frame, none), str(tmp_path)).collect()
     assert sorted((row.batch_name.split("-")[3], row.rows) for row in report) == [("CLASH", 1), ("PLAIN", 1)]
-    written = spark.read.parquet(str(tmp_path / "CLASH")).first().asDict()
-    assert (written["SERVER_2"], written["Amount"], written["AMOUNT_2"], written["server"]) == ("a", 1, 2, "srv")
+    written = spark.read.parquet(staged_folder(tmp_path, "srv", "20240101-000000-IL-CLASH-x")).first().asDict()
+    assert written == {"SERVER": "a", "Amount": 1, "AMOUNT_2": 2}
 
 
 def test_profile_loads_keep_rejected_lines(spark, tmp_path):
@@ -338,3 +333,22 @@ def test_profile_loads_keep_rejected_lines(spark, tmp_path):
     report = landing.load_described(landing.LandingInputs.build(frame, described), "text", str(tmp_path / "staged")).collect()
     assert [row.rejected for row in report] == [1]
     assert [row.line_no for row in spark.read.parquet(str(tmp_path / "staged_rejected")).collect()] == [3]
+
+
+def test_a_redelivery_replaces_the_batch_and_its_rejected_lines(spark, tmp_path):
+    # Made-up deliveries of one batch: with a bad value, corrected, and with no data lines.
+    batch, fields = "20240101-000000-IL-T-x", json.dumps([{"N": "A", "L": "a", "T": "I"}])
+    described = spark.createDataFrame([("T", fields, dt.datetime(2024, 1, 1))], "table_name string, descriptor string, updated_at timestamp")
+    envs = spark.createDataFrame([("srv", "dev", "z")], "server string, env string, zone string")
+    held = []
+    for lines in (["A", "1", "no"], ["A", "1", "2"], ["A"]):
+        frame = spark.createDataFrame(
+            [("srv", batch, "f", number, line) for number, line in enumerate(lines, 1)],
+            "server string, batch_name string, file_name string, line_no long, line string",
+        )
+        inputs = landing.LandingInputs.build(frame, described)
+        report = landing.ingest_by_policy(inputs, envs, str(tmp_path / "st"), str(tmp_path / "q")).first()
+        staged = spark.read.parquet(staged_folder(tmp_path / "st", "srv", batch))
+        held.append((report["rows"], staged.count(), spark.read.parquet(str(tmp_path / "q")).count()))
+        assert not inputs.files.storageLevel.useMemory
+    assert held == [(2, 2, 1), (2, 2, 0), (0, 0, 0)]

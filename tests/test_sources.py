@@ -118,5 +118,7 @@ def test_listing_counts_hidden_files(spark, tmp_path):
         ("20240105-080436-DL-GLLINE-p1", 1, 1, 1, "ok"),
         ("20240106-080436-DL-GLLINE-p2", 0, 1, 0, "failed"),
     ]
-    staged = spark.read.parquet(str(tmp_path / "staging" / "GLLINE"))
+    staged = spark.read.parquet(
+        landing.batch_folder(str(tmp_path / "staging"), "QVA_100", "GLLINE", "DL", "20240105-080436-DL-GLLINE-p1")
+    )
     assert [(r["DOCNO"], r["PRICE"]) for r in staged.collect()] == [("0001", 1.5)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sluice.operators.regression import fit_forest, score
-from sluice.plans.landing import LandingInputs, ingest_by_policy
+from sluice.plans.landing import LandingInputs, batch_folder, ingest_by_policy
 from sluice.streaming.landing_stream import ingest_landing_stream
 from sluice.streaming.scoring_stream import score_request_stream
 from tests.conftest import normalised, tables_dir
@@ -38,10 +38,9 @@ def test_landing_stream_matches_batch_after_restart(spark, tmp_path):
     assert normalised(again.select(batch.columns).collect()) == normalised(batch.collect())
     # Each batch is its own typed table (inferred batches of one table may differ), so compare per batch.
     for r in batch.filter("status = 'ok'").collect():
-        load_type = r["batch_name"].rstrip("-").split("-")[2]
-        folder = f"{r['table_name']}/server={r['server']}/load_type={load_type}/batch_name={r['batch_name']}"
-        streamed_rows = spark.read.parquet(f"{out}/staging/{folder}")
-        batch_rows = spark.read.parquet(str(tmp_path / "b_staging" / folder))
+        place = (r["server"], r["table_name"], r["batch_name"].split("-")[2], r["batch_name"])
+        streamed_rows = spark.read.parquet(batch_folder(f"{out}/staging", *place))
+        batch_rows = spark.read.parquet(batch_folder(str(tmp_path / "b_staging"), *place))
         assert streamed_rows.schema == batch_rows.schema
         assert normalised(streamed_rows.collect()) == normalised(batch_rows.collect())
     streamed_q = spark.read.parquet(f"{out}/quarantine")
