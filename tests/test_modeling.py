@@ -166,3 +166,23 @@ def test_split_parts_are_disjoint_and_complete(spark, keyed):
     assert not ids_train & ids_test
     assert len(ids_train) + len(ids_test) == 5000
     assert 0.65 < len(ids_train) / 5000 < 0.75
+
+
+def test_model_comparison_covers_every_line_once_per_model(spark):
+    purchases = spark.read.parquet(f"{tables_dir('sf0.01')}/purchases.parquet")
+    rows = modeling.compare_purchase_models(spark, tables_dir("sf0.01")).collect()
+    total = purchases.count()
+    squares = {}
+    for model in ("linear", "forest"):
+        mine = [r for r in rows if r["model"] == model]
+        assert sum(r["n"] for r in mine) == total
+        squares[model] = sum(r["n"] * r["rmse"] ** 2 for r in mine)
+    baseline = sum(r["n"] * r["baseline_rmse"] ** 2 for r in rows if r["model"] == "forest")
+    assert (squares["forest"] / baseline) ** 0.5 <= 0.75
+    assert {r["model"] for r in rows if r["best"]} == {min(squares, key=squares.get)}
+
+
+def test_lines_of_one_fold_cannot_be_predicted(spark):
+    one = spark.read.parquet(f"{tables_dir('sf0.001')}/purchases.parquet").limit(1)
+    rows = modeling.compare_models(one, {"forest": rg.fit_forest}).collect()
+    assert [(r["n"], r["rmse"], r["baseline_rmse"]) for r in rows] == [(1, None, None)]
