@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.sluice.output.root"
@@ -42,17 +41,6 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "sluice", *parts])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Persist ``df`` (memory, spilling to disk) and compute it once, for reuse by later steps.
-
-    Lost blocks are recomputed from lineage, so results stay right when
-    executors go away.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
-
-
 MAX_CONCURRENT_JOBS = 8
 
 
