@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from sluice.llm.checkpoints import cut_lineage
 
-#: Sites on which a line must stand to be boilerplate, and the words it must have.
+#: Sites on which a line must stand to be boilerplate.
 MIN_SITES = 10
-MIN_WORDS = 3
 #: Precision of the sketches (2^12 registers, 1.6 % standard error), and how far estimates are distrusted.
 SKETCH_BITS = 12
 DISTRUST = 0.1
@@ -25,14 +24,15 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
 
 
-def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
+def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``line`` (its hash) and ``first_doc`` (smallest ``doc_id`` holding it) of lines on ``min_sites`` sites or more.
 
     A document's site is its ``source``; a missing one counts as one more site.
+    Lines of any length count, except those of white space alone.
     """
     line = F.explode(F.split("text", "\n")).alias("text")
     lines = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), line)
-    lines = lines.filter(F.col("text").rlike(rf"(?:\S+\s+){{{min_words - 1}}}\S")).select("doc_id", "site", line_key(F.col("text")).alias("line"))
+    lines = lines.filter(F.col("text").rlike(r"[^\s\p{Z}]")).select("doc_id", "site", line_key(F.col("text")).alias("line"))
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"), F.min("doc_id").alias("first_doc"))
     margin = max(1, round(DISTRUST * min_sites))
     spread = cut_lineage(spread.filter(F.col("sites") >= min_sites - margin))
@@ -41,16 +41,15 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES, min_word
     return cut_lineage(spread.filter(F.col("sites") > min_sites + margin).union(exact.filter(F.col("sites") >= min_sites).select("line", "sites", "first_doc")).select("line", "first_doc"))
 
 
-def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """The documents with shared boilerplate lines taken out of ``text``, all other columns unchanged.
 
     A line stays in the document with the smallest ``doc_id`` that holds it, so
-    no line is lost from the corpus.  Lines of fewer than ``min_words`` words
-    and empty lines always stay.  A null text stays null; a document of
-    boilerplate alone keeps an empty text.  ``n_chars``, if there is such a
-    column, gives the length of the new text.
+    no line is lost from the corpus.  Lines of white space alone always stay.
+    A null text stays null; a document of boilerplate alone keeps an empty text.
+    ``n_chars``, if there is such a column, gives the length of the new text.
     """
-    boilerplate = boilerplate_lines(documents, min_sites, min_words)
+    boilerplate = boilerplate_lines(documents, min_sites)
     held = documents.select("doc_id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
     found = held.join(boilerplate, "line").filter("doc_id <> first_doc").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines"))
     rows = documents.select(F.struct("*").alias("row")).join(cut_lineage(found), F.col("row.doc_id") == F.col("id"), "left")

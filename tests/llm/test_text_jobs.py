@@ -129,10 +129,19 @@ def test_lines_on_many_sites_stay_once(spark):
     rows += [(20, None, "s1", 0), (21, "", None, 0), (22, shared, None, 0), (22, shared, None, 0)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
     cleaned = line_dedup.remove_boilerplate(documents, min_sites=10).orderBy("doc_id").collect()
-    assert [row.text for row in cleaned] == [rows[0][1], *(row[1].replace(f" {shared} \n", "") for row in rows[1:12]), None, "", "", ""]
+    assert [row.text for row in cleaned] == [rows[0][1], *(row[1].replace(f"\n {shared} \nok", "") for row in rows[1:12]), None, "", "", ""]
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in cleaned if row.doc_id not in (0,))
 
 
+def test_shared_lines_of_any_length_and_script_are_removed(spark):
+    shared = ["Menu", "版权所有保留一切权利", "สงวนลิขสิทธิ์"]
+    blank = ["", " ", "\u00a0"]
+    rows = [(k, "\n".join([f"{k}", *blank, *shared]), f"s{k}") for k in range(12)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = line_dedup.remove_boilerplate(documents, min_sites=10).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == [rows[0][1], *("\n".join([f"{k}", *blank]) for k in range(1, 12))]
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><header>Site</header><nav><a href=/>Home</a></nav>"
