@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ HIDDEN_TAGS = frozenset("script style template noscript iframe object svg canvas
 FRAME_TAGS = frozenset("nav aside footer form dialog menu button".split())
 #: Elements that hold the article.
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Elements whose names describe the whole page or article, such as "has-sidebar", not a part around it.
+UNNAMED_TAGS = ARTICLE_TAGS | {"html", "body"}
 #: Words in a class, id or role that name menus, adverts, notices, forms and comments.
 FRAME_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies copyright disqus footer gdpr "
@@ -53,18 +56,29 @@ class Block(NamedTuple):
     article: bool
 
 
+@dataclass
+class Frame:
+    """An element that is, or is named as, no part of an article: its blocks, and whether it may be a wrapper of the whole page."""
+
+    first: int
+    may_wrap: bool
+    end: int | None = None
+    holds_main: bool = False
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order; character references are decoded and white space is single spaces."""
     blocks: list[Block] = []
     parts: list[str] = []
     linked_parts: list[str] = []
-    around: list[tuple[str, bool, bool]] = [("", False, False)]
+    around: list[tuple[str, Frame | None, bool]] = [("", None, False)]
+    frames: list[Frame] = []
     in_link, at, end = False, 0, len(page)
 
     def close() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
             words = len(text.split(" "))
-            blocks.append(Block(text, words, min(words, len(html.unescape(" ".join(linked_parts)).split())), *around[-1][1:]))
+            blocks.append(Block(text, words, min(words, len(html.unescape(" ".join(linked_parts)).split())), False, around[-1][2]))
         parts.clear()
         linked_parts.clear()
 
@@ -92,13 +106,46 @@ def text_blocks(page: str) -> list[Block]:
         if closing:
             depth = next((k for k in range(len(around) - 1, 0, -1) if around[k][0] == tag), None)
             if depth:
+                for _, frame, _ in around[depth:]:
+                    if frame:
+                        frame.end = len(blocks)
                 del around[depth:]
             in_link = False
         else:
-            frame = tag in FRAME_TAGS or tag == "header" and not around[-1][2] or _names_frame(found[3])
-            around.append((tag, frame or around[-1][1], tag in ARTICLE_TAGS or around[-1][2]))
+            part = tag in FRAME_TAGS and tag != "form" or tag == "header" and not around[-1][2]
+            frame = None
+            if part or tag == "form" or tag not in UNNAMED_TAGS and _names_frame(found[3]):
+                frame = Frame(len(blocks), not part)
+                frames.append(frame)
+            if tag == "main":
+                for _, outer, _ in around:
+                    if outer:
+                        outer.holds_main = True
+            around.append((tag, frame, tag in ARTICLE_TAGS or around[-1][2]))
     close()
-    return blocks
+    return [block._replace(frame=framed) for block, framed in zip(blocks, _framed(blocks, frames), strict=True)]
+
+
+def _framed(blocks: list[Block], frames: list[Frame]) -> list[bool]:
+    """Which blocks lie in a frame, other than one around the whole page.
+
+    A frame around the page holds its main element; or it is a form or a named
+    element with most of the page's words, and next to nothing, no article
+    above all, is left outside the frames.
+    """
+    words, articles = np.array([block.words for block in blocks], int), np.array([block.article for block in blocks], bool)
+    layers = np.zeros(len(blocks), int)
+    for frame in frames:
+        layers[frame.first : frame.end] += not frame.holds_main
+    for frame in frames:  # outer frames come before those within them
+        held = words[frame.first : frame.end].sum()
+        if frame.holds_main or not frame.may_wrap or 2 * held <= words.sum():
+            continue
+        free = layers == 0
+        if articles[free].any() or 10 * words[free].sum() >= held:
+            break
+        layers[frame.first : frame.end] -= 1
+    return (layers > 0).tolist()
 
 
 def _names_frame(attributes: str) -> bool:

@@ -154,6 +154,29 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert rows == [(1, "u", text, len(text)), (2, None, "", 0), (3, "u", "", 0), (3, "u", "", 0)]
 
 
+ARTICLE = "<h1>What this whole article is mainly about</h1><p>" + "The article's own words. " * 12 + "</p>"
+COMMENTS = "<div id='comments'><article><p>" + "A reader's reply to it. " * 9 + "</p></article></div>"
+MENU = "<nav><a href=/>Home</a></nav>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body class='single has-sidebar comments-open'>{MENU}<article class='post tag-social'>{ARTICLE}</article>{COMMENTS}</body>",
+        f"<body><a href=#a>Skip</a><form id=page>{MENU}<article>{ARTICLE}</article>{COMMENTS}<footer>Imprint</footer></form></body>",
+        f"<body><div class='has-sidebar'><main class='with-banner'>{ARTICLE}</main>{COMMENTS}</div><footer>{'Imprint ' * 90}</footer></body>",
+    ],
+)
+def test_names_and_forms_around_the_whole_page_do_not_hide_its_article(page):
+    assert html_text.main_text(page, html_text.block_tree()) == "What this whole article is mainly about\n" + " ".join(["The article's own words."] * 12)
+
+
+def test_a_form_around_a_page_without_an_article_element_changes_nothing():
+    page = f"{MENU}<div>{ARTICLE}</div>{COMMENTS}"
+    bare, wrapped = (html_text.main_text(text, html_text.block_tree()) for text in (page, f"<form id=page>{page}</form>"))
+    assert bare == wrapped and "own words" in bare and "reply" not in bare
+
+
 def test_the_longest_rule_decides(spark):
     urls = {
         "http://Blog.Example.ORG/es/1?x": ("blog.example.org", "/es/1", "example.org/es/", "block"),
