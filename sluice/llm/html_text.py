@@ -27,6 +27,8 @@ BLOCK_TAGS = frozenset(
 )
 #: Elements whose content is never text of the page.
 HIDDEN_TAGS = frozenset("script style template noscript iframe object svg canvas math textarea title select".split())
+#: Hidden elements that may be closed in their own tag, as in "<svg/>".
+SELF_CLOSING_TAGS = frozenset(("svg", "math"))
 #: Elements that by themselves are no part of an article.
 FRAME_TAGS = frozenset("nav aside footer form dialog menu button".split())
 #: Elements that hold the article.
@@ -92,6 +94,8 @@ def text_blocks(page: str) -> list[Block]:
             break
         at = found.end()
         closing, tag = found[1], (found[2] or "").lower()
+        if tag in SELF_CLOSING_TAGS and found[3].endswith("/"):
+            continue
         if tag in HIDDEN_TAGS and not closing:
             hidden_end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = hidden_end.end() if hidden_end else end

@@ -177,6 +177,11 @@ def test_a_form_around_a_page_without_an_article_element_changes_nothing():
     assert bare == wrapped and "own words" in bare and "reply" not in bare
 
 
+def test_text_after_a_self_closed_drawing_or_formula_is_kept():
+    page = "<article><p>One <svg class='icon' /> two <math/> three <svg><text>hidden</text></svg> four</p><p>Five</p></article>"
+    assert html_text.main_text(page, html_text.block_tree()) == "One two three four\nFive"
+
+
 def test_the_longest_rule_decides(spark):
     urls = {
         "http://Blog.Example.ORG/es/1?x": ("blog.example.org", "/es/1", "example.org/es/", "block"),
