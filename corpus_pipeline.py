@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluice.llm import line_dedup, packing, quality, simhash, toxicity
 from sluice.llm.queries import tokenizer_file
@@ -33,10 +32,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document, that with the smallest id, of every group of near copies."""
+    return simhash.keep_first(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

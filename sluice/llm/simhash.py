@@ -16,8 +16,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sluice.llm.checkpoints import cut_lineage
 from sluice.llm.components import connected_components
@@ -26,6 +27,8 @@ BITS = 64
 HASH_SEED = 42
 #: Fingerprints in one tree; larger shards are cut into slices, and every two slices share a tree.
 TREE_SIZE = 1024
+#: Stands for a null id, so that it comes after all others.
+LAST_ID = (1 << 63) - 1
 #: Shingles whose bits are counted at once.
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -53,14 +56,16 @@ def simhash(text: str | None, words_per_shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, words_per_shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as a signed 64-bit number) of every row."""
+    """All columns but ``text``, and the ``fingerprint`` (as a signed 64-bit number), of every row."""
+    others = documents.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((simhash(text.as_py(), words_per_shingle) for text in batch["text"]), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(prints.view(np.int64))], [*names, "fingerprint"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    names = others.columns
+    return documents.mapInArrow(run, StructType([*others.schema, StructField("fingerprint", LongType())]))
 
 
 class BKTree:
@@ -111,19 +116,42 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, radius: in
     """Group documents whose fingerprints are linked by steps of at most ``radius`` differing bits.
 
     Returns ``doc_id``, ``fingerprint`` (16 lowercase hexadecimal digits) and
-    ``component_id`` (the smallest ``doc_id`` of the group) for every row.  Null
-    texts count as empty; texts without words share fingerprint 0, which links
-    like any other.  Other columns are not read.
+    ``component_id`` (the smallest ``doc_id`` of the group, null only if all
+    are) for every row.  Null texts count as empty; texts without words share
+    fingerprint 0, which links like any other.  Other columns are not read.
+    """
+    prints = cut_lineage(fingerprints(documents.select("doc_id", "text"), words_per_shingle))
+    named = _first_of_groups(prints, F.col("doc_id"), radius).select("fingerprint", F.col("first").alias("component_id"))
+    return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"), "component_id")
+
 
+def keep_first(documents: DataFrame, words_per_shingle: int = 3, radius: int = 2) -> DataFrame:
+    """Exactly one row, unchanged, of every group of near copies: one with the smallest ``doc_id``, null ids last.
+
+    Rows are told apart by their id and a hash of all their columns, so ids may
+    be null or repeated; of rows equal in every column one stays.
+    """
+    number = F.coalesce("doc_id", F.lit(LAST_ID)).alias("number")
+    content = F.xxhash64("text", F.struct("*")).alias("content")
+    prints = cut_lineage(fingerprints(documents.select(number, content, "text"), words_per_shingle))
+    kept = _first_of_groups(prints, F.struct("number", "content"), radius).select("first.*").distinct()
+    rows = documents.select(F.struct("*").alias("row"), number, content)
+    return rows.join(kept, ["number", "content"], "left_semi").dropDuplicates(["number", "content"]).select("row.*")
+
+
+def _first_of_groups(prints: DataFrame, key: Column, radius: int) -> DataFrame:
+    """Every distinct ``fingerprint`` with the smallest key of its group as ``first``.
+
+    Fingerprints themselves are the nodes that are linked, whatever the keys.
     Copies are gathered before any search, shards larger than a tree are cut
     into slices, and a shard yields one link per fingerprint, not all pairs.
     """
-    prints = cut_lineage(fingerprints(documents, words_per_shingle))
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    links = _shard_links(distinct, radius)
-    components = connected_components(links)
-    named = cut_lineage(distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"), "component_id")
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min(key).alias("own")))
+    components = connected_components(_shard_links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), radius))
+    linked = cut_lineage(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    firsts = linked.groupBy("component").agg(F.min("own").alias("group_first"))
+    grouped = linked.select("fingerprint", "component").join(firsts, "component").select("fingerprint", "group_first")
+    return cut_lineage(distinct.join(grouped, "fingerprint", "left").select("fingerprint", F.coalesce("group_first", "own").alias("first")))
 
 
 def _shard_links(distinct: DataFrame, radius: int) -> DataFrame:

@@ -110,6 +110,23 @@ def test_near_duplicates_follow_links_of_two_bits(spark, documents):
     assert {k: (row.fingerprint, row.component_id) for k, row in rows.items()} == {k: (f"{prints[k]:016x}", component[k]) for k in prints}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    copy, other, third, fourth = ("the same few words again", "quite another text than that", "only rows without an id", "one more text of its own")
+    rows = [(None, copy, "a"), (3, copy, "b"), (2, copy, "c"), (2, copy, "c"), (2, other, "d"), (2, other, "e"), (None, third, "f"), (None, third, "f"), (None, fourth, None), (7, None, "g")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = sorted((tuple(row) for row in simhash.keep_first(documents).collect()), key=str)
+    assert [row[:2] for row in kept] == sorted([(2, copy), (2, other), (None, third), (None, fourth), (7, None)], key=str)
+    groups = {(row.doc_id, row.component_id) for row in simhash.near_duplicates(documents).collect()}
+    assert groups == {(None, 2), (3, 2), (2, 2), (None, None), (7, 7)}
+
+
+def test_a_text_held_only_by_a_row_without_id_links_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "simhash", lambda text, words: int(text))
+    documents = spark.createDataFrame([(None, "1"), (5, "0"), (4, "7"), (9, str(255 << 20))], "doc_id long, text string")
+    assert {tuple(row) for row in simhash.keep_first(documents).collect()} == {(4, "7"), (9, str(255 << 20))}
+    assert {(row.doc_id, row.component_id) for row in simhash.near_duplicates(documents).collect()} == {(None, 4), (5, 4), (4, 4), (9, 9)}
+
+
 def test_tree_search_over_many_slices_finds_the_plain_groups(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TREE_SIZE", 16)
     signs = np.random.default_rng(5)
