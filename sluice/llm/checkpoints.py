@@ -1,10 +1,14 @@
-"""Reliable checkpoints for results that later steps read more than once."""
+"""Reliable checkpoints for results that later steps read more than once, and joins with those that turn out small."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: The most rows of a few numbers that are sent to every executor.
+BROADCAST_ROWS = 500_000
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -24,3 +28,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, so that lost executors cost no recomputation."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, a checkpoint of short rows, to be broadcast in its next join if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

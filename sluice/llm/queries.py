@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.llm import byte_pairs, cover_tree, html_text, line_dedup, metric_search, packing, quality, simhash, toxicity, url_rules
+from sluice.llm import byte_pairs, cover_tree, html_text, language_id, lexical_search, line_dedup, metric_search, packing, quality, simhash, toxicity, url_rules
 from sluice.llm.url_rules import UrlRule
 from sluice.session import read_table
 
@@ -77,3 +77,13 @@ def search_top_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of near-duplicate vectors."""
     return cover_tree.vector_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def search_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, where leaked benchmark text would stand."""
+    return lexical_search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language_id.identify_languages(read_table(spark, tables_dir, "documents"))
