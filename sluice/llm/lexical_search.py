@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sluice.llm.checkpoints import cut_lineage
 
 #: Postings of one shard, about; a longer text makes a shard of its own.
-SHARD_POSTINGS = 2_000_000
+SHARD_POSTINGS = 700_000
 #: Documents in one compressed block of a term.
 BLOCK = 128
 #: Queries in one group, about; all groups are sent to every executor if they take up to so many bytes together.

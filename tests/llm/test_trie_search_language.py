@@ -112,7 +112,7 @@ def plain_search(documents: list[tuple], queries: dict[int, str], k: int) -> dic
     return best
 
 
-@pytest.mark.parametrize(("postings", "broadcast"), [(300, 32_000_000), (2_000_000, 0)])
+@pytest.mark.parametrize(("postings", "broadcast"), [(300, 32_000_000), (700_000, 0)])
 def test_search_equals_scoring_every_document(spark, monkeypatch, postings, broadcast):
     for name, value in {"SHARD_POSTINGS": postings, "BROADCAST_BYTES": broadcast, "BLOCK": 8, "GROUP_QUERIES": 5, "QUERY_TASKS": 8}.items():
         monkeypatch.setattr(lexical_search, name, value)
