@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import exploration as ex
+from sluice.operators.similar_texts import one_error_apart
 from sluice.session import job_folder, read_table
 from sluice.sinks.delimited import holds_line_breaks, write_delimited
 from sluice.sources.delimited import read_csv, read_delimited_schema
@@ -214,7 +215,7 @@ def products_bought_together(purchases: DataFrame, percent: int = SHARED_BUYERS_
     mean basket size times 100 / ``percent``, which bounds every buyer's
     pairs however much they bought; pairs are counted before the shuffle.
     """
-    baskets = purchases.select("User_ID", "Product_ID").distinct()
+    baskets = purchases.select("User_ID", "Product_ID").filter("User_ID is not null").distinct()
     total = purchases.select(F.count_distinct("User_ID")).first()[0]
     buyers = baskets.groupBy("Product_ID").agg(F.count(F.lit(1)).alias("buyers"))
     frequent = buyers.filter(F.col("buyers") * 100 >= total * percent)
@@ -241,6 +242,28 @@ def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products_bought_together(_purchases(spark, tables_dir))
 
 
+def closest_products(unseen: DataFrame, purchases: DataFrame) -> DataFrame:
+    """For each ``Product_ID`` in ``unseen``, the purchased products one typing error away.
+
+    Returns ``Product_ID``, ``candidates`` (how many there are) and ``match``, the one
+    with the most purchase lines, the first by code point among equals; 0 and
+    null where there is none.
+    """
+    known = purchases.filter("Product_ID is not null").groupBy("Product_ID").agg(F.count(F.lit(1)).alias("lines"))
+    pairs = one_error_apart(unseen, known, "Product_ID").join(known.withColumnRenamed("Product_ID", "right"), "right")
+    best = pairs.groupBy(F.col("left").alias("Product_ID")).agg(
+        F.count(F.lit(1)).alias("candidates"), F.min_by("right", F.struct(-F.col("lines"), "right")).alias("match")
+    )
+    return unseen.join(best, "Product_ID", "left").select("Product_ID", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"), "match")
+
+
+def match_similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likely meant product for every requested product that was never purchased."""
+    purchases = _purchases(spark, tables_dir)
+    requested = _requests(spark, tables_dir).select("Product_ID").filter("Product_ID is not null").distinct()
+    return closest_products(requested.join(purchases, "Product_ID", "left_anti"), purchases)
+
+
 SEGMENT_KEYS = ("Age", "Gender", "City_Category")
 
 
@@ -397,3 +420,14 @@ SELECT product_a, product_b, a.b AS buyers_a, b.b AS buyers_b, buyers_both,
 FROM pairs JOIN buyers a ON a.Product_ID = product_a JOIN buyers b ON b.Product_ID = product_b, total
 WHERE 20 * buyers_both >= n
 """
+
+MATCH_SIMILAR_PRODUCTS_SQL = """
+WITH known AS (SELECT Product_ID AS match, COUNT(*) AS lines FROM purchases WHERE Product_ID IS NOT NULL GROUP BY 1),
+unseen AS (
+    SELECT DISTINCT Product_ID FROM purchase_requests
+    WHERE Product_ID IS NOT NULL AND Product_ID NOT IN (SELECT match FROM known)
+)
+SELECT Product_ID, COUNT(match) AS candidates, FIRST(match ORDER BY lines DESC, match) AS match
+FROM unseen LEFT JOIN known ON levenshtein(Product_ID, match) = 1
+GROUP BY Product_ID
+"""

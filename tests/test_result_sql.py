@@ -57,6 +57,7 @@ CASES = [
     (modeling.index_product_ids, modeling.INDEX_PRODUCT_IDS_SQL),
     (modeling.keyed_split_purchases, modeling.KEYED_SPLIT_PURCHASES_SQL),
     (retail.product_affinity, retail.PRODUCT_AFFINITY_SQL),
+    (retail.match_similar_products, retail.MATCH_SIMILAR_PRODUCTS_SQL),
     (control.report_run_coverage, control.REPORT_RUN_COVERAGE_SQL),
     (inventory.landing_file_inventory, inventory.LANDING_FILE_INVENTORY_SQL),
     (lake_state.merge_lake_deltas, lake_state.MERGE_LAKE_DELTAS_SQL),
