@@ -1,11 +1,12 @@
 """Copies of many tables at once: one partitioned write per strategy instead of one write per table.
 
 The driver holds one short record per registered table; rows never pass through it.
-Target folders lie under one root, each named by the key of its path.
+Every target folder lies at its own path under one root.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -20,7 +21,9 @@ from sluice.plans.replication import (
     DEFAULT_MODE, DEFAULT_RUN_DATE, INITIAL_LOAD, batch_rows, data_columns, folder_of,
 )
 from sluice.session import job_folder, read_table, run_concurrently
-from sluice.sinks.parquet import replace_folders, rows_per_folder
+from sluice.sinks.parquet import publish_folders
+
+LOG = logging.getLogger(__name__)
 
 DEFAULT_ENV = "dev"
 DEFAULT_REGION_NAME = "XXX"
@@ -58,9 +61,9 @@ def write_groups(
                 source = batch_rows(lake, folder).join(tables, "table_path", "left_semi")
                 parts.append(rows_of(strategy, source, folder).join(tables, "table_path"))
             rows = reduce(DataFrame.unionByName, parts).select(*data_columns(lake), "target")
-            replace_folders(rows, "target", targets, root)
-            return dict(rows_per_folder(lake.sparkSession, targets, root))
+            return dict(publish_folders(rows, "target", targets, root))
         except Exception as error:  # the other groups still run
+            LOG.exception("copies by strategy %s failed", strategy)
             return dict.fromkeys(targets, error)
 
     results: dict[str, int | Exception] = {}

@@ -19,20 +19,20 @@ Two ways to copy:
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.operators import copy_strategies as cs
 from sluice.plans.control import PLAN_CAP, plan_delta, plan_run
-from sluice.session import job_folder, read_table, run_concurrently
-from sluice.sinks.parquet import DEFAULT_MAX_ROWS
+from sluice.session import job_folder, read_table
+from sluice.sinks.parquet import DEFAULT_MAX_ROWS, publish_folders
 
 INITIAL_LOAD = "IL"
 DEFAULT_BATCH = "IL"
@@ -79,35 +79,30 @@ def copy_all_tables(
 
     Each table with source rows gets ``<target_root>/<table_path>/<folder>/``
     replaced, even if none of its rows are copied; other tables are left
-    alone.  The rows of all tables are computed by one job into a staged table
-    partitioned by table, which the per-table writes read from.  Returns the
-    copied rows with ``table_path``, ``source_batch`` and ``target_folder`` in
-    front of the data columns.
+    alone.  The rows of all tables are written once, by one job.  Returns the
+    rows as they now lie in the targets, with ``table_path``, ``source_batch`` and
+    ``target_folder`` in front of the data columns.
     """
-    folder = folder_of(run_batch)
+    spark, folder = lake.sparkSession, folder_of(run_batch)
     source = batch_rows(lake, folder)
     rows = rows_fn(source) if rows_fn is not None else cs.copy_rows(strategy, source, master, partners, folder, region)
-    target = cs.target_folder(strategy, folder)
-    data_cols = data_columns(lake)
-    tables = [r.table_path for r in source.select("table_path").distinct().collect()]
-    staged = StagedSources.write(rows.select(*data_cols, "table_path", F.lit(folder).alias("batch")), f"{target_root}/_staging/{uuid.uuid4().hex}")
-
-    def replace(table: str):
-        copied = staged.rows(table, folder) if staged.holds(table, folder) else lake.limit(0)
-        copied.select(*data_cols).write.mode("overwrite").option("maxRecordsPerFile", DEFAULT_MAX_ROWS).parquet(
-            f"{target_root}/{table}/{target}"
-        )
-
-    try:
-        run_concurrently([partial(replace, table) for table in tables])
-    finally:
-        staged.remove()
-    return rows.select(
-        "table_path",
-        F.lit(folder).alias("source_batch"),
-        F.concat("table_path", F.lit(f"/{target}/")).alias("target_folder"),
-        *data_cols,
-    )
+    target = F.concat("table_path", F.lit(f"/{cs.target_folder(strategy, folder)}/"))
+    stored = rows.select(*data_columns(lake), target.alias("target_folder"))
+    targets = {r.target_folder: r.table_path for r in source.select("table_path", target.alias("target_folder")).distinct().collect()}
+    publish_folders(stored, "target_folder", targets, target_root)
+    schema = stored.drop("target_folder").schema
+    if not targets:
+        return spark.createDataFrame([], schema).select(*_places("", "", folder), *schema.names)
+    written = spark.read.schema(schema).parquet(*[f"{target_root}/{path}" for path in targets])
+    return written.select(*_places(target_root, cs.target_folder(strategy, folder), folder), *schema.names)
+
+
+def _places(root: str, target: str, folder: str) -> list[Column]:
+    """Table, source folder and target folder of rows read from ``<root>/<table_path>/<target>/``."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))) if root else F.lit("")
+    below = F.element_at(F.split(path, rf"\Q{re.sub('^[a-z0-9]+:/+', '/', root)}/\E"), -1)
+    table = F.regexp_extract(below, rf"(?s)^(.*)/\Q{target}\E/[^/]*$", 1)
+    return [table.alias("table_path"), F.lit(folder).alias("source_batch"), F.concat(table, F.lit(f"/{target}/")).alias("target_folder")]
 
 
 # ---------------------------------------------------------------- control-driven runs

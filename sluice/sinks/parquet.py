@@ -5,10 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.session import run_concurrently
+
 DEFAULT_MAX_ROWS = 30_000_000
 
 
@@ -113,11 +116,63 @@ def replace_folders(rows: DataFrame, column: str, names: Collection[str], root:
             empty.write.mode("overwrite").parquet(folder)
 
 
-def rows_per_folder(spark: SparkSession, names: Collection[str], root: str) -> dict[str, int]:
-    """Rows that the folder of each name holds, counted from the written files."""
-    held = {folder_key(name): name for name in names if _data_files(spark, f"{root}/folder={folder_key(name)}")}
-    counts = dict.fromkeys(names, 0)
-    if held:
-        written = spark.read.schema("folder string").parquet(root).filter(F.col("folder").isin(list(held)))
-        counts |= {held[r["folder"]]: r["count"] for r in written.groupBy("folder").count().collect()}
-    return counts
+# ---------------------------------------------------------------- folders published at their own paths
+
+
+def publish_folders(rows: DataFrame, column: str, targets: Collection[str], root: str) -> dict[str, int]:
+    """Put the rows of every target at ``<root>/<target>`` with one partitioned write, and count them.
+
+    ``column`` holds each row's target, a relative path; it is not stored.  All
+    rows are written once, to a folder per target in a staging area, and each
+    folder is then moved into place, so the number of Spark jobs doesn't depend
+    on the number of targets.  What a target held before moves to
+    ``<root>/_replaced/<run>/<target>``, from where it can be restored or purged.  A
+    target without rows ends with a file that has none; others are untouched.
+    An error before the moves leaves every target as it was.
+    """
+    spark = rows.sparkSession
+    for target in targets:
+        if not {"", ".", ".."}.isdisjoint(target.strip("/").split("/")):
+            raise ValueError(f"{target!r} is no path below its root")
+    if not targets:
+        return {}
+    with run_folder(spark, f"{root}/_staging") as run:
+        keyed = rows.withColumn("folder", F.hex(column)).drop(column)
+        keyed.hint("rebalance", "folder").write.option("maxRecordsPerFile", DEFAULT_MAX_ROWS).partitionBy("folder").parquet(f"{run}/rows")
+        written = spark.read.schema("folder string").parquet(f"{run}/rows").groupBy("folder").count().collect()
+        counts = {r["folder"]: r["count"] for r in written}
+        rows.limit(0).drop(column).coalesce(1).write.parquet(f"{run}/empty")
+        replaced = f"{root}/_replaced/{uuid.uuid4().hex}"
+
+        def publish(target: str) -> None:
+            source = f"{run}/rows/folder={folder_key(target)}" if folder_key(target) in counts else _copied(spark, f"{run}/empty", f"{run}/{folder_key(target)}")
+            place, before = f"{root}/{target.strip('/')}", f"{replaced}/{target.strip('/')}"
+            held = _located(spark, place)[0].exists(_located(spark, place)[1])
+            if held:
+                _move(spark, place, before)
+            try:
+                _move(spark, source, place)
+            except OSError:
+                if held:
+                    _move(spark, before, place)
+                raise
+
+        run_concurrently([partial(publish, target) for target in targets])
+    return {target: counts.get(folder_key(target), 0) for target in targets}
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the folders above its new place."""
+    fs, path = _located(spark, source)
+    place = _located(spark, target)[1]
+    fs.mkdirs(place.getParent())
+    if fs.exists(place) or not fs.rename(path, place):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _copied(spark: SparkSession, source: str, target: str) -> str:
+    """``target``, after copying the small folder ``source`` there."""
+    (fs, path), (_, place) = _located(spark, source), _located(spark, target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, path, fs, place, False, conf)
+    return target

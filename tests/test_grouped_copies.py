@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from sluice.plans.grouped_copies import provision, replicate_groups
-from sluice.sinks.parquet import folder_key
+from sluice.sinks.parquet import publish_folders
 
 CONTROL = (
     "ctl_id long, schema_name string, table_name string, load_type string, strategy string, bk string, stype string"
@@ -37,7 +39,7 @@ def test_a_rerun_that_keeps_no_rows_empties_the_target(spark, tmp_path):
     assert outcome(first) == {1: ("ok", 1), 2: ("ok", 2), 3: ("ok", 1)}
     again = replicate_groups(*tables(spark, company="XYZ"), "DL", "20240115", root)
     assert outcome(again) == {1: ("ok", 0), 2: ("ok", 2), 3: ("ok", 1)}
-    assert spark.read.parquet(f"{root}/folder={folder_key('s/a/IL/')}").count() == 0
+    assert spark.read.parquet(f"{root}/s/a/IL").count() == 0
 
 
 def test_a_failing_group_keeps_its_target_and_stops_no_other(spark, tmp_path):
@@ -46,11 +48,37 @@ def test_a_failing_group_keeps_its_target_and_stops_no_other(spark, tmp_path):
     control, lake, master, partners = tables(spark)
     audit = replicate_groups(control, lake, master.drop("col3"), partners, "DL", "20240115", root)
     assert outcome(audit) == {1: ("ok", 1), 2: ("failed", None), 3: ("ok", 1)}
-    assert spark.read.parquet(f"{root}/folder={folder_key('s/b/IL/')}").count() == 2
+    assert spark.read.parquet(f"{root}/s/b/IL").count() == 2
 
 
 def test_provisioning_never_multiplies_rows_and_fails_unknown_regions_before_writing(spark, tmp_path):
     root = str(tmp_path / "env")
     rows = {r["table"]: (r["result"], r["written_rows"]) for r in provision(*tables(spark), "qual", "nowhere", root).collect()}
     assert rows == {"s/a": ("failed", None), "s/b": ("ok", 1), "s/c": ("failed", None)}
-    assert not (tmp_path / "env" / f"folder={folder_key('to/QUAL/s/a/IL/')}").exists()
+    assert not (tmp_path / "env/to/QUAL/s/a/IL").exists()
+
+
+def test_reported_paths_hold_the_rows(spark, tmp_path):
+    root = str(tmp_path / "out")
+    for row in replicate_groups(*tables(spark), "DL", "20240115", root).collect():
+        assert spark.read.parquet(f"{root}/{row.target_folder}").count() == row.rows_written
+    for row in provision(*tables(spark), "qual", "XXX", root).collect():
+        assert spark.read.parquet(f"{root}/{row.target_path}").count() == row.written_rows
+
+
+def test_published_folders_replace_their_targets_and_keep_what_was_there(spark, tmp_path):
+    root = str(tmp_path)
+
+    def publish(values, *targets):
+        return publish_folders(spark.createDataFrame(values, "target string, value long"), "target", targets, root)
+
+    assert publish([("a/x y/", 1), ("a/x y/", 2), ("b", 3)], "a/x y/", "b", "é/c") == {"a/x y/": 2, "b": 1, "é/c": 0}
+    assert publish([("b", 4)], "a/x y/", "b") == {"a/x y/": 0, "b": 1}
+    held = {path: sorted(row.value for row in spark.read.parquet(f"{root}/{path}").collect()) for path in ("a/x y", "b", "é/c")}
+    assert held == {"a/x y": [], "b": [4], "é/c": []}
+    (run,) = (tmp_path / "_replaced").iterdir()
+    assert sorted(row.value for row in spark.read.parquet(str(run / "a/x y")).collect()) == [1, 2]
+    assert list((tmp_path / "_staging").iterdir()) == []
+    for outside in ("../b", "a//b", "/"):
+        with pytest.raises(ValueError, match="below its root"):
+            publish([("b", 5)], outside)
