@@ -16,15 +16,18 @@ from a folder of files, and
 Everything is one distributed pass per step: line checks run for all tables at
 once as column expressions (the table's descriptor arrives as an array column
 through a join), so report and quarantine need one job each.  The lines to load
-are written once to a folder per batch; each batch's typed table is then made
-from its own folder alone and replaces the batch's table under its staging path.
+are written once to a folder per batch; the typed tables of all batches with one
+schema are then written together and replace the batches' tables under their
+staging paths.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -34,7 +37,7 @@ from sluice.functions.batch_names import parse_batch_name
 from sluice.functions.descriptors import descriptor_fields, profile_type
 from sluice.functions.values import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN
 from sluice.session import job_folder, read_table, run_concurrently
-from sluice.sinks.parquet import folder_key, replace_folders, run_folder
+from sluice.sinks.parquet import folder_key, publish_folders, replace_folders, run_folder, unused_name
 
 BATCH_KEYS = ["server", "batch_name"]
 FILE_KEYS = ["server", "batch_name", "file_name"]
@@ -321,45 +324,46 @@ def schema_ddl(names: Column, types: Column) -> Column:
     return F.array_join(F.zip_with(names, types, lambda n, t: F.concat(n, F.lit(" "), t)), ", ")
 
 
+def batch_path(server: str, table_name: str, load_type: str, batch_name: str) -> str:
+    """Place of a batch's table below the staging root: its staging path, then its name; characters unsafe in paths are escaped."""
+    return "/".join(quote(part, safe="") for part in (server, STAGING_FOLDER, table_name, load_type, batch_name))
+
+
 def batch_folder(staging_root: str, server: str, table_name: str, load_type: str, batch_name: str) -> str:
-    """Folder of a batch's table: its staging path, then its name; characters unsafe in paths are escaped."""
-    parts = [server, STAGING_FOLDER, table_name, load_type, batch_name]
-    return "/".join([staging_root, *(quote(part, safe="") for part in parts)])
+    """Folder that holds a batch's table."""
+    return f"{staging_root}/{batch_path(server, table_name, load_type, batch_name)}"
 
 
 class StagedLines:
     """The lines of a load, written once to shared storage with a folder per batch.
 
-    ``lines`` reads them all; :meth:`write_jobs` makes each batch's table from
-    the batch's own folder.
+    ``lines`` reads them all; :meth:`write_jobs` makes the tables of all
+    batches with one schema from these batches' folders alone.
     """
 
     def __init__(self, lines: DataFrame, folder: str):
-        self.folder, self.schema = folder, lines.schema
         keyed = lines.withColumn("batch_key", F.hex(F.concat_ws("/", *BATCH_KEYS)))
         keyed.hint("rebalance", "batch_key").write.partitionBy("batch_key").parquet(folder)
         read = lines.sparkSession.read
-        self.lines = read.schema(f"{self.schema.toDDL()}, batch_key string").parquet(folder)
+        self.lines = read.schema(f"{lines.schema.toDDL()}, batch_key string").parquet(folder)
 
     def write_jobs(self, schemas: list[Row], staging_root: str) -> list:
-        """One write per batch in ``schemas`` (server, batch_name, names, types), replacing its table even by no rows."""
-        spark = self.lines.sparkSession
-        filled = {r["batch_key"] for r in self.lines.select("batch_key").distinct().collect()}
-        # Most batches share their table's schema, whose columns are built once.
-        layouts = {(tuple(b["names"]), tuple(b["types"])) for b in schemas}
-        columns = {layout: _typed_columns(*layout) for layout in layouts}
-
-        def write(batch: Row) -> None:
+        """One write per distinct schema in ``schemas`` (server, batch_name, names, types); each batch's table is replaced, even by no rows."""
+        alike: dict[tuple, dict[str, str]] = defaultdict(dict)
+        for batch in schemas:
             key = folder_key(f"{batch['server']}/{batch['batch_name']}")
-            # A batch without data lines has no folder.
-            held = spark.read.schema(self.schema).parquet(f"{self.folder}/batch_key={key}") if key in filled else self.lines.limit(0)
-            typed = held.select(*columns[tuple(batch["names"]), tuple(batch["types"])])
             _, _, load_type, table_name = batch["batch_name"].split("-")[:4]
-            typed.write.mode("overwrite").parquet(
-                batch_folder(staging_root, batch["server"], table_name, load_type, batch["batch_name"])
-            )
+            path = batch_path(batch["server"], table_name, load_type, batch["batch_name"])
+            alike[tuple(batch["names"]), tuple(batch["types"])][key] = path
+
+        def write(layout: tuple, paths: dict[str, str]) -> None:
+            columns = _typed_columns(*layout)
+            held = self.lines.filter(F.col("batch_key").isin(list(paths)))
+            target = unused_name(held.select(columns), "target")
+            places = self.lines.sparkSession.createDataFrame(list(paths.items()), f"batch_key string, {target} string")
+            publish_folders(held.join(places, "batch_key").select(*columns, target), target, paths.values(), staging_root)
 
-        return [lambda b=batch: write(b) for batch in schemas]
+        return [partial(write, layout, paths) for layout, paths in alike.items()]
 
 
 # ---------------------------------------------------------------- inference

@@ -137,15 +137,15 @@ def publish_folders(rows: DataFrame, column: str, targets: Collection[str], root
     if not targets:
         return {}
     with run_folder(spark, f"{root}/_staging") as run:
-        keyed = rows.withColumn("folder", F.hex(column)).drop(column)
-        keyed.hint("rebalance", "folder").write.option("maxRecordsPerFile", DEFAULT_MAX_ROWS).partitionBy("folder").parquet(f"{run}/rows")
-        written = spark.read.schema("folder string").parquet(f"{run}/rows").groupBy("folder").count().collect()
-        counts = {r["folder"]: r["count"] for r in written}
+        key = unused_name(rows, "folder")
+        keyed = rows.withColumn(key, F.hex(F.col(f"`{column}`"))).drop(column)
+        keyed.hint("rebalance", key).write.option("maxRecordsPerFile", DEFAULT_MAX_ROWS).partitionBy(key).parquet(f"{run}/rows")
+        counts = {r[key]: r["count"] for r in spark.read.schema(f"{key} string").parquet(f"{run}/rows").groupBy(key).count().collect()}
         rows.limit(0).drop(column).coalesce(1).write.parquet(f"{run}/empty")
         replaced = f"{root}/_replaced/{uuid.uuid4().hex}"
 
         def publish(target: str) -> None:
-            source = f"{run}/rows/folder={folder_key(target)}" if folder_key(target) in counts else _copied(spark, f"{run}/empty", f"{run}/{folder_key(target)}")
+            source = f"{run}/rows/{key}={folder_key(target)}" if folder_key(target) in counts else _copied(spark, f"{run}/empty", f"{run}/{folder_key(target)}")
             place, before = f"{root}/{target.strip('/')}", f"{replaced}/{target.strip('/')}"
             held = _located(spark, place)[0].exists(_located(spark, place)[1])
             if held:
@@ -161,6 +161,14 @@ def publish_folders(rows: DataFrame, column: str, targets: Collection[str], root
     return {target: counts.get(folder_key(target), 0) for target in targets}
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores after it until no column of ``rows`` is called so in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder, making the folders above its new place."""
     fs, path = _located(spark, source)
