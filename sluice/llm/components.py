@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.checkpoints import cut_lineage
+from sluice.checkpoints import cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

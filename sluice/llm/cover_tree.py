@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.checkpoints import cut_lineage
+from sluice.checkpoints import cut_lineage
 from sluice.llm.components import connected_components
-from sluice.llm.vector_blocks import one_row_per_id, vector_blocks, with_every_block
+from sluice.llm.vector_blocks import numbered_rows, vector_blocks, with_every_block
 
 MIN_COSINE = 0.9
 #: Vectors in one tree, and the covering radii of its levels below the root.
@@ -168,28 +168,33 @@ def _child_pairs(left: CoverTree, right: CoverTree, level: int, a: np.ndarray, b
 def vector_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Links between all vectors with a cosine of ``min_cosine`` or more, and the groups they form.
 
-    Returns one row per ``vec_id``: ``n_links`` (other vectors linked directly),
-    ``component_id`` (smallest ``vec_id`` reachable by links) and ``kept`` (the
-    vector is that one).  Vectors that are null, zero, hold null or non-finite
-    numbers, or differ in length from most others link with nothing.  Of rows
-    sharing an id, the smallest vector counts.  Other columns are not read.
+    Returns for every row ``vec_id``, ``n_links`` (other vectors linked directly),
+    ``component_id`` (smallest ``vec_id`` reachable by links) and ``kept``, true for
+    the first vector of its group.  Only vectors of equal length can link; those
+    that are null, zero, or hold null or non-finite numbers link with nothing.
+    Every row is a vector of its own, also where several share an id.  Other
+    columns are not read.
 
     Every two blocks of vectors meet once.  A block pair gives one row per
     linked vector, with its number of links and one link towards its group, so
     a group of copies never becomes a list of pairs.
     """
-    vectors = cut_lineage(one_row_per_id(embeddings))
-    blocks, count = vector_blocks(vectors, TREE_ROWS, CoverTree)
+    vectors = numbered_rows(embeddings)
+    blocks = vector_blocks(vectors, TREE_ROWS, CoverTree)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, other, left, right in zip(batch["left_block"], batch["right_block"], batch["left"], batch["right"], strict=True):
                 found = linked_vectors(pickle.loads(left.as_py()), pickle.loads(right.as_py()), one == other, min_cosine)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["vec_id", "links", "nearest"])
-
-    linked = cut_lineage(with_every_block(blocks, count, blocks, count, once=True).mapInArrow(run, "vec_id long, links long, nearest long"))
-    links = linked.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    groups = connected_components(linked.select(F.col("vec_id").alias("a"), F.col("nearest").alias("b"))).withColumnRenamed("node", "vec_id")
-    rows = vectors.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return rows.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["row", "links", "nearest"])
+
+    linked = cut_lineage(with_every_block(blocks, blocks, once=True).mapInArrow(run, "row long, links long, nearest long"))
+    links = linked.groupBy("row").agg(F.sum("links").alias("n_links"))
+    groups = connected_components(linked.select(F.col("row").alias("a"), F.col("nearest").alias("b"))).toDF("row", "first")
+    ids = vectors.select("row", "vec_id")
+    grouped = groups.join(ids.toDF("first", "component_id"), "first")
+    rows = ids.join(links, "row", "left").join(grouped, "row", "left")
+    return rows.select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.when(F.col("first").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"),
+        (F.coalesce("first", "row") == F.col("row")).alias("kept"),
+    )

@@ -37,15 +37,23 @@ ARTICLE_TAGS = frozenset(("article", "main"))
 UNNAMED_TAGS = ARTICLE_TAGS | {"html", "body"}
 #: Words in a class, id or role that name menus, adverts, notices, forms and comments.
 FRAME_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies copyright disqus footer gdpr "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies copyright discussion discussions disqus footer gdpr "
     "login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies respond share sharing sidebar signup "
     "social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 #: Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Words that turn a name into a statement about the page, as in "no-sidebar" or "comments-open".
+STATE_WORDS = frozenset("has have no not without with is are hide hides show shows enabled disabled open opened closed on off visible hidden".split())
+
+# Quotes count only around an attribute's value.  Nothing matched is given up again, and a tag that is
+# never closed ends with the page, so reading takes time in proportion to the page.
+_TOKEN = re.compile(
+    r"""<!--(?:.*?-->|.*)|<(/?)([a-zA-Z][^\s/>]*+)((?>[\s/]++|=?[^\s/>=]++(?>\s*+=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?|=)*+)(?:>|\Z)|<[!?][^>]*+>?""",
+    re.DOTALL,
+)
+_NAMES = re.compile(r"""(?<![^\s/"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -153,8 +161,13 @@ def _framed(blocks: list[Block], frames: list[Frame]) -> list[bool]:
 
 
 def _names_frame(attributes: str) -> bool:
-    named = " ".join("".join(groups) for groups in _NAMES.findall(attributes))
-    return bool(named) and not FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", named.lower()))
+    """Whether a class, id or role names a part around the article; statements such as "has-sidebar" name nothing."""
+    for groups in _NAMES.findall(attributes):
+        for name in "".join(groups).lower().split():
+            words = re.split(r"[^a-z]+", name)
+            if not FRAME_NAMES.isdisjoint(words) and STATE_WORDS.isdisjoint(words):
+                return True
+    return False
 
 
 #: Labelled blocks the tree learns from, made up from common page layouts:
@@ -167,11 +180,21 @@ LABELLED_BLOCKS = (
     (2, 0.0, 40, 0.0, 1, 0.0, 0, 1, 1), (3, 0.0, 70, 0.0, 2, 0.0, 0, 1, 1), (1, 1.0, 5, 0.0, 1, 1.0, 0, 1, 1),
     (6, 0.0, 2, 0.0, 0, 0.0, 0, 1, 1), (4, 0.0, 1, 1.0, 2, 0.0, 0, 1, 1), (2, 0.5, 1, 0.0, 3, 1.0, 0, 1, 1),
     (8, 0.9, 12, 0.0, 9, 0.8, 0, 1, 1), (5, 0.0, 25, 0.0, 1, 1.0, 0, 1, 1), (1, 0.0, 3, 0.0, 2, 0.5, 0, 1, 1),
+    (5, 0.0, 5, 0.0, 104, 0.0, 0, 1, 1), (24, 0.0, 4, 0.0, 3, 0.0, 0, 1, 1), (3, 0.0, 5, 0.0, 12, 0.0, 0, 1, 1),
+    (12, 0.0, 3, 0.0, 9, 0.0, 0, 1, 1), (41, 0.1, 5, 0.0, 2, 0.0, 0, 1, 1), (4, 0.0, 4, 0.0, 4, 0.0, 0, 1, 1),
+    (6, 0.5, 5, 0.0, 7, 0.0, 0, 1, 1), (5, 1.0, 5, 0.0, 30, 0.0, 0, 1, 1), (2, 1.0, 4, 0.0, 5, 0.0, 0, 1, 1),
+    (7, 0.0, 5, 1.0, 4, 1.0, 0, 1, 1), (3, 0.0, 4, 1.0, 6, 1.0, 0, 1, 1), (90, 0.0, 4, 1.0, 5, 0.6, 0, 1, 1),
+    (5, 1.0, 6, 0.0, 4, 1.0, 0, 1, 1), (4, 0.0, 9, 0.0, 5, 1.0, 0, 1, 1), (1, 1.0, 5, 0.0, 3, 0.0, 0, 1, 1),
+    # lists of links in articles that don't name them
+    (4, 1.0, 5, 1.0, 3, 1.0, 0, 1, 0), (6, 1.0, 4, 1.0, 7, 1.0, 0, 1, 0), (3, 1.0, 6, 1.0, 5, 1.0, 0, 1, 0),
+    (9, 1.0, 8, 1.0, 10, 1.0, 0, 1, 0), (2, 1.0, 2, 1.0, 2, 1.0, 0, 1, 0), (5, 1.0, 3, 1.0, 4, 1.0, 0, 1, 0),
     # menus, adverts, notices, forms and footers that the page names
     (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0), (9, 0.0, 1, 1.0, 10, 0.0, 1, 0, 0),
     (40, 0.0, 2, 1.0, 12, 0.0, 1, 0, 0), (14, 0.1, 90, 0.0, 0, 0.0, 1, 0, 0), (30, 0.0, 50, 0.0, 30, 0.0, 1, 1, 0),
     (4, 0.0, 60, 0.0, 6, 0.0, 1, 1, 0), (70, 0.0, 12, 0.0, 80, 0.0, 1, 1, 0), (3, 1.0, 20, 0.0, 3, 1.0, 1, 1, 0),
     (100, 0.0, 5, 0.0, 60, 0.0, 1, 0, 0), (6, 0.0, 0, 0.0, 0, 0.0, 1, 0, 0),
+    # pages of a single short block
+    (2, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (6, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (4, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
     # pages that name no parts: long, unlinked text and what stands next to it
     (60, 0.0, 8, 0.0, 70, 0.0, 0, 0, 1), (80, 0.1, 60, 0.0, 50, 0.0, 0, 0, 1), (35, 0.0, 3, 1.0, 40, 0.05, 0, 0, 1),
     (8, 0.0, 4, 1.0, 55, 0.0, 0, 0, 1), (5, 0.0, 45, 0.0, 60, 0.0, 0, 0, 1), (12, 0.0, 30, 0.0, 3, 1.0, 0, 0, 1),

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.checkpoints import cut_lineage
+from sluice.checkpoints import cut_lineage
 
 #: Postings of one shard, about; a longer text makes a shard of its own.
 SHARD_POSTINGS = 700_000

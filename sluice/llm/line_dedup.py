@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.checkpoints import cut_lineage
+from sluice.checkpoints import broadcast_if_small, cut_lineage
 
 #: Sites on which a line must stand to be boilerplate.
 MIN_SITES = 10
@@ -37,7 +37,7 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataF
     margin = max(1, round(DISTRUST * min_sites))
     spread = cut_lineage(spread.filter(F.col("sites") >= min_sites - margin))
     unsure = spread.filter(F.col("sites") <= min_sites + margin)
-    exact = lines.join(unsure.select("line"), "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"), F.min("doc_id").alias("first_doc"))
+    exact = lines.join(broadcast_if_small(unsure.select("line")), "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"), F.min("doc_id").alias("first_doc"))
     return cut_lineage(spread.filter(F.col("sites") > min_sites + margin).union(exact.filter(F.col("sites") >= min_sites).select("line", "sites", "first_doc")).select("line", "first_doc"))
 
 
@@ -46,12 +46,13 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
 
     A line stays in the document with the smallest ``doc_id`` that holds it, so
     no line is lost from the corpus.  Lines of white space alone always stay.
+    Rows without a ``doc_id`` count as holders of their lines but keep them all.
     A null text stays null; a document of boilerplate alone keeps an empty text.
     ``n_chars``, if there is such a column, gives the length of the new text.
     """
     boilerplate = boilerplate_lines(documents, min_sites)
     held = documents.select("doc_id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
-    found = held.join(boilerplate, "line").filter("doc_id <> first_doc").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines"))
+    found = held.join(broadcast_if_small(boilerplate), "line").filter("doc_id <> first_doc").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines"))
     rows = documents.select(F.struct("*").alias("row")).join(cut_lineage(found), F.col("row.doc_id") == F.col("id"), "left")
     kept = F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("lines", line_key(line)))
     text = F.when(F.col("id").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.checkpoints import cut_lineage
-from sluice.llm.vector_blocks import one_row_per_id, vector_blocks, with_every_block
+from sluice.llm.vector_blocks import numbered_rows, vector_blocks, with_every_block
 
 #: Steps that one unit of a component is divided into.
 LEVELS = 256
@@ -114,26 +113,28 @@ def top_inner_products(embeddings: DataFrame, k: int = 5, query_step: int = QUER
 
     Scores are integer inner products of the vectors in steps of 1/256, rounded
     down.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties
-    go to the smaller ``vec_id``.  Vectors that are null, hold a null or
-    non-finite number, or differ in length from most others take no part.  Of
-    rows sharing an id, the smallest vector counts.  Other columns are not read.
+    go to the smaller ``vec_id``.  Only vectors of equal length are compared.
+    Those that are null or hold a null or non-finite number take no part.  Every
+    row is a vector of its own, also where several share an id.  Other columns
+    are not read.
 
     Every block of queries meets the tree of every block of vectors once and
     keeps ``k`` rows a query, before the best of all trees are ranked.
     """
-    vectors = cut_lineage(one_row_per_id(embeddings))
-    trees, tree_count = vector_blocks(vectors, TREE_ROWS, MTree)
-    queries, query_count = vector_blocks(vectors.filter(F.col("vec_id") % query_step == 0), QUERY_ROWS, lambda ids, matrix: (ids, quantised(matrix)))
+    vectors = numbered_rows(embeddings)
+    trees = vector_blocks(vectors, TREE_ROWS, MTree)
+    queries = vector_blocks(vectors.filter(F.col("vec_id") % query_step == 0), QUERY_ROWS, lambda rows, matrix: (rows, quantised(matrix)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch["left"], batch["right"], strict=True):
-                tree, (ids, asked) = pickle.loads(left.as_py()), pickle.loads(right.as_py())
-                if asked.shape[1] == tree.vectors.shape[1]:
-                    found = [(own_id, number, score) for own_id, query in zip(ids.tolist(), asked, strict=True) for score, number in tree.search(own_id, query, k)]
-                    columns = zip(*found, strict=True) if found else ((), (), ())
-                    yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["query_id", "vec_id", "score"])
-
-    found = with_every_block(trees, tree_count, queries, query_count).mapInArrow(run, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                tree, (rows, asked) = pickle.loads(left.as_py()), pickle.loads(right.as_py())
+                found = [(own, row, score) for own, query in zip(rows.tolist(), asked, strict=True) for score, row in tree.search(own, query, k)]
+                columns = zip(*found, strict=True) if found else ((), (), ())
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["query_row", "row", "score"])
+
+    found = with_every_block(trees, queries).mapInArrow(run, "query_row long, row long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "row"))
+    best = found.withColumn("rank", rank).filter(F.col("rank") <= k)
+    ids = vectors.select("row", "vec_id")
+    return best.join(ids, "row").join(ids.toDF("query_row", "query_id"), "query_row").select("query_id", "rank", "vec_id", "score")

@@ -10,6 +10,7 @@ by its length and number within that length, a sequence and an offset.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sluice.llm.byte_pairs import text_slices
-from sluice.llm.checkpoints import cut_lineage
+from sluice.checkpoints import cut_lineage
 
 #: Tokens in a sequence, and the id that ends every document.
 SEQUENCE_TOKENS = 4096
@@ -53,18 +54,24 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, without special tokens."""
-        split = [text.encode().lower().split() for text in texts]  # ASCII only; the tokenizer does the rest
+        raw = [text.encode() for text in texts]
+        apart = [b"\xcc" in text and _COMPOSED_IF_SMALL.search(text) is not None for text in raw]
+        split = [[] if alone else text.lower().split() for text, alone in zip(raw, apart, strict=True)]  # ASCII only; the tokenizer does the rest
         wanted = set().union(*split)
         if len(self.words) + len(wanted) > STORED_WORDS:
             self.words = {word: self.words[word] for word in wanted if word in self.words}
         self._encode_words([word for word in wanted if word not in self.words])
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        return [self._encode_each([text])[0] if alone else b"".join(map(self.words.__getitem__, words)) for text, alone, words in zip(texts, apart, split, strict=True)]
 
     def _encode_words(self, words: list[bytes]) -> None:
-        """Store the ids of words; signs after a word of letters are encoded apart from it, as the tokenizer would."""
+        """Store the ids of words; signs after a word of letters are encoded apart from it, as the tokenizer would.
+
+        The tokenizer splits some letters into a letter and a mark, which may join the signs after it, so what
+        counts is the word as the tokenizer normalises it.
+        """
         stems = [word.rstrip(_TRAILING_SIGNS) for word in words]
         texts = list(map(bytes.decode, stems))
-        spelt = [text.isalpha() for text in texts]
+        spelt = [text.isalpha() and (text.isascii() or self.tokenizer.normalizer.normalize_str(text).isalpha()) for text in texts]
         letters = list({text for text, alone in zip(texts, spelt, strict=True) if alone and text.encode() not in self.words})
         signs = list({word[len(stem) :].decode() for word, stem, alone in zip(words, stems, spelt, strict=True) if alone})
         others = [word.decode() for word, alone in zip(words, spelt, strict=True) if not alone]
@@ -90,6 +97,8 @@ class WordEncoder:
 #: Signs that never join the letters before them into one token.
 _TRAILING_SIGNS = b".,;:!?#$%&*|)"
 _WORDS_TOGETHER = 1000
+#: Capitals and marks that only the small letter has a joint character with; lower case must wait for the tokenizer here.
+_COMPOSED_IF_SMALL = re.compile("H\u0331|T\u0308|W\u030a|Y\u030a|J\u030c".encode())
 
 
 def document_pieces(documents: DataFrame, tokenizer_json: str, sequence_tokens: int, end_id: int, keep_ids: bool) -> DataFrame:

@@ -153,11 +153,11 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Only texts are looked at.  Null and empty texts get the score of a text
     without words.  Repeated rows are each scored; other columns are not read.
     Without a labelled row outside the holdout there is nothing to learn from,
-    and fitting raises an error.
+    which is an error; no documents give no rows.
     """
-    return score_documents(documents, fit_quality(documents, labels), HOLDOUT)
+    return score_documents(documents, lambda: fit_quality(documents, labels), HOLDOUT)
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows, unchanged, whose text is predicted to be of good quality."""
-    return keep_predicted(documents, fit_quality(documents, labels), 1)
+    return keep_predicted(documents, lambda: fit_quality(documents, labels), 1)

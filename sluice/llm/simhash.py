@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sluice.llm.checkpoints import cut_lineage
+from sluice.checkpoints import cut_lineage
 from sluice.llm.components import connected_components
 
 BITS = 64

@@ -207,11 +207,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Only texts are looked at.  Null and empty texts hold no toxic word and get
     the score of an ordinary text of that size.  Repeated rows are each
-    scored; other columns are not read.
+    scored; other columns are not read.  Without a labelled row outside the
+    holdout there is nothing to learn from, which is an error; no documents give
+    no rows.
     """
-    return score_documents(documents, fit_toxicity(documents, labels), HOLDOUT)
+    return score_documents(documents, lambda: fit_toxicity(documents, labels), HOLDOUT)
 
 
 def keep_clean(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows, unchanged, whose text is not predicted to be toxic."""
-    return keep_predicted(documents, fit_toxicity(documents, labels), 0)
+    return keep_predicted(documents, lambda: fit_toxicity(documents, labels), 0)

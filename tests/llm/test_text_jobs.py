@@ -6,7 +6,10 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -238,3 +241,52 @@ def test_components_of_a_chain_and_a_star(spark):
     links = spark.createDataFrame([*chain, *star, (7, 7), (1, 0)], "a long, b long")
     rows = simhash.connected_components(links).groupBy("component").agg(F.count("*").alias("n")).collect()
     assert {(row.component, row.n) for row in rows} == {(0, 41), (100, 50)}
+
+
+PARAGRAPH = "Made up for this test, " + "plain words " * 30 + "end."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f'<article><h1>Title</h1><div class="entry-content share-enabled"><p>{PARAGRAPH}</p></div></article>', f"Title\n{PARAGRAPH}"),
+    (f'<article><h1>Title</h1><div class="post-body no-sidebar"><p>{PARAGRAPH}</p></div></article>', f"Title\n{PARAGRAPH}"),
+    (f"<article><p title=it's>{PARAGRAPH}</p><p>It's here.</p></article>", f"{PARAGRAPH}\nIt's here."),
+    ("<article><p title=it's>Some text.</p></article>", "Some text."),
+    (f'<article><p>{PARAGRAPH}</p></article><div class="discussion"><p>{PARAGRAPH}</p></div>', PARAGRAPH),
+    ('<p data-class="ad" title="a > b">a < b and c > d</p>', "a < b and c > d"),
+])
+def test_articles_are_kept_whole(page, text):
+    assert html_text.main_text(page, html_text.block_tree()) == text
+
+
+def test_links_listed_in_an_article_are_told_by_their_density():
+    links = "".join(f'<li><a href="/{number}">More to read {number}</a></li>' for number in range(9))
+    text = html_text.main_text(f"<article><p>{PARAGRAPH}</p><ul>{links}</ul></article>", html_text.block_tree())
+    assert PARAGRAPH in text and "read 5" not in text
+
+
+@pytest.mark.parametrize("part", ['<b "', '<b a="', "<b a='x\" ", "<!", "<a b=c ", "<!--", "</b", "<", "<p>"])
+def test_broken_tags_take_time_in_proportion(part):
+    started = time.perf_counter()
+    html_text.main_text(part * (1_000_000 // len(part)), html_text.block_tree())
+    assert time.perf_counter() - started < 20  # seconds; quadratic reading takes hours
+
+
+def test_word_ids_equal_the_library_in_many_scripts():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    encoder, library = packing.WordEncoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    signs, scripts = random.Random(6), [(0x20, 0x7F), (0xC0, 0x24F), (0x590, 0x5F4), (0x900, 0xDFF), (0xFB00, 0xFB4F), (0x300, 0x36F), (0x1100, 0x11FF)]
+    texts = ["\u0915\u095e,", *("".join(chr(signs.randint(*signs.choice(scripts))) if signs.random() < 0.8 else signs.choice(" ,.!") for _ in range(20)) for _ in range(2000))]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [tokens.ids for tokens in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_fullest_combination_equals_trying_all():
+    choice = random.Random(9)
+    for _ in range(200):
+        capacity = choice.randint(5, 40)
+        lengths = [choice.randint(1, capacity) for _ in range(choice.randint(1, 7))]
+        longest, *others = sorted(lengths, reverse=True)
+        best = max(total for size in range(len(lengths)) for part in combinations(others, size) if (total := longest + sum(part)) <= capacity)
+        chosen = packing.fullest_combination(np.bincount(lengths, minlength=capacity + 1), capacity)
+        assert sum(chosen) == best and longest in chosen
+        assert not Counter(chosen) - Counter(lengths)
