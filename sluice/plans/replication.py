@@ -475,15 +475,15 @@ def audit_replication_run(
     return audit_summary(_replicate_job(spark, tables_dir, run_id, mode, run_date, "audited"), run_id)
 
 
-def backfill_delta_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit records of the daily delta replication replayed over the whole period, in date order."""
+def backfill_delta_runs(spark: SparkSession, tables_dir: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST) -> DataFrame:
+    """Audit records of the daily delta replication replayed over a period, in date order."""
     records = backfill(
         read_table(spark, tables_dir, "control"),
         _lake(spark, tables_dir),
         read_table(spark, tables_dir, "master_rows"),
         read_table(spark, tables_dir, "partners"),
-        BACKFILL_FIRST,
-        BACKFILL_LAST,
+        first,
+        last,
         job_folder(spark, "replica", "backfill"),
     )
     return audit_frame(spark, records)

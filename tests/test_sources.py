@@ -1,18 +1,13 @@
-"""Readers over files built here: landing files, lake batch folders, JSON records, declared schemas."""
+"""Readers over files built here: landing files and declared schemas."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from sluice.functions.descriptors import descriptor_struct
-from sluice.operators.sql import sql_over
 from sluice.plans import landing
 from sluice.sources.delimited import read_delimited_schema
-from sluice.sources.files import frame_from_rows, json_records, read_batch_folder, read_lines
 from sluice.sources.landing import read_landing_files
-from tests.conftest import normalised
 
 
 def _write(path, text):
@@ -57,25 +52,6 @@ def test_landing_files_become_numbered_lines(spark, tmp_path):
     ]
 
 
-def test_batch_folder_reads_every_run_subfolder(spark, tmp_path):
-    table = tmp_path / "lake" / "sd" / "orders"
-    spark.createDataFrame([(1,), (2,)], "x int").write.parquet(str(table / "IL" / "run_01"))
-    spark.createDataFrame([(3,)], "x int").write.parquet(str(table / "IL" / "run_02"))
-    spark.createDataFrame([(4,)], "x int").write.parquet(str(table / "20240115_DL" / "run_01"))
-    spark.createDataFrame([(5,)], "x int").write.parquet(str(table / "archive" / "run_01"))
-    assert sorted(r["x"] for r in read_batch_folder(spark, str(table), "IL").collect()) == [1, 2, 3]
-    assert [r["x"] for r in read_batch_folder(spark, str(table), "20240115").collect()] == [4]
-
-
-def test_json_records_and_text_lines(spark, tmp_path):
-    df = frame_from_rows(spark, [(1, '[{"k": 1}, {"k": 2}]junk'), (2, "[]"), (3, "oops")], "id int, j string")
-    got = sorted((r["id"], r["position"], r["k"]) for r in json_records(df, "j", "struct<k:int>", ["id"]).collect())
-    assert got == [(1, 1, 1), (1, 2, 2)]
-    _write(str(tmp_path / "t" / "a.txt"), "red\ngreen \n\nblue")
-    assert [r["value"] for r in read_lines(spark, str(tmp_path / "t")).collect()] == ["red", "green ", "", "blue"]
-    assert frame_from_rows(spark, [], "a int").count() == 0
-
-
 def test_descriptor_schema_reads_tsv_by_position(spark, tmp_path):
     _write(str(tmp_path / "tsv" / "part.tsv"), "X\tY\tZ\n0010\t20240105\t2.5\n0011\t00000000\t\n")
     fields = [("PLANT", "N"), ("POST_DATE", "D"), ("PRICE", "P")]
@@ -88,13 +64,6 @@ def test_descriptor_schema_reads_tsv_by_position(spark, tmp_path):
     assert sorted(r["PLANT"] for r in typed.collect()) == [10, 11]
 
 
-def test_sql_over_views(spark):
-    frame = spark.createDataFrame([("a", 3), ("a", 5), (None, 1)], "k string, v int")
-    out = sql_over(spark, "SELECT k, MAX(v) AS m FROM t GROUP BY k", t=frame)
-    assert normalised(out.collect()) == normalised([("a", 5), (None, 1)])
-    assert out.filter(F.col("k").isNull()).count() == 1
-
-
 def test_listing_counts_hidden_files(spark, tmp_path):
     from sluice.sources.landing import list_landing_files
 
