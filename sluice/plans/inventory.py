@@ -9,7 +9,7 @@ aggregates over that listing rather than loops over folders on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.session import job_folder, read_table
@@ -77,6 +77,24 @@ def deltas_since(batches: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     return recent.select("schema_name", "table_name", day.alias("delta_date")).distinct()
 
 
+def missing_delta_days(deltas: DataFrame) -> DataFrame:
+    """Unbroken runs of days without a delta, per table, up to the latest delta of any table.
+
+    ``deltas`` holds ``delta_date`` (yyyyMMdd) per table; texts that are no calendar
+    date are left out.  A table's days are compared with the next one only, so its
+    calendar is never spelled out.
+    """
+    day = F.try_to_timestamp("delta_date", F.lit("yyyyMMdd")).cast("date")
+    days = deltas.select("schema_name", "table_name", day.alias("day")).filter("day is not null").distinct()
+    latest = days.agg(F.max("day")).first()[0]
+    following = F.lead("day").over(Window.partitionBy("schema_name", "table_name").orderBy("day"))
+    until = F.coalesce(following, F.date_add(F.lit(latest).cast("date"), 1))
+    gaps = days.withColumn("until", until).withColumn("days", F.datediff("until", "day") - 1).filter("days > 0")
+    return gaps.select(
+        "schema_name", "table_name", F.date_add("day", 1).alias("first_missing"), F.date_sub("until", 1).alias("last_missing"), "days"
+    )
+
+
 def purge_candidates(batches: DataFrame, text: str = DEFAULT_PURGE_TEXT) -> DataFrame:
     """Batch folders whose name contains ``text`` (case-sensitive).  Only reports; deletes nothing."""
     return batches.filter(F.instr(F.col("batch"), text) > 0).select("schema_name", "table_name", "batch").distinct()
@@ -213,6 +231,11 @@ def list_deltas_since(
     return deltas_since(_batches(spark, tables_dir, env), since)
 
 
+def find_missing_delta_days(spark: SparkSession, tables_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Gaps in the daily deltas of each table in ``env``, to know what to load again."""
+    return missing_delta_days(list_deltas_since(spark, tables_dir, env))
+
+
 def list_purge_candidates(
     spark: SparkSession, tables_dir: str, env: str = DEFAULT_ENV, text: str = DEFAULT_PURGE_TEXT
 ) -> DataFrame:
@@ -327,6 +350,21 @@ SELECT DISTINCT schema_name, table_name, substr(batch, 1, 8) AS delta_date FROM
 WHERE batch <> 'IL' AND regexp_matches(substr(batch, 1, 8), '^[0-9]{8}$') AND substr(batch, 1, 8) >= '20200101'
 """
 
+FIND_MISSING_DELTA_DAYS_SQL = _BATCHES + """, days AS (
+    SELECT DISTINCT schema_name, table_name, CAST(try_strptime(substr(batch, 1, 8), '%Y%m%d') AS DATE) AS day
+    FROM batches
+    WHERE batch <> 'IL' AND regexp_matches(substr(batch, 1, 8), '^[0-9]{8}$') AND substr(batch, 1, 8) >= '20200101'
+), missing AS (
+    SELECT schema_name, table_name, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM days), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM days WHERE day IS NOT NULL GROUP BY schema_name, table_name
+    EXCEPT SELECT * FROM days
+), runs AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY schema_name, table_name ORDER BY day) AS INTEGER) AS run FROM missing
+)
+SELECT schema_name, table_name, min(day) AS first_missing, max(day) AS last_missing, CAST(count(*) AS INTEGER) AS days
+FROM runs GROUP BY schema_name, table_name, run
+"""
+
 LIST_PURGE_CANDIDATES_SQL = _BATCHES + """
 SELECT DISTINCT schema_name, table_name, batch FROM batches WHERE strpos(batch, '_IL') > 0
 """

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.checkpoints import cut_lineage
 from sluice.operators import regression as rg
 from sluice.operators.exploration import fill_numeric
 from sluice.session import job_folder, read_table
@@ -219,6 +221,37 @@ def train_and_export_purchases(spark: SparkSession, tables_dir: str) -> DataFram
     return train_and_export(_purchases(spark, tables_dir), _requests(spark, tables_dir), target)
 
 
+def prediction_ranges(purchases: DataFrame, requests: DataFrame, share: float = 0.9) -> DataFrame:
+    """``requests`` with the forest's ``prediction`` and bounds that hold about ``share`` of all unseen amounts.
+
+    The forest learns from three quarters of the purchases.  Its errors on the
+    others, which it never saw, give the bounds: as many of them lie outside on
+    either side as may of the requests.  The quarter is chosen by a key of its
+    own, so it is also one of any part that the usual keyed split returns.
+    """
+    key = F.concat(rg.purchase_key(), F.lit(":range"))
+    split = rg.keyed_split(purchases, key, 75).persist()
+    try:
+        model = rg.fit_forest(split.filter("part = 'train'").drop("bucket", "part"))
+        errors = cut_lineage(rg.score(model, split.filter("part = 'test'")).select((F.col("Purchase") - F.col("prediction")).alias("error")))
+    finally:
+        split.unpersist()
+    unseen = errors.count()
+    if not unseen:
+        raise ValueError("too few purchases to measure the errors of predictions")
+    # A request is one more line, whose error may rank anywhere among these.
+    below = max(math.floor((unseen + 1) * (1 - share) / 2), 1)
+    lowest, highest = errors.select(F.percentile_approx("error", [below / unseen, (unseen + 1 - below) / unseen], 100_000)).first()[0]
+    scored = rg.score(model, requests)
+    return scored.withColumn("lower", F.col("prediction") + min(lowest, 0.0)).withColumn("upper", F.col("prediction") + max(highest, 0.0))
+
+
+def purchase_prediction_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected amount of every request line, and a range that holds the true one in nine of ten cases."""
+    ranges = prediction_ranges(_purchases(spark, tables_dir), _requests(spark, tables_dir))
+    return ranges.select("User_ID", "Product_ID", "prediction", "lower", "upper")
+
+
 # ---------------------------------------------------------------- result SQL (DuckDB, views named as tables)
 
 KEYED_SPLIT_PURCHASES_SQL = """

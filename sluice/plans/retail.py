@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.checkpoints import cut_lineage
 from sluice.operators import exploration as ex
 from sluice.operators.similar_texts import one_error_apart
 from sluice.session import job_folder, read_table
@@ -204,6 +205,58 @@ def approx_distinct_products_per_age(spark: SparkSession, tables_dir: str, rsd:
     )
 
 
+def shared_products(purchases: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated products that every two age bands have in common, and that either buys.
+
+    One pass gives each band a theta sketch, which can be intersected with any
+    other; with up to 2^``log_size`` products the numbers are exact, beyond that
+    they are off by about 1% of those bought in either band.  Only the sketches, one per band,
+    are paired.
+    """
+    bands = cut_lineage(purchases.filter("Age is not null").groupBy("Age").agg(F.theta_sketch_agg("Product_ID", log_size).alias("products")))
+    first, second = bands.toDF("age_a", "a"), bands.toDF("age_b", "b")
+    return first.join(second, F.col("age_a") < F.col("age_b")).select(
+        "age_a", "age_b",
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).cast("double").alias("shared_est"),
+        F.theta_sketch_estimate(F.theta_union("a", "b", log_size)).cast("double").alias("either_est"),
+    )
+
+
+def product_overlap_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated products in common of every two age bands, to see which can share an assortment."""
+    return shared_products(_purchases(spark, tables_dir))
+
+
+def monthly_trend(history: DataFrame) -> DataFrame:
+    """Lines, buyers and mean purchase of each product per month, from its first month to the latest of any product.
+
+    Lines without a product or date are left out.  Months without a line are
+    filled in from the gap between two months that have some, so only one row
+    per product and month is ever ordered.
+    """
+    dated = history.filter("Product_ID is not null and purchased_at is not null").withColumn("month", F.trunc("purchased_at", "month"))
+    latest = dated.agg(F.max("month")).first()[0]
+    sold = dated.groupBy("Product_ID", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("User_ID").alias("buyers"), F.avg("Purchase").alias("mean_purchase")
+    )
+    by_month = Window.partitionBy("Product_ID").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(latest).cast("date"))
+    filled = sold.withColumn("until", until).withColumn("each", F.explode(F.expr("sequence(month, until, interval 1 month)")))
+    has_lines = F.col("month") == F.col("each")
+    months = filled.select(
+        "Product_ID", F.col("each").alias("month"),
+        F.when(has_lines, F.col("lines")).otherwise(0).alias("lines"),
+        F.when(has_lines, F.col("buyers")).otherwise(0).alias("buyers"),
+        F.when(has_lines, F.col("mean_purchase")).alias("mean_purchase"),
+    )
+    return months.withColumn("buyers_change", F.col("buyers") - F.lag("buyers").over(by_month))
+
+
+def product_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product month by month, to see which gain or lose buyers."""
+    return monthly_trend(read_table(spark, tables_dir, "purchase_history"))
+
+
 SHARED_BUYERS_PERCENT = 5
 
 
@@ -431,3 +484,17 @@ SELECT Product_ID, COUNT(match) AS candidates, FIRST(match ORDER BY lines DESC,
 FROM unseen LEFT JOIN known ON levenshtein(Product_ID, match) = 1
 GROUP BY Product_ID
 """
+
+PRODUCT_TREND_SQL = """
+WITH dated AS (
+    SELECT *, CAST(date_trunc('month', purchased_at) AS DATE) AS month FROM purchase_history
+    WHERE Product_ID IS NOT NULL AND purchased_at IS NOT NULL
+), calendar AS (
+    SELECT Product_ID, CAST(unnest(generate_series(min(month), (SELECT max(month) FROM dated), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM dated GROUP BY Product_ID
+), months AS (
+    SELECT c.Product_ID, c.month, count(User_ID) AS lines, count(DISTINCT User_ID) AS buyers, avg(Purchase) AS mean_purchase
+    FROM calendar c LEFT JOIN dated d ON d.Product_ID = c.Product_ID AND d.month = c.month GROUP BY ALL
+)
+SELECT *, buyers - lag(buyers) OVER (PARTITION BY Product_ID ORDER BY month) AS buyers_change FROM months
+"""

@@ -16,7 +16,8 @@ from sluice.session import OUTPUT_ROOT_CONF
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLE_NAMES = [
     "server_envs", "descriptors", "landing_lines", "landing_files", "control", "lake_rows", "lake_files",
-    "master_rows", "partners", "purchases", "purchase_requests",
+    "master_rows", "partners", "purchases", "purchase_requests", "purchase_history",
+    "control_history",
 ]
 
 

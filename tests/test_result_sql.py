@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import control, grouped_copies, inventory, lake_state, landing, modeling, replication, retail
+from sluice.plans import control, control_history, grouped_copies, inventory, lake_state, landing, modeling, replication, retail, text_search
 from tests.conftest import assert_same_rows, tables_dir
 
 CASES = [
@@ -64,6 +64,10 @@ CASES = [
     (lake_state.enrich_records_with_partner, lake_state.ENRICH_RECORDS_WITH_PARTNER_SQL),
     (grouped_copies.provision_environment, grouped_copies.PROVISION_ENVIRONMENT_SQL),
     (grouped_copies.replicate_batch_by_control, grouped_copies.REPLICATE_BATCH_BY_CONTROL_SQL),
+    (inventory.find_missing_delta_days, inventory.FIND_MISSING_DELTA_DAYS_SQL),
+    (text_search.search_item_texts, text_search.SEARCH_ITEM_TEXTS_SQL),
+    (control_history.plan_backfill_as_of, control_history.PLAN_BACKFILL_AS_OF_SQL),
+    (retail.product_trend, retail.PRODUCT_TREND_SQL),
     (modeling.evaluate_regression, modeling.EVALUATE_REGRESSION_SQL),
 ]
 
