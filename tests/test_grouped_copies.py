@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sluice.plans.grouped_copies import provision, replicate_groups
+from sluice.sinks import parquet
 from sluice.sinks.parquet import publish_folders
 
 CONTROL = (
@@ -82,3 +83,25 @@ def test_published_folders_replace_their_targets_and_keep_what_was_there(spark,
     for outside in ("../b", "a//b", "/"):
         with pytest.raises(ValueError, match="below its root"):
             publish([("b", 5)], outside)
+
+
+def test_publishing_looks_the_file_system_up_once_for_all_targets(spark, tmp_path, monkeypatch):
+    looked_up = []
+    located = parquet._located
+    monkeypatch.setattr(parquet, "_located", lambda *place: looked_up.append(place) or located(*place))
+    counts = []
+    for number in (2, 12):
+        looked_up.clear()
+        rows = spark.range(number - 1).selectExpr("concat('t', id, '/IL/') as target", "id as value")
+        targets = [f"t{i}/IL/" for i in range(number)]
+        assert publish_folders(rows, "target", targets, str(tmp_path)) == {t: int(t != targets[-1]) for t in targets}
+        counts.append(len(looked_up))
+    assert counts[0] == counts[1]
+
+
+def test_many_folders_are_read_and_the_setting_for_listing_them_is_restored(spark, tmp_path):
+    before = spark.conf.get(parquet.LISTING_TASKS_CONF)
+    spark.range(40).selectExpr("id", "id as folder").write.partitionBy("folder").parquet(f"{tmp_path}/many")
+    rows = parquet.read_folders(spark, "id long", [f"{tmp_path}/many/folder={i}" for i in range(40)])
+    assert sorted(r.id for r in rows.collect()) == list(range(40))
+    assert spark.conf.get(parquet.LISTING_TASKS_CONF) == before
