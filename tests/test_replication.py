@@ -120,3 +120,34 @@ def test_backfill_keeps_the_last_writer(spark, tmp_path):
     for (table, target), r in last.items():
         assert spark.read.parquet(f"{root}/{target}").count() == r[9]
     assert len({(r[0], r[1]) for r in records}) == len(records)
+
+
+def test_a_backfill_writes_its_tables_together_with_the_result_of_daily_runs(spark, tmp_path, monkeypatch):
+    folder = tables_dir("odd")
+    def read(name):
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+
+    control, lake, master, partners = read("control"), read("lake_rows"), read("master_rows"), read("partners")
+    expected = []
+    for day in ("20240114", "20240115"):
+        expected += rp.replicate(control, lake, master, partners, day, "DL", day, str(tmp_path / "daily"))
+
+    def one_by_one(*args):
+        raise AssertionError("a job per table")
+
+    monkeypatch.setattr(rp, "_copy_one", one_by_one)
+    records = rp.backfill(control, lake, master, partners, "20240114", "20240115", str(tmp_path / "together"))
+    assert [r[:10] for r in records] == [r[:10] for r in expected]
+    for target in {r[6] for r in records if r[7] == "ok"}:
+        daily, together = (spark.read.parquet(f"{tmp_path}/{way}/{target}") for way in ("daily", "together"))
+        assert together.columns == daily.columns
+        assert together.exceptAll(daily).isEmpty() and daily.exceptAll(together).isEmpty()
+
+
+def test_a_backfill_fails_only_the_tables_at_fault(spark, two_tables, tmp_path):
+    control, lake, master, partners = two_tables
+    broken = spark.createDataFrame([("1", "m", "t", None)], master.schema).withColumn(
+        "col3", F.raise_error(F.lit("master unavailable")).cast("string")
+    )
+    records = rp.backfill(control, lake, broken, partners, "20240115", "20240115", str(tmp_path / "lake"))
+    assert [(r[2], r[7]) for r in records] == [("s/one", "failed"), ("s/two", "ok")]
