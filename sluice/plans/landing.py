@@ -37,7 +37,7 @@ from sluice.functions.batch_names import parse_batch_name
 from sluice.functions.descriptors import descriptor_fields, profile_type
 from sluice.functions.values import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN
 from sluice.session import job_folder, read_table, run_concurrently
-from sluice.sinks.parquet import folder_key, publish_folders, replace_folders, run_folder, unused_name
+from sluice.sinks.parquet import folder_key, publish_folders, read_folders, replace_folders, run_folder, unused_name
 
 BATCH_KEYS = ["server", "batch_name"]
 FILE_KEYS = ["server", "batch_name", "file_name"]
@@ -344,8 +344,7 @@ class StagedLines:
     def __init__(self, lines: DataFrame, folder: str):
         keyed = lines.withColumn("batch_key", F.hex(F.concat_ws("/", *BATCH_KEYS)))
         keyed.hint("rebalance", "batch_key").write.partitionBy("batch_key").parquet(folder)
-        read = lines.sparkSession.read
-        self.lines = read.schema(f"{lines.schema.toDDL()}, batch_key string").parquet(folder)
+        self.lines = read_folders(lines.sparkSession, f"{lines.schema.toDDL()}, batch_key string", [folder])
 
     def write_jobs(self, schemas: list[Row], staging_root: str) -> list:
         """One write per distinct schema in ``schemas`` (server, batch_name, names, types); each batch's table is replaced, even by no rows."""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.plans.landing import LandingInputs, ingest_by_policy
-from sluice.sinks.parquet import write_partitions
+from sluice.sinks.parquet import read_folders, rows_by_folder, write_partitions
 
 LINE_SCHEMA = "server string, batch_name string, file_name string, line_no bigint, line string"
 
@@ -44,12 +44,11 @@ def _process(
     if not touched:
         return
     folders = [f"{received}/key={batch_key(b)}" for b in touched]
-    so_far = spark.read.schema(LINE_SCHEMA).option("basePath", received).parquet(*folders).select(
-        *[c.split(" ")[0] for c in LINE_SCHEMA.split(", ")]
-    )
+    so_far = read_folders(spark, LINE_SCHEMA, folders, received).select(*[c.split(" ")[0] for c in LINE_SCHEMA.split(", ")])
     inputs = LandingInputs.build(so_far, descriptors)
     report = ingest_by_policy(inputs, server_envs, f"{root}/staging", f"{root}/quarantine")
-    write_partitions(report.withColumn("_batch", F.col("batch_name")), f"{root}/report", ["_batch"])
+    tagged_report = report.withColumn("_batch", F.col("batch_name"))
+    write_partitions(tagged_report, f"{root}/report", ["_batch"], rows_by_folder(report, "batch_name").values())
 
 
 def ingest_landing_stream(

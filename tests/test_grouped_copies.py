@@ -105,3 +105,29 @@ def test_many_folders_are_read_and_the_setting_for_listing_them_is_restored(spar
     rows = parquet.read_folders(spark, "id long", [f"{tmp_path}/many/folder={i}" for i in range(40)])
     assert sorted(r.id for r in rows.collect()) == list(range(40))
     assert spark.conf.get(parquet.LISTING_TASKS_CONF) == before
+
+
+def test_many_small_folders_are_written_by_several_tasks_and_large_ones_kept_whole(spark, tmp_path, monkeypatch):
+    rows = spark.range(60).selectExpr("concat('t', id % 20) as target", "id as value")
+    names = [f"t{i}" for i in range(20)]
+
+    def tasks(folder):
+        return {file.name.split("-")[1] for file in folder.rglob("part-*.parquet")}
+
+    for large in (parquet.FOLDER_ROWS, 2):
+        monkeypatch.setattr(parquet, "FOLDER_ROWS", large)
+        place = tmp_path / str(large)
+        assert publish_folders(rows, "target", names, f"{place}/published") == dict.fromkeys(names, 3)
+        parquet.replace_folders(rows, "target", names, f"{place}/replaced")
+        for folder in ("published/*", "replaced"):
+            assert sorted(r.value for r in spark.read.parquet(f"{place}/{folder}").collect()) == list(range(60))
+        if large > 2:
+            assert len(tasks(place / "published")) > 1 and len(tasks(place / "replaced")) > 1
+
+
+def test_replaced_folders_without_rows_end_empty_if_they_were_there(spark, tmp_path):
+    root = str(tmp_path / "out")
+    parquet.replace_folders(spark.createDataFrame([("a", 1), ("b", 2)], "name string, value long"), "name", ["a", "b"], root)
+    parquet.replace_folders(spark.createDataFrame([("b", 3)], "name string, value long"), "name", ["a", "b", "c"], root)
+    assert [(r.value, r.folder) for r in spark.read.parquet(root).collect()] == [(3, int(parquet.folder_key("b")))]
+    assert not (tmp_path / "out" / f"folder={parquet.folder_key('c')}").exists()
