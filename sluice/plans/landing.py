@@ -334,30 +334,42 @@ def batch_folder(staging_root: str, server: str, table_name: str, load_type: str
     return f"{staging_root}/{batch_path(server, table_name, load_type, batch_name)}"
 
 
+#: Files that a table's staged lines are dealt to by batch, so that several tasks read them; large ones are split further.
+FILES_PER_GROUP = 16
+
+
 class StagedLines:
-    """The lines of a load, written once to shared storage with a folder per batch.
+    """The lines of a load, written once to shared storage in folders of lines that share a schema.
 
-    ``lines`` reads them all; :meth:`write_jobs` makes the tables of all
-    batches with one schema from these batches' folders alone.
+    Lines checked against a descriptor name their ``table_name`` and lie together
+    per table, so that the number of folders doesn't grow with the batches; others
+    lie in a folder per batch.  ``lines`` reads them all; :meth:`write_jobs` makes
+    the tables of all batches with one schema from these batches' folders alone.
     """
 
     def __init__(self, lines: DataFrame, folder: str):
-        keyed = lines.withColumn("batch_key", F.hex(F.concat_ws("/", *BATCH_KEYS)))
-        keyed.hint("rebalance", "batch_key").write.partitionBy("batch_key").parquet(folder)
-        self.lines = read_folders(lines.sparkSession, f"{lines.schema.toDDL()}, batch_key string", [folder])
+        batch = F.hex(F.concat_ws("/", *BATCH_KEYS))
+        group = F.coalesce(F.hex("table_name"), batch) if "table_name" in lines.columns else batch
+        part = F.pmod(F.hash(*BATCH_KEYS), F.lit(FILES_PER_GROUP))
+        keyed = lines.withColumns({"batch_key": batch, "group_key": group, "part": part})
+        keyed.hint("rebalance", "group_key", "part").drop("part").write.partitionBy("group_key").parquet(folder)
+        self.lines = read_folders(lines.sparkSession, f"{lines.schema.toDDL()}, batch_key string, group_key string", [folder])
 
     def write_jobs(self, schemas: list[Row], staging_root: str) -> list:
         """One write per distinct schema in ``schemas`` (server, batch_name, names, types); each batch's table is replaced, even by no rows."""
         alike: dict[tuple, dict[str, str]] = defaultdict(dict)
+        groups: dict[tuple, set[str]] = defaultdict(set)
         for batch in schemas:
             key = folder_key(f"{batch['server']}/{batch['batch_name']}")
             _, _, load_type, table_name = batch["batch_name"].split("-")[:4]
             path = batch_path(batch["server"], table_name, load_type, batch["batch_name"])
-            alike[tuple(batch["names"]), tuple(batch["types"])][key] = path
+            layout = tuple(batch["names"]), tuple(batch["types"])
+            alike[layout][key] = path
+            groups[layout] |= {key, folder_key(table_name)}
 
         def write(layout: tuple, paths: dict[str, str]) -> None:
             columns = _typed_columns(*layout)
-            held = self.lines.filter(F.col("batch_key").isin(list(paths)))
+            held = self.lines.filter(F.col("group_key").isin(list(groups[layout])))
             target = unused_name(held.select(columns), "target")
             places = self.lines.sparkSession.createDataFrame(list(paths.items()), f"batch_key string, {target} string")
             publish_folders(held.join(places, "batch_key").select(*columns, target), target, paths.values(), staging_root)

@@ -352,3 +352,20 @@ def test_a_redelivery_replaces_the_batch_and_its_rejected_lines(spark, tmp_path)
         held.append((report["rows"], staged.count(), spark.read.parquet(str(tmp_path / "q")).count()))
         assert not inputs.files.storageLevel.useMemory
     assert held == [(2, 2, 1), (2, 2, 0), (0, 0, 0)]
+
+
+def test_staged_folders_do_not_grow_with_the_batches_of_a_described_table(spark, tmp_path):
+    names = [f"2024010{day}-1200-DL-{table}-x" for day in range(1, 8) for table in ("ONE", "TWO", "FREE")]
+    described = {name: None if "FREE" in name else name.split("-")[3] for name in names}
+    lines = spark.createDataFrame(
+        [("srv", name, described[name], [str(i)]) for i, name in enumerate(names)],
+        "server string, batch_name string, table_name string, fields array<string>",
+    )
+    staged = landing.StagedLines(lines, f"{tmp_path}/lines")
+    assert len(list((tmp_path / "lines").glob("group_key=*"))) == 2 + 7
+    schemas = [{"server": "srv", "batch_name": name, "names": ["N"], "types": ["int"]} for name in names]
+    for job in staged.write_jobs(schemas, f"{tmp_path}/tables"):
+        job()
+    for i, name in enumerate(names):
+        place = landing.batch_folder(f"{tmp_path}/tables", "srv", name.split("-")[3], "DL", name)
+        assert [row.N for row in spark.read.parquet(place).collect()] == [i]
